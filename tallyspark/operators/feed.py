@@ -50,7 +50,8 @@ def upsert_orders(
     one task that null keys would hash to.
     """
     latest = latest_versions(feed)
-    replaced_ids = latest.select("order_id")
+    # The ids being replaced are the feed's distinct ids: a hash aggregate on one column.
+    replaced_ids = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     kept = target.where(F.col("order_id").isNull()).unionByName(
         target.where(F.col("order_id").isNotNull()).join(replaced_ids, "order_id", "left_anti")
     )
