@@ -104,7 +104,7 @@ def order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_lines(enrich(order_rows(spark, folder)))
 
 
-# Reference SQL (DuckDB) over the raw table, for tests ---------------------------------------
+# Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 LINE_AMOUNT_SQL = """
 SELECT order_id, quantity, price, CAST(quantity * price AS DECIMAL(23,2)) AS total_amount

@@ -114,7 +114,7 @@ def preview_job(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return preview(order_rows(spark, folder), n)
 
 
-# Reference SQL (DuckDB) over the raw table, for tests ---------------------------------------
+# Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM order_rows"
 

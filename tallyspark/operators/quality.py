@@ -67,7 +67,7 @@ def conflicting_order_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     return conflicting_order_ids(order_rows(spark, folder))
 
 
-# Reference SQL (DuckDB) over the raw table, for tests ---------------------------------------
+# Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 DISTINCT_ROWS_SQL = """
 SELECT order_id, order_date, customer_id, product_name, category, quantity, price, country,

@@ -255,7 +255,7 @@ def reconcile_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_reports(order_rows(spark, folder))
 
 
-# Reference SQL (DuckDB) over the raw table, for tests ---------------------------------------
+# Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 _AMOUNTS = "(SELECT *, quantity * price AS amount FROM order_rows)"
 

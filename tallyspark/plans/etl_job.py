@@ -26,7 +26,14 @@ from pyspark.sql import types as T
 from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.operators import profile, reports
 from tallyspark.operators.enrich import enrich
-from tallyspark.sources.tables import WriteResult, describe_table, qualified_name, read_table, write_table
+from tallyspark.sources.tables import (
+    WriteResult,
+    describe_table,
+    qualified_name,
+    read_table,
+    write_table,
+    write_tables,
+)
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -106,8 +113,11 @@ def run_pipeline(
         "sales_by_category": reports.sales_by_category(published),
     }
     if publish_reports:
-        for name, frame in report_frames.items():
-            write_table(frame, f"{target}__{name}", fmt=fmt, operation="WRITE", history_table=history_table)
+        write_tables(
+            {f"{target}__{name}": frame for name, frame in report_frames.items()},
+            fmt=fmt,
+            history_table=history_table,
+        )
     finished_at = _now()
 
     summary = spark.createDataFrame(

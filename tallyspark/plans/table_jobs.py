@@ -109,7 +109,7 @@ def etl_rerun_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, target)
 
 
-# Reference SQL (DuckDB), for tests ------------------------------------------------------------
+# Expected results as DuckDB SQL, for tests -------------------------------------------------
 
 LATEST_LOADS_SQL = """
 WITH w AS (
@@ -134,11 +134,15 @@ def _feed_target(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial load, then the feed appended in monthly loads; a second pass adds nothing."""
+    """Initial load, then every pending feed batch appended; a second pass adds nothing.
+
+    A scheduled run appends whatever arrived since the previous one as one load;
+    ``append_feed(..., load_period="month")`` splits a backfill into monthly loads.
+    """
     _, target = _feed_target(spark, folder)
     feed = order_feed(spark, folder)
-    append_feed(spark, feed, target, load_period="month")
-    append_feed(spark, feed, target, load_period="month")
+    append_feed(spark, feed, target)
+    append_feed(spark, feed, target)
     return read_table(spark, target)
 
 

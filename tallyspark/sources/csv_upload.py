@@ -129,7 +129,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return checked.where((F.col("field_count") != len(RAW_COLUMNS)) | (F.size("bad_fields") > 0))
 
 
-# Reference SQL (DuckDB), for tests --------------------------------------------------------------
+# Expected results as DuckDB SQL, for tests -------------------------------------------------
 
 # Field count of every data line: commas outside quoted fields, plus one.
 DATA_LINE_FIELD_COUNTS_SQL = """

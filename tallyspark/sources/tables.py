@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -108,6 +109,7 @@ class WriteResult:
     version: int
     location: str
     rows_written: int
+    row_count: int | None
     column_count: int
     loaded_at: _dt.datetime
     operation: str
@@ -144,27 +146,53 @@ def next_version(spark: SparkSession, table: str, history_table: str | None = No
     return 0 if last is None else last[0] + 1
 
 
-def record_load(
-    spark: SparkSession,
-    table: str,
-    version: int,
-    operation: str,
-    row_count: int | None,
-    column_count: int,
-    loaded_at: _dt.datetime,
-    history_table: str | None = None,
-) -> None:
-    """Append one row to the load history of ``table``."""
-    history = history_table or history_table_for(spark, table)
-    row = [(history_name(spark, table), version, loaded_at, operation, row_count, column_count)]
-    spark.createDataFrame(row, LOAD_HISTORY_SCHEMA).write.mode("append").format("parquet").saveAsTable(history)
+def _history_rows(spark: SparkSession, results: Sequence[WriteResult]) -> list[tuple]:
+    return [
+        (history_name(spark, r.table), r.version, r.loaded_at, r.operation, r.row_count, r.column_count)
+        for r in results
+    ]
+
+
+def record_loads(spark: SparkSession, results: Sequence[WriteResult], history_table: str | None = None) -> None:
+    """Append one load-history row per result, one small write per history table."""
+    by_history: dict[str, list[WriteResult]] = {}
+    for r in results:
+        by_history.setdefault(history_table or history_table_for(spark, r.table), []).append(r)
+    for history, group in by_history.items():
+        rows = spark.createDataFrame(_history_rows(spark, group), LOAD_HISTORY_SCHEMA)
+        rows.coalesce(1).write.mode("append").format("parquet").saveAsTable(history)
 
 
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def write_table(
+# Table properties holding the latest published version and the rows after it, so a
+# write finds its version number from the catalog without reading the history.
+VERSION_PROPERTY = "tallyspark.version"
+ROWS_PROPERTY = "tallyspark.row_count"
+
+
+def _published_state(
+    spark: SparkSession, table: str, name: str, exists: bool, history_table: str | None
+) -> tuple[int, int | None] | None:
+    """``(version, rows)`` of the latest write of ``table``, or None before the first one."""
+    if exists:
+        props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if VERSION_PROPERTY in props:
+            rows = props.get(ROWS_PROPERTY, "")
+            return int(props[VERSION_PROPERTY]), int(rows) if rows.isdigit() else None
+    return last_load(spark, table, history_table)
+
+
+def _set_published_state(spark: SparkSession, name: str, version: int, rows: int | None) -> None:
+    spark.sql(
+        f"ALTER TABLE {name} SET TBLPROPERTIES "
+        f"('{VERSION_PROPERTY}' = '{version}', '{ROWS_PROPERTY}' = '{'' if rows is None else rows}')"
+    )
+
+
+def publish_table(
     df: DataFrame,
     table: str,
     fmt: str = "parquet",
@@ -172,20 +200,20 @@ def write_table(
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> WriteResult:
-    """Create ``table`` or replace all of its rows and its schema with ``df``.
+    """Write ``df`` as the new version of ``table`` and switch the catalog to it.
 
-    The rows are counted while they are written (no second pass over the
-    source).  The new version becomes visible only after the write has fully
-    succeeded; any error before that leaves the old table as it was.
+    Does not record the load; :func:`write_table` does both.
     """
     spark = df.sparkSession
     name = qualified_name(table)
     exists = spark.catalog.tableExists(name)
     info = _table_info(spark, name) if exists else {}
-    if exists and info.get("Type", "").upper() == "MANAGED" and spark.table(name).schema != df.schema:
+    current_schema = spark.table(name).schema if exists else None
+    if exists and info.get("Type", "").upper() == "MANAGED" and current_schema != df.schema:
         raise ValueError(f"{table} is a managed table; drop it before changing its schema")
+    state = _published_state(spark, table, name, exists, history_table)
+    version = 0 if state is None else state[0] + 1
     database, short = _database_and_table(spark, table)
-    version = next_version(spark, table, history_table)
     location = f"{_database_location(spark, database)}/{short}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     observation = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
@@ -195,7 +223,7 @@ def write_table(
     writer.save(location)
     rows_written = int(observation.get["rows"])
 
-    if exists and spark.table(name).schema == df.schema and not partition_by:
+    if exists and current_schema == df.schema and not partition_by:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     else:
         if exists:
@@ -203,11 +231,50 @@ def write_table(
         spark.catalog.createTable(name, path=location, source=fmt, schema=df.schema)
         if partition_by:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    _set_published_state(spark, name, version, rows_written)
     spark.catalog.refreshTable(name)
+    return WriteResult(table, version, location, rows_written, rows_written, len(df.columns), _now(), operation)
+
+
+def write_table(
+    df: DataFrame,
+    table: str,
+    fmt: str = "parquet",
+    operation: str = "WRITE",
+    history_table: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> WriteResult:
+    """Create ``table`` or replace all of its rows and its schema with ``df``, and log the load.
+
+    The rows are counted while they are written (no second pass over the
+    source).  The new version becomes visible only after the write has fully
+    succeeded; any error before that leaves the old table as it was.
+    """
+    result = publish_table(df, table, fmt, operation, history_table, partition_by)
+    record_loads(df.sparkSession, [result], history_table)
+    return result
+
+
+def write_tables(
+    frames: dict[str, DataFrame],
+    fmt: str = "parquet",
+    operation: str = "WRITE",
+    history_table: str | None = None,
+    parallel: int = 4,
+) -> dict[str, WriteResult]:
+    """Publish several independent tables at once (``{table: rows}``), then log all loads.
 
-    loaded_at = _now()
-    record_load(spark, table, version, operation, rows_written, len(df.columns), loaded_at, history_table)
-    return WriteResult(table, version, location, rows_written, len(df.columns), loaded_at, operation)
+    The writes run as concurrent Spark jobs, so small ones share the cluster
+    instead of queueing; the history rows are appended together afterwards.
+    """
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        futures = {t: pool.submit(publish_table, df, t, fmt, operation, history_table) for t, df in frames.items()}
+        results = {t: f.result() for t, f in futures.items()}
+    record_loads(spark, list(results.values()), history_table)
+    return results
 
 
 def append_table(
@@ -225,18 +292,19 @@ def append_table(
     name = qualified_name(table)
     target = spark.table(name)
     info = _table_info(spark, name)
+    state = _published_state(spark, table, name, True, history_table)
     observation = Observation(f"rows_appended_{uuid.uuid4().hex[:8]}")
     rows = df.select(*target.columns).observe(observation, F.count(F.lit(1)).alias("rows"))
     rows.write.format(info.get("Provider", "parquet")).mode("append").save(info["Location"])
-    spark.catalog.refreshTable(name)
     appended = int(observation.get["rows"])
-    last = last_load(spark, table, history_table)
-    version = 0 if last is None else last[0] + 1
-    # Rows after the write: the last recorded total plus this append, when known.
-    total = None if last is None or last[1] is None else int(last[1]) + appended
-    loaded_at = _now()
-    record_load(spark, table, version, operation, total, len(target.columns), loaded_at, history_table)
-    return WriteResult(table, version, info["Location"], appended, len(target.columns), loaded_at, operation)
+    version = 0 if state is None else state[0] + 1
+    # Rows after the write: the last known total plus this append, when known.
+    total = None if state is None or state[1] is None else int(state[1]) + appended
+    _set_published_state(spark, name, version, total)
+    spark.catalog.refreshTable(name)
+    result = WriteResult(table, version, info["Location"], appended, total, len(target.columns), _now(), operation)
+    record_loads(spark, [result], history_table)
+    return result
 
 
 def describe_table(spark: SparkSession, table: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row comparison of Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Row comparison of Spark results with expected results written as DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -10,10 +10,12 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.schema import RAW_COLUMNS
 from tallyspark.sources import csv_upload as C
 from tallyspark.sources.folder import upload_lines
+from tests.compare import assert_same_rows
 
 INT = re.compile(r"-?[0-9]+")
 PRICE = re.compile(r"-?[0-9]+(\.[0-9]{1,2})?")
@@ -122,3 +124,10 @@ def test_awkward_lines(spark):
     assert got[4]["order_date"] is None and got[4]["price"] is None and got[4]["country"] == "Peru"
     assert got[5]["product_name"] == " P " and got[5]["price"] == Decimal("45.00") and got[5]["quantity"] == -5
     assert got[6]["quantity"] is None and got[6]["price"] == Decimal("45.50") and got[6]["country"] == "Perú"
+
+
+def test_field_counts_match_sql(spark, odd_dir):
+    counted = C.data_lines(upload_lines(spark, odd_dir)).select(
+        "file_name", "line_no", C.field_count(F.col("text")).alias("field_count")
+    )
+    assert_same_rows(counted, odd_dir, C.DATA_LINE_FIELD_COUNTS_SQL)

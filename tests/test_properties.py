@@ -12,7 +12,11 @@ from tallyspark.operators import reports as R
 from tallyspark.operators.enrich import enrich
 from tallyspark.schema import RAW_SALES_SCHEMA
 
-maybe = lambda s: st.one_of(st.none(), s)
+
+
+def maybe(strategy):
+    return st.one_of(st.none(), strategy)
+
 
 sales_row = st.tuples(
     maybe(st.integers(1, 20)),

@@ -1,4 +1,4 @@
-"""Reports and profiles match reference SQL on the small and the odd tables."""
+"""Reports and profiles match their expected-result SQL on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -39,6 +39,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql, ordered):
+def test_matches_expected_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql, ordered=ordered)
