@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.functions import sales as fn
 from tallyspark.operators.enrich import with_amount, with_tiers
+from tallyspark.session import checkpoint_root
 from tallyspark.sources.folder import order_rows
 
 
@@ -204,6 +205,63 @@ def reconcile_reports(df: DataFrame, config: TierConfig = DEFAULT_TIERS) -> Data
     )
 
 
+
+# grouping_id() of each grouping set over (country, category, order_size).
+_IN_COUNTRY, _IN_CATEGORY, _IN_SIZE, _IN_TOTAL = 0b011, 0b101, 0b110, 0b111
+
+
+def report_bundle(df: DataFrame, config: TierConfig = DEFAULT_TIERS, materialize: bool = False) -> dict[str, DataFrame]:
+    """The job's standard reports from one scan of ``df``.
+
+    Category counts, amount statistics, the size-tier distribution and sales
+    by country and by category are all computed by one grouping-sets
+    aggregate, so a large table is read once instead of once per report.
+    With ``materialize`` the small aggregated result is checkpointed to the
+    shared checkpoint folder first, and every report is read from it.
+    """
+    d = with_amount(with_tiers(df, config)).select(
+        "country", "category", "order_size", "order_id", "quantity", "total_amount"
+    )
+    groups = d.groupingSets([["country"], ["category"], ["order_size"], []], "country", "category", "order_size").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("order_id").alias("num_orders"),
+        F.sum("total_amount").alias("total_sales"),
+        F.count("total_amount").alias("amounts"),
+        F.sum("quantity").cast("bigint").alias("total_units"),
+        F.min("total_amount").alias("min_amount"),
+        F.max("total_amount").alias("max_amount"),
+        F.grouping_id().alias("gid"),
+    )
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        groups = groups.checkpoint()
+
+    def part(gid: int) -> DataFrame:
+        return groups.where(F.col("gid") == gid)
+
+    mean = F.try_divide(F.col("total_sales").cast("double"), F.col("amounts"))
+    return {
+        "category_counts": part(_IN_CATEGORY)
+        .select("category", F.col("rows").alias("count"))
+        .orderBy(F.desc("count"), F.asc_nulls_last("category")),
+        # One row even for an empty table: a global aggregate over the (at most one) total row.
+        "amount_stats": part(_IN_TOTAL).agg(
+            F.max("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            F.max(mean).alias("avg_amount"),
+            F.max("total_sales").alias("total_revenue"),
+        ),
+        "order_size_distribution": part(_IN_SIZE)
+        .select("order_size", F.col("rows").alias("count"))
+        .orderBy("order_size"),
+        "sales_by_country": part(_IN_COUNTRY)
+        .select("country", "num_orders", "total_sales", mean.alias("avg_order_value"))
+        .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("country")),
+        "sales_by_category": part(_IN_CATEGORY)
+        .select("category", "num_orders", "total_sales", "total_units")
+        .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("category")),
+    }
+
 # Jobs over a folder of Parquet tables ------------------------------------------------------
 
 

@@ -1,14 +1,15 @@
 """The batch sales job: read, profile, enrich, publish, read back, report and log.
 
-:func:`run_pipeline` is the one entry point.  It scans the source twice
-(a one-pass profile and the write itself) instead of once per printed figure:
+:func:`run_pipeline` is the one entry point.  It reads the source once:
 
-* the row count, every column's null count and the date range come from one
-  global aggregate; category counts from one grouped aggregate;
-* the enriched rows are counted while they are written, and the write is
-  published atomically (see :func:`tallyspark.sources.tables.write_table`);
-* the read-back and the reports run on the published table, so they describe
-  exactly what was loaded and read only the Parquet columns they need.
+* the profile (row count, every column's null count, the date range) is
+  observed while the enriched rows are written, in the same pass;
+* the write is published atomically (see
+  :func:`tallyspark.sources.tables.write_table`);
+* the read-back counts the published table (answered from file metadata), and
+  the standard reports (category counts, amount statistics, size tiers, sales
+  by country and by category) come from one grouping-sets aggregate over the
+  published table, so they describe exactly what was loaded.
 
 Reports are returned as DataFrames; with ``publish_reports`` each one is also
 written as a table beside the target, named ``<target>__<report>``.
@@ -17,9 +18,10 @@ written as a table beside the target, named ``<target>__<report>``.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,21 +64,29 @@ class PipelineResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def profile_source(raw: DataFrame, date: str = "order_date") -> dict:
-    """Row count, null count per column and date range, in one scan."""
+def profile_metrics(raw: DataFrame, date: str = "order_date") -> list[Column]:
+    """Aggregates of the source profile: row count, null count per column, date range."""
     exprs = [F.count(F.lit(1)).alias("__rows")]
     exprs += [F.count_if(F.col(profile.quoted(c)).isNull()).alias(f"__null_{i}") for i, c in enumerate(raw.columns)]
     if date in raw.columns:
         exprs += [F.min(profile.quoted(date)).alias("__min"), F.max(profile.quoted(date)).alias("__max")]
-    row = raw.agg(*exprs).first()
+    return exprs
+
+
+def read_profile(raw: DataFrame, values: dict, date: str = "order_date") -> dict:
     return {
-        "rows": int(row["__rows"]),
-        "nulls": {c: int(row[f"__null_{i}"]) for i, c in enumerate(raw.columns)},
-        "min_date": row["__min"] if date in raw.columns else None,
-        "max_date": row["__max"] if date in raw.columns else None,
+        "rows": int(values["__rows"]),
+        "nulls": {c: int(values[f"__null_{i}"]) for i, c in enumerate(raw.columns)},
+        "min_date": values.get("__min") if date in raw.columns else None,
+        "max_date": values.get("__max") if date in raw.columns else None,
     }
 
 
+def profile_source(raw: DataFrame, date: str = "order_date") -> dict:
+    """Row count, null count per column and date range, in one scan of its own."""
+    return read_profile(raw, raw.agg(*profile_metrics(raw, date)).first().asDict(), date)
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
@@ -99,19 +109,17 @@ def run_pipeline(
     """
     started_at = _now()
     raw = read_table(spark, source)
-    prof = profile_source(raw)
+    observation = Observation(f"source_profile_{uuid.uuid4().hex[:8]}")
+    profiled = raw.observe(observation, *profile_metrics(raw))
 
-    result = write_table(enrich(raw, config, at), target, fmt=fmt, operation="WRITE", history_table=history_table)
+    result = write_table(
+        enrich(profiled, config, at), target, fmt=fmt, operation="WRITE", history_table=history_table
+    )
+    prof = read_profile(raw, observation.get)
 
     published = spark.table(qualified_name(target))
     readback = describe_table(spark, target).first()
-    report_frames = {
-        "category_counts": profile.value_counts(raw, "category"),
-        "amount_stats": reports.amount_stats(published),
-        "order_size_distribution": reports.size_distribution(published, config),
-        "sales_by_country": reports.sales_by_country(published),
-        "sales_by_category": reports.sales_by_category(published),
-    }
+    report_frames = reports.report_bundle(published, config, materialize=publish_reports)
     if publish_reports:
         write_tables(
             {f"{target}__{name}": frame for name, frame in report_frames.items()},

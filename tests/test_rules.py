@@ -137,3 +137,23 @@ def test_order_lines_and_month_reports(spark):
     assert totals[None]["num_orders"] == 1 and totals[1]["total_sales"] == D("200.00")
     orders = {r["order_id"]: r for r in R.order_totals(df).collect()}
     assert None not in orders and orders[1]["row_count"] == 2 and orders[1]["total_units"] == 15
+
+
+def test_report_bundle_equals_single_reports(spark, odd_dir):
+    from tallyspark.sources.folder import order_rows
+
+    df = order_rows(spark, odd_dir)
+    bundle = R.report_bundle(df, materialize=True)
+    singles = {
+        "category_counts": P.value_counts(df),
+        "amount_stats": R.amount_stats(df),
+        "order_size_distribution": R.size_distribution(df),
+        "sales_by_country": R.sales_by_country(df),
+        "sales_by_category": R.sales_by_category(df),
+    }
+    for name, single in singles.items():
+        assert bundle[name].columns == single.columns, name
+        assert rows(bundle[name]) == rows(single), name
+    empty_bundle = R.report_bundle(empty(spark))
+    assert rows(empty_bundle["amount_stats"]) == [(None, None, None, None)]
+    assert empty_bundle["sales_by_country"].count() == 0
