@@ -125,14 +125,26 @@ ORDER BY table_name, version DESC
 """
 
 
-def _feed_target(spark: SparkSession, folder: str) -> tuple[str, str]:
+def _feed_target(spark: SparkSession, folder: str, bucket_by=None) -> tuple[str, str]:
     """A new target loaded with the enriched raw table; returns (database, target)."""
     database = register_raw_table(spark, folder)
     target = f"{database}.sales_enriched"
-    write_table(enrich(read_table(spark, f"{database}.order_rows")), target)
+    write_table(enrich(read_table(spark, f"{database}.order_rows")), target, bucket_by=bucket_by)
     return database, target
 
 
+def merge_buckets(spark: SparkSession) -> tuple[int, tuple[str, ...]]:
+    """Bucketing of a merge target: by order id, into as many buckets as a shuffle has partitions.
+
+    Merges join the target with the feed on order id; a target bucketed on it
+    is read already partitioned, so only the feed's ids are shuffled.  Spark
+    keeps the bucketed side as it is when it has at least as many buckets as
+    the other side has shuffle partitions.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism), ("order_id",)
+
+
 def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Initial load, then every pending feed batch appended; a second pass adds nothing.
 
@@ -147,7 +159,7 @@ def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_target(spark: SparkSession, folder: str) -> str:
-    _, target = _feed_target(spark, folder)
+    _, target = _feed_target(spark, folder, bucket_by=merge_buckets(spark))
     merge_feed(spark, order_feed(spark, folder), target)
     return target
 

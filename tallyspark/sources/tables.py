@@ -192,6 +192,36 @@ def _set_published_state(spark: SparkSession, name: str, version: int, rows: int
     )
 
 
+def _bucket_spec(info: dict[str, str]) -> tuple[int, tuple[str, ...]] | None:
+    """``(buckets, columns)`` of a bucketed table from its extended description, or None."""
+    count = info.get("Num Buckets", "")
+    if not count.strip().lstrip("-").isdigit() or int(count) <= 0:
+        return None
+    columns = tuple(c.strip().strip("`") for c in info.get("Bucket Columns", "").strip("[]").split(",") if c.strip())
+    return int(count), columns
+
+
+def _create_table(
+    spark: SparkSession,
+    name: str,
+    schema,
+    fmt: str,
+    location: str,
+    partition_by: Sequence[str],
+    bucket_by: tuple[int, tuple[str, ...]] | None,
+) -> None:
+    if not bucket_by:
+        spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+        return
+    columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    sql = f"CREATE TABLE {name} ({columns}) USING {fmt}"
+    if partition_by:
+        sql += f" PARTITIONED BY ({', '.join(quote_ident(c) for c in partition_by)})"
+    count, keys = bucket_by
+    sql += f" CLUSTERED BY ({', '.join(quote_ident(c) for c in keys)}) INTO {count} BUCKETS LOCATION '{location}'"
+    spark.sql(sql)
+
+
 def publish_table(
     df: DataFrame,
     table: str,
@@ -199,10 +229,15 @@ def publish_table(
     operation: str = "WRITE",
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> WriteResult:
     """Write ``df`` as the new version of ``table`` and switch the catalog to it.
 
-    Does not record the load; :func:`write_table` does both.
+    ``bucket_by = (buckets, columns)`` stores the rows hash-bucketed on those
+    columns, so later joins and aggregations on them read the table already
+    partitioned and shuffle only the other side.  A bucketed table keeps its
+    bucketing when it is rewritten without ``bucket_by``.  Does not record the
+    load; :func:`write_table` does both.
     """
     spark = df.sparkSession
     name = qualified_name(table)
@@ -211,24 +246,38 @@ def publish_table(
     current_schema = spark.table(name).schema if exists else None
     if exists and info.get("Type", "").upper() == "MANAGED" and current_schema != df.schema:
         raise ValueError(f"{table} is a managed table; drop it before changing its schema")
+    current_buckets = _bucket_spec(info)
+    if bucket_by is None and current_buckets and all(c in df.columns for c in current_buckets[1]):
+        buckets = current_buckets
+    else:
+        buckets = None if bucket_by is None else (int(bucket_by[0]), tuple(bucket_by[1]))
     state = _published_state(spark, table, name, exists, history_table)
     version = 0 if state is None else state[0] + 1
     database, short = _database_and_table(spark, table)
-    location = f"{_database_location(spark, database)}/{short}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    tag = uuid.uuid4().hex[:8]
+    location = f"{_database_location(spark, database)}/{short}/v{version:06d}-{tag}"
 
-    observation = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    observation = Observation(f"rows_written_{tag}")
     writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    if buckets:
+        # Bucketed files can only be written through a catalog table: write an
+        # external staging table at the new location, then drop its entry (the files stay).
+        staging = f"{quote_ident(database)}.{quote_ident(f'{short}__v{version:06d}_{tag}')}"
+        writer.bucketBy(buckets[0], *buckets[1]).option("path", location).saveAsTable(staging)
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        writer.save(location)
     rows_written = int(observation.get["rows"])
 
-    if exists and current_schema == df.schema and not partition_by:
+    same_layout = current_schema == df.schema and current_buckets == buckets and not partition_by
+    if exists and same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     else:
         if exists:
             spark.sql(f"DROP TABLE {name}")
-        spark.catalog.createTable(name, path=location, source=fmt, schema=df.schema)
+        _create_table(spark, name, df.schema, fmt, location, partition_by, buckets)
         if partition_by:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     _set_published_state(spark, name, version, rows_written)
@@ -243,6 +292,7 @@ def write_table(
     operation: str = "WRITE",
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> WriteResult:
     """Create ``table`` or replace all of its rows and its schema with ``df``, and log the load.
 
@@ -250,7 +300,7 @@ def write_table(
     source).  The new version becomes visible only after the write has fully
     succeeded; any error before that leaves the old table as it was.
     """
-    result = publish_table(df, table, fmt, operation, history_table, partition_by)
+    result = publish_table(df, table, fmt, operation, history_table, partition_by, bucket_by)
     record_loads(df.sparkSession, [result], history_table)
     return result
 
@@ -295,7 +345,7 @@ def append_table(
     state = _published_state(spark, table, name, True, history_table)
     observation = Observation(f"rows_appended_{uuid.uuid4().hex[:8]}")
     rows = df.select(*target.columns).observe(observation, F.count(F.lit(1)).alias("rows"))
-    rows.write.format(info.get("Provider", "parquet")).mode("append").save(info["Location"])
+    rows.write.insertInto(name)
     appended = int(observation.get["rows"])
     version = 0 if state is None else state[0] + 1
     # Rows after the write: the last known total plus this append, when known.

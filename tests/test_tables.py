@@ -109,3 +109,14 @@ def test_pipeline_run_and_rerun(spark, database):
     history = T.load_history(spark, target).collect()
     assert [r["version"] for r in history] == [1, 0] and all(r["row_count"] == 10 for r in history)
     assert second.write.version == 1
+
+
+def test_bucketed_table_keeps_its_buckets(spark, database):
+    target = f"{database}.sales"
+    T.write_table(enrich(sample(spark)), target, bucket_by=(4, ["order_id"]))
+    T.write_table(enrich(edge(spark)), target)
+    info = T._table_info(spark, T.qualified_name(target))
+    assert T._bucket_spec(info) == (4, ("order_id",))
+    T.append_table(enrich(sample(spark)), target)
+    assert spark.table(target).count() == 17
+    assert T.load_history(spark, target).count() == 3
