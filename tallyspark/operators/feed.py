@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.operators.enrich import enrich
 from tallyspark.schema import DELIVERY_COLUMNS, ENRICHED_COLUMNS, RAW_COLUMNS
-from tallyspark.sources.folder import order_feed
+from tallyspark.sources.folder import order_feed, order_rows
 
 FEED_COLUMNS: tuple[str, ...] = DELIVERY_COLUMNS + RAW_COLUMNS
 
@@ -59,8 +59,76 @@ def upsert_orders(
     return kept.select(*ENRICHED_COLUMNS).unionByName(enrich(arrivals, config, at).select(*ENRICHED_COLUMNS))
 
 
+def batch_profile(feed: DataFrame, known_orders: DataFrame, late_days: int = 30) -> DataFrame:
+    """What each delivered batch brings, one row per ``batch_id``.
+
+    ``new_orders`` and ``corrections`` count rows whose order id is absent from
+    or present in ``known_orders`` (the loaded sales rows); ``missing_ids`` rows
+    without an order id; ``redeliveries`` rows that exactly repeat another row of
+    the same batch; ``late_rows`` rows dated ``late_days`` or more days before
+    their arrival day (UTC).
+
+    The known ids are reduced to one row per id before the join; rows without
+    an id never enter it.  Repeats are counted in two map-side combined steps
+    (distinct rows, then per batch).
+    """
+    ids = known_orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    flagged = feed.where(F.col("order_id").isNotNull()).join(
+        ids.withColumn("known", F.lit(True)), "order_id", "left"
+    ).unionByName(feed.where(F.col("order_id").isNull()).withColumn("known", F.lit(None).cast("boolean")))
+    arrival_day = F.floor(F.unix_seconds("arrived_at") / 86400)
+    per_batch = flagged.groupBy("batch_id").agg(
+        F.min("arrived_at").alias("first_arrival"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("order_id").isNotNull() & F.col("known").isNull()).alias("new_orders"),
+        F.count_if(F.col("known")).alias("corrections"),
+        F.count_if(F.col("order_id").isNull()).alias("missing_ids"),
+        F.count_if(arrival_day - F.unix_date("order_date") >= late_days).alias("late_rows"),
+    )
+    repeats = (
+        feed.groupBy(*FEED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("batch_id")
+        .agg(F.sum(F.col("copies") - 1).cast("bigint").alias("redeliveries"))
+    )
+    return per_batch.join(repeats, "batch_id").select(
+        "batch_id", "first_arrival", "rows", "new_orders", "corrections", "missing_ids", "redeliveries", "late_rows"
+    ).orderBy("batch_id")
+
+
 # Jobs over a folder of Parquet tables ------------------------------------------------------
 
 
+def batch_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_profile(order_feed(spark, folder), order_rows(spark, folder))
+
+
 def latest_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(order_feed(spark, folder))
+
+
+# Expected results as DuckDB SQL, for tests ---------------------------------------------------
+
+BATCH_PROFILE_SQL = """
+WITH ids AS (SELECT DISTINCT order_id FROM order_rows WHERE order_id IS NOT NULL),
+f AS (
+  SELECT order_feed.*, ids.order_id IS NOT NULL AS known
+  FROM order_feed LEFT JOIN ids ON order_feed.order_id = ids.order_id
+),
+per_batch AS (
+  SELECT batch_id, min(arrived_at) AS first_arrival, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(*) FILTER (WHERE order_id IS NOT NULL AND NOT known) AS BIGINT) AS new_orders,
+         CAST(count(*) FILTER (WHERE known) AS BIGINT) AS corrections,
+         CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS missing_ids,
+         CAST(count(*) FILTER (WHERE floor(epoch(arrived_at) / 86400) - (order_date - DATE '1970-01-01') >= 30)
+              AS BIGINT) AS late_rows
+  FROM f GROUP BY batch_id
+),
+repeats AS (
+  SELECT batch_id, CAST(sum(copies - 1) AS BIGINT) AS redeliveries
+  FROM (SELECT *, count(*) AS copies FROM order_feed GROUP BY ALL) GROUP BY batch_id
+)
+SELECT p.batch_id, first_arrival, rows, new_orders, corrections, missing_ids, redeliveries, late_rows
+FROM per_batch p JOIN repeats r ON p.batch_id = r.batch_id
+ORDER BY p.batch_id
+"""

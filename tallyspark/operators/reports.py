@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.functions import sales as fn
@@ -155,6 +156,50 @@ def customer_totals(df: DataFrame) -> DataFrame:
     return _key_totals(df, "customer_id", _num_orders())
 
 
+
+def returns_by_category(df: DataFrame) -> DataFrame:
+    """Per category with at least one return (a negative quantity): return lines,
+    units and refund amount (both positive), and the share of the category's rows
+    that are returns.  Largest refunds first."""
+    d = with_amount(df)
+    is_return = F.col("quantity") < 0
+    per_category = d.groupBy("category").agg(
+        F.count_if(is_return).alias("return_lines"),
+        F.sum(F.when(is_return, -F.col("quantity"))).cast("bigint").alias("units_returned"),
+        F.sum(F.when(is_return, -F.col("total_amount"))).alias("refund_amount"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return (
+        per_category.where(F.col("return_lines") > 0)
+        .select(
+            "category",
+            "return_lines",
+            "units_returned",
+            "refund_amount",
+            (F.col("return_lines") / F.col("rows")).alias("return_rate"),
+        )
+        .orderBy(F.desc_nulls_last("refund_amount"), F.asc_nulls_last("category"))
+    )
+
+
+def category_month_growth(df: DataFrame) -> DataFrame:
+    """Monthly sales per category with the previous month's sales and the change.
+
+    Rows without an order date are left out.  The previous month is the
+    category's previous month with rows (a lag over the monthly totals, which
+    are small: one row per category and month).
+    """
+    d = with_amount(df).where(F.col("order_date").isNotNull())
+    monthly = d.groupBy(
+        "category", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    ).agg(F.sum("total_amount").alias("total_sales"))
+    previous = F.lag("total_sales").over(Window.partitionBy("category").orderBy("year", "month"))
+    return (
+        monthly.withColumn("prev_total_sales", previous)
+        .withColumn("sales_change", F.col("total_sales") - F.col("prev_total_sales"))
+        .orderBy(F.asc_nulls_last("category"), "year", "month")
+    )
+
 # grouping_id() of each grouping set over (order_size, price_category, country, category):
 # a bit is set for every column the set does not group by.
 _BY_SIZE, _BY_PRICE, _BY_COUNTRY, _BY_CATEGORY, _ALL_ROWS = 0b0111, 0b1011, 0b1101, 0b1110, 0b1111
@@ -313,6 +358,14 @@ def reconcile_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_reports(order_rows(spark, folder))
 
 
+
+def returns_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    return returns_by_category(order_rows(spark, folder))
+
+
+def category_month_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    return category_month_growth(order_rows(spark, folder))
+
 # Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 _AMOUNTS = "(SELECT *, quantity * price AS amount FROM order_rows)"
@@ -434,3 +487,25 @@ SELECT *,
        AND category_sales IS NOT DISTINCT FROM total_revenue AS balanced
 FROM r
 """
+
+RETURNS_BY_CATEGORY_SQL = f"""
+SELECT category,
+       CAST(count(*) FILTER (WHERE quantity < 0) AS BIGINT) AS return_lines,
+       CAST(sum(-quantity) FILTER (WHERE quantity < 0) AS BIGINT) AS units_returned,
+       CAST(sum(-amount) FILTER (WHERE quantity < 0) AS DECIMAL(33,2)) AS refund_amount,
+       CAST(count(*) FILTER (WHERE quantity < 0) AS DOUBLE) / count(*) AS return_rate
+FROM {_AMOUNTS} GROUP BY category
+HAVING count(*) FILTER (WHERE quantity < 0) > 0
+ORDER BY refund_amount DESC NULLS LAST, category ASC NULLS LAST
+"""
+
+CATEGORY_MONTH_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT category, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         CAST(sum(amount) AS DECIMAL(33,2)) AS total_sales
+  FROM {_AMOUNTS} WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *, lag(total_sales) OVER (PARTITION BY category ORDER BY year, month) AS prev_total_sales,
+       total_sales - lag(total_sales) OVER (PARTITION BY category ORDER BY year, month) AS sales_change
+FROM m ORDER BY category ASC NULLS LAST, year, month
+"""

@@ -26,6 +26,7 @@ from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.operators.enrich import enrich
 from tallyspark.operators.feed import upsert_orders
 from tallyspark.schema import ENRICHED_COLUMNS, RAW_COLUMNS
+from tallyspark.session import checkpoint_root
 from tallyspark.sources.tables import (
     WriteResult,
     _database_and_table,
@@ -93,6 +94,9 @@ def _run_loads(
     apply,
 ) -> list[WriteResult]:
     ledger = ledger or ledger_table_for(spark, table)
+    # One row per pending batch, written to the shared checkpoint folder so each
+    # load reads it back instead of re-aggregating the feed.
+    checkpoint_root(spark)
     pending = pending_batches(spark, feed, table, ledger).checkpoint()
     results = []
     for period in _load_groups(pending, load_period):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyspark.operators import enrich as E
+from tallyspark.operators import feed as FD
 from tallyspark.operators import profile as P
 from tallyspark.operators import reports as R
 from tests.compare import assert_same_rows
@@ -34,6 +35,9 @@ CASES = [
     (R.order_totals_job, R.ORDER_TOTALS_SQL, False),
     (R.customer_totals_job, R.CUSTOMER_TOTALS_SQL, False),
     (R.reconcile_reports_job, R.RECONCILIATION_SQL, True),
+    (R.returns_by_category_job, R.RETURNS_BY_CATEGORY_SQL, True),
+    (R.category_month_growth_job, R.CATEGORY_MONTH_GROWTH_SQL, True),
+    (FD.batch_profile_job, FD.BATCH_PROFILE_SQL, True),
 ]
 
 
