@@ -82,11 +82,6 @@ def read_profile(raw: DataFrame, values: dict, date: str = "order_date") -> dict
     }
 
 
-def profile_source(raw: DataFrame, date: str = "order_date") -> dict:
-    """Row count, null count per column and date range, in one scan of its own."""
-    return read_profile(raw, raw.agg(*profile_metrics(raw, date)).first().asDict(), date)
-
-
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 

@@ -8,19 +8,18 @@ stream progress and staged files under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "tallyspark", **conf: str) -> SparkSession:
-    """Session with adaptive execution on and sane shuffle sizing.
-
-    AQE coalesces small shuffle partitions, splits skewed ones and re-plans
-    joins at run time; ``conf`` entries override the defaults.
-    """
+def build_session(
+    master: str | None = None, app_name: str = "tallyspark", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """Session with adaptive execution on: AQE coalesces small shuffle partitions,
+    splits skewed ones and re-plans joins at run time.  ``conf`` entries
+    override the defaults.  An existing session is returned as it is."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,40 +30,33 @@ def build_session(master: str | None = None, app_name: str = "tallyspark", **con
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
-    defaults.update({k.replace("__", "."): v for k, v in conf.items()})
+    defaults.update(conf or {})
     for key, value in defaults.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, registered for ``checkpoint()``.
 
     When it is unset and Spark runs in local mode (a test or a laptop), a
-    fresh local folder is created and registered; on a cluster an unset value
-    is an error, because a machine-local folder is not visible to executors.
+    fresh local folder is used instead; on a cluster an unset value is an
+    error, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tallyspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tallyspark/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI (or of a plain local path)."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return os.fspath(path)

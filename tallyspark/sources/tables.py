@@ -141,11 +141,6 @@ def last_load(spark: SparkSession, table: str, history_table: str | None = None)
     return None if last is None else (int(last["version"]), last["row_count"])
 
 
-def next_version(spark: SparkSession, table: str, history_table: str | None = None) -> int:
-    last = last_load(spark, table, history_table)
-    return 0 if last is None else last[0] + 1
-
-
 def _history_rows(spark: SparkSession, results: Sequence[WriteResult]) -> list[tuple]:
     return [
         (history_name(spark, r.table), r.version, r.loaded_at, r.operation, r.row_count, r.column_count)
