@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
 import os
 import re
 import tempfile
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyspark.schema import RAW_COLUMNS
@@ -131,3 +134,23 @@ def test_field_counts_match_sql(spark, odd_dir):
         "file_name", "line_no", C.field_count(F.col("text")).alias("field_count")
     )
     assert_same_rows(counted, odd_dir, C.DATA_LINE_FIELD_COUNTS_SQL)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"éé-0123456789./$N/A')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(field_text, min_size=1, max_size=10), min_size=1, max_size=25))
+def test_random_lines_parse_like_python(spark, rows):
+    # Lines made up for the test, quoted the way CSV writers quote them.
+    lines = [("f.csv", 1, ",".join(RAW_COLUMNS))]
+    for i, fields in enumerate(rows, start=2):
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(fields)
+        lines.append(("f.csv", i, out.getvalue()))
+    lines_df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    expected_rows, expected_rejects = py_parse(lines)
+    got_rows = [tuple(r) for r in C.parse_lines(lines_df).collect()]
+    assert sorted(got_rows, key=key) == sorted(expected_rows, key=key)
+    got_rejects = sorted((r[0], r[1], r[2], list(r[3])) for r in C.rejected_lines(lines_df).collect())
+    assert got_rejects == sorted(expected_rejects)
