@@ -200,6 +200,32 @@ def category_month_growth(df: DataFrame) -> DataFrame:
         .orderBy(F.asc_nulls_last("category"), "year", "month")
     )
 
+
+def customer_cohorts(df: DataFrame) -> DataFrame:
+    """Buyers by the month of their first order, with what they bought in that month.
+
+    One row per first-order month: ``new_customers``, their ``first_month_orders``
+    (rows with an order id) and exact ``first_month_revenue``.  Rows without a
+    customer id or an order date are left out.  Built from aggregations only:
+    totals per customer and month, then each customer's earliest month (a
+    minimum over a struct), then per month; every step combines on the map
+    side, so one account holding a large share of the rows stays cheap.
+    """
+    d = with_amount(df).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_month = d.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    first = per_month.groupBy("customer_id").agg(F.min(F.struct("month", "orders", "revenue")).alias("f"))
+    return (
+        first.groupBy(F.col("f.month").alias("first_month"))
+        .agg(
+            F.count(F.lit(1)).alias("new_customers"),
+            F.sum("f.orders").cast("bigint").alias("first_month_orders"),
+            F.sum("f.revenue").cast("decimal(33,2)").alias("first_month_revenue"),
+        )
+        .orderBy("first_month")
+    )
+
 # grouping_id() of each grouping set over (order_size, price_category, country, category):
 # a bit is set for every column the set does not group by.
 _BY_SIZE, _BY_PRICE, _BY_COUNTRY, _BY_CATEGORY, _ALL_ROWS = 0b0111, 0b1011, 0b1101, 0b1110, 0b1111
@@ -366,6 +392,10 @@ def returns_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
 def category_month_growth_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_month_growth(order_rows(spark, folder))
 
+
+def customer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohorts(order_rows(spark, folder))
+
 # Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 _AMOUNTS = "(SELECT *, quantity * price AS amount FROM order_rows)"
@@ -509,3 +539,16 @@ SELECT *, lag(total_sales) OVER (PARTITION BY category ORDER BY year, month) AS
        total_sales - lag(total_sales) OVER (PARTITION BY category ORDER BY year, month) AS sales_change
 FROM m ORDER BY category ASC NULLS LAST, year, month
 """
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH m AS (
+  SELECT customer_id, date_trunc('month', order_date)::DATE AS month,
+         count(order_id) AS orders, sum(amount) AS revenue
+  FROM {_AMOUNTS} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+),
+f AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY month) AS k FROM m)
+SELECT month AS first_month, CAST(count(*) AS BIGINT) AS new_customers,
+       CAST(sum(orders) AS BIGINT) AS first_month_orders,
+       CAST(sum(revenue) AS DECIMAL(33,2)) AS first_month_revenue
+FROM f WHERE k = 1 GROUP BY month ORDER BY month
+"""

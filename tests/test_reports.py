@@ -38,6 +38,7 @@ CASES = [
     (R.returns_by_category_job, R.RETURNS_BY_CATEGORY_SQL, True),
     (R.category_month_growth_job, R.CATEGORY_MONTH_GROWTH_SQL, True),
     (FD.batch_profile_job, FD.BATCH_PROFILE_SQL, True),
+    (R.customer_cohorts_job, R.CUSTOMER_COHORTS_SQL, True),
 ]
 
 
