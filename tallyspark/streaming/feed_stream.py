@@ -79,12 +79,18 @@ def start_country_totals(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep sales by country up to date as feed files arrive.
 
     Each micro-batch writes the complete current report to
     ``<output>/epoch=<n>``; a replayed micro-batch rewrites the same folder
     with the same rows, so the output stays exact across restarts.
+
+    ``state_partitions`` sets how many partitions hold the running state (one
+    small row per country); Spark fixes it when the query first starts and
+    keeps it in the checkpoint, so restarts reuse it.  By default the
+    session's shuffle partition count is used.
     """
 
     def publish(report: DataFrame, epoch_id: int) -> None:
@@ -92,7 +98,17 @@ def start_country_totals(
 
     totals = country_totals(read_feed_stream(spark, source, max_files_per_trigger))
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _trigger(writer, trigger).start()
+    writer = _trigger(writer, trigger)
+    if state_partitions is None:
+        return writer.start()
+    # The stream copies the session's settings when it starts; the caller's value is put back at once.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_country_totals(spark: SparkSession, output: str) -> DataFrame:
