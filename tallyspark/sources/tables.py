@@ -19,6 +19,7 @@ table (one run at a time), as the job is scheduled.
 from __future__ import annotations
 
 import datetime as _dt
+import importlib.util
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -217,6 +218,35 @@ def _create_table(
     spark.sql(sql)
 
 
+def _publish_delta(
+    df: DataFrame, table: str, name: str, operation: str, history_table: str | None, partition_by: Sequence[str]
+) -> WriteResult:
+    """Overwrite a Delta table in place: Delta commits the new version atomically and
+    keeps its own history, so no version folders are needed."""
+    if importlib.util.find_spec("delta") is None:
+        raise RuntimeError("format 'delta' needs the delta-spark package and its jars on the session")
+    spark = df.sparkSession
+    exists = spark.catalog.tableExists(name)
+    state = _published_state(spark, table, name, exists, history_table)
+    version = 0 if state is None else state[0] + 1
+    observation = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    writer = (
+        df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        .write.format("delta")
+        .mode("overwrite")
+        .option("overwriteSchema", "true")
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    rows_written = int(observation.get["rows"])
+    _set_published_state(spark, name, version, rows_written)
+    info = _table_info(spark, name)
+    return WriteResult(
+        table, version, info.get("Location", ""), rows_written, rows_written, len(df.columns), _now(), operation
+    )
+
+
 def publish_table(
     df: DataFrame,
     table: str,
@@ -236,6 +266,8 @@ def publish_table(
     """
     spark = df.sparkSession
     name = qualified_name(table)
+    if fmt == "delta":
+        return _publish_delta(df, table, name, operation, history_table, partition_by)
     exists = spark.catalog.tableExists(name)
     info = _table_info(spark, name) if exists else {}
     current_schema = spark.table(name).schema if exists else None

@@ -120,3 +120,13 @@ def test_bucketed_table_keeps_its_buckets(spark, database):
     T.append_table(enrich(sample(spark)), target)
     assert spark.table(target).count() == 17
     assert T.load_history(spark, target).count() == 3
+
+
+def test_delta_needs_its_package(spark, database):
+    import importlib.util
+
+    if importlib.util.find_spec("delta") is not None:
+        pytest.skip("Delta is installed")
+    with pytest.raises(RuntimeError, match="delta-spark"):
+        T.write_table(enrich(sample(spark)), f"{database}.sales", fmt="delta")
+    assert not spark.catalog.tableExists(f"{database}.sales")
