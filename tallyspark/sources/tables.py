@@ -142,21 +142,40 @@ def last_load(spark: SparkSession, table: str, history_table: str | None = None)
     return None if last is None else (int(last["version"]), last["row_count"])
 
 
-def _history_rows(spark: SparkSession, results: Sequence[WriteResult]) -> list[tuple]:
-    return [
-        (history_name(spark, r.table), r.version, r.loaded_at, r.operation, r.row_count, r.column_count)
-        for r in results
-    ]
+def sql_literal(value) -> str:
+    """A Spark SQL literal for a history value: string, integer, UTC instant or NULL."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, _dt.datetime):
+        instant = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+        return f"TIMESTAMP'{instant.astimezone(_dt.timezone.utc).isoformat()}'"
+    if isinstance(value, int):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def record_loads(spark: SparkSession, results: Sequence[WriteResult], history_table: str | None = None) -> None:
-    """Append one load-history row per result, one small write per history table."""
+    """Append one load-history row per result: one small insert per history table.
+
+    The rows are inserted as SQL literals, so the append is a single small
+    Spark job with no data passing through Python.
+    """
     by_history: dict[str, list[WriteResult]] = {}
     for r in results:
         by_history.setdefault(history_table or history_table_for(spark, r.table), []).append(r)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOAD_HISTORY_SCHEMA.fields)
     for history, group in by_history.items():
-        rows = spark.createDataFrame(_history_rows(spark, group), LOAD_HISTORY_SCHEMA)
-        rows.coalesce(1).write.mode("append").format("parquet").saveAsTable(history)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {history} ({columns}) USING parquet")
+        values = ", ".join(
+            "("
+            + ", ".join(
+                sql_literal(v)
+                for v in (history_name(spark, r.table), r.version, r.loaded_at, r.operation, r.row_count, r.column_count)
+            )
+            + ")"
+            for r in group
+        )
+        spark.sql(f"INSERT INTO {history} VALUES {values}")
 
 
 def _now() -> _dt.datetime:
@@ -271,7 +290,7 @@ def publish_table(
     exists = spark.catalog.tableExists(name)
     info = _table_info(spark, name) if exists else {}
     current_schema = spark.table(name).schema if exists else None
-    if exists and info.get("Type", "").upper() == "MANAGED" and current_schema != df.schema:
+    if exists and info.get("Type", "").upper() == "MANAGED" and current_schema.simpleString() != df.schema.simpleString():
         raise ValueError(f"{table} is a managed table; drop it before changing its schema")
     current_buckets = _bucket_spec(info)
     if bucket_by is None and current_buckets and all(c in df.columns for c in current_buckets[1]):
@@ -298,7 +317,9 @@ def publish_table(
         writer.save(location)
     rows_written = int(observation.get["rows"])
 
-    same_layout = current_schema == df.schema and current_buckets == buckets and not partition_by
+    # Nullability is not stored by Parquet tables, so layouts compare names and types only.
+    same_columns = current_schema is not None and current_schema.simpleString() == df.schema.simpleString()
+    same_layout = same_columns and current_buckets == buckets and not partition_by
     if exists and same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     else:

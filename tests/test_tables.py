@@ -101,11 +101,14 @@ def test_pipeline_run_and_rerun(spark, database):
     assert summary["started_at"] <= summary["finished_at"]
     assert first.null_counts == {c: 0 for c in sample(spark).columns}
     assert spark.table(f"{target}__sales_by_country").count() == 3
+    first_stamps = {r["processed_at"] for r in spark.table(target).select("processed_at").distinct().collect()}
     second = run_pipeline(spark, source, target)
     back = spark.table(target)
     assert back.count() == 10
     stamps = {r["processed_at"] for r in back.select("processed_at").distinct().collect()}
-    assert len(stamps) == 1
+    assert len(first_stamps) == 1 and len(stamps) == 1
+    assert min(stamps) > max(first_stamps)
+    assert summary["started_at"] <= max(first_stamps) <= summary["finished_at"]
     history = T.load_history(spark, target).collect()
     assert [r["version"] for r in history] == [1, 0] and all(r["row_count"] == 10 for r in history)
     assert second.write.version == 1
