@@ -22,6 +22,7 @@ from tallyspark.sources.tables import load_history, read_table
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tallyspark", description="Sales ETL jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -70,28 +70,34 @@ def line_amount_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row's id and order date with its calendar year."""
     return order_rows(spark, folder).select("order_id", "order_date", fn.date_parts()["year"].alias("year"))
 
 
 def order_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row's id and order date with its month (1 to 12)."""
     return order_rows(spark, folder).select("order_id", "order_date", fn.date_parts()["month"].alias("month"))
 
 
 def order_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row's id and order date with its weekday (1 = Sunday to 7 = Saturday)."""
     return order_rows(spark, folder).select(
         "order_id", "order_date", fn.date_parts()["day_of_week"].alias("day_of_week")
     )
 
 
 def order_size_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row's id and quantity with its size tier."""
     return order_rows(spark, folder).select("order_id", "quantity", fn.order_size().alias("order_size"))
 
 
 def price_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row's id and unit price with its price tier."""
     return order_rows(spark, folder).select("order_id", "price", fn.price_category().alias("price_category"))
 
 
 def processed_at_job(spark: SparkSession, folder: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Every raw row's id stamped with the run's processing instant (or ``at``)."""
     return order_rows(spark, folder).select("order_id", fn.processed_at(at).alias("processed_at"))
 
 
@@ -101,6 +107,7 @@ def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line view of the enriched raw table."""
     return order_lines(enrich(order_rows(spark, folder)))
 
 

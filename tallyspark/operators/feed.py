@@ -100,10 +100,12 @@ def batch_profile(feed: DataFrame, known_orders: DataFrame, late_days: int = 30)
 
 
 def batch_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feed batch brings, measured against the loaded raw table."""
     return batch_profile(order_feed(spark, folder), order_rows(spark, folder))
 
 
 def latest_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed collapsed to the latest delivered version of each order."""
     return latest_versions(order_feed(spark, folder))
 
 

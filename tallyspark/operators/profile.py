@@ -91,26 +91,32 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str | Column] | None =
 
 
 def row_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the raw table."""
     return row_count(order_rows(spark, folder))
 
 
 def null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every column of the raw table."""
     return null_counts(order_rows(spark, folder))
 
 
 def date_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest order date of the raw table."""
     return date_range(order_rows(spark, folder))
 
 
 def category_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per category of the raw table, most frequent first."""
     return value_counts(order_rows(spark, folder), "category")
 
 
 def top_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent category of the raw table and its share of all rows."""
     return top_category(order_rows(spark, folder))
 
 
 def preview_job(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """A few rows of the raw table for inspection (five by default)."""
     return preview(order_rows(spark, folder), n)
 
 

@@ -64,6 +64,7 @@ def quarantined_rows(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -
 
 
 def conflicting_order_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids of the raw table carried by differing rows."""
     return conflicting_order_ids(order_rows(spark, folder))
 
 

@@ -337,63 +337,78 @@ def report_bundle(df: DataFrame, config: TierConfig = DEFAULT_TIERS, materialize
 
 
 def amount_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum, mean and total line amount of the raw table."""
     return amount_stats(order_rows(spark, folder))
 
 
 def sales_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per country of the raw table, highest sales first."""
     return sales_by_country(order_rows(spark, folder))
 
 
 def sales_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per category of the raw table, highest sales first."""
     return sales_by_category(order_rows(spark, folder))
 
 
 def size_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per size tier of the raw table."""
     return size_distribution(order_rows(spark, folder))
 
 
 def price_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per price tier of the raw table."""
     return price_distribution(order_rows(spark, folder))
 
 
 def size_price_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and revenue per size and price tier pair of the raw table."""
     return size_price_matrix(order_rows(spark, folder))
 
 
 def sales_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per year and month of the raw table."""
     return sales_by_month(order_rows(spark, folder))
 
 
 def sales_by_day_of_week_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per weekday of the raw table."""
     return sales_by_day_of_week(order_rows(spark, folder))
 
 
 def sales_by_country_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per country and category pair of the raw table."""
     return sales_by_country_category(order_rows(spark, folder))
 
 
 def order_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, amount, units and first and last date per order id of the raw table."""
     return order_totals(order_rows(spark, folder))
 
 
 def customer_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue, units and first and last date per buyer account."""
     return customer_totals(order_rows(spark, folder))
 
 
 def reconcile_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the tier, country and category reports of the raw table add up."""
     return reconcile_reports(order_rows(spark, folder))
 
 
 
 def returns_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns per category of the raw table."""
     return returns_by_category(order_rows(spark, folder))
 
 
 def category_month_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per category of the raw table with the change from the month before."""
     return category_month_growth(order_rows(spark, folder))
 
 
 def customer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of the raw table by the month of their first order."""
     return customer_cohorts(order_rows(spark, folder))
 
 # Expected results as DuckDB SQL over the raw table, for tests ---------------------------

@@ -74,6 +74,7 @@ def profile_metrics(raw: DataFrame, date: str = "order_date") -> list[Column]:
 
 
 def read_profile(raw: DataFrame, values: dict, date: str = "order_date") -> dict:
+    """The profile values observed during a write, by column name."""
     return {
         "rows": int(values["__rows"]),
         "nulls": {c: int(values[f"__null_{i}"]) for i, c in enumerate(raw.columns)},

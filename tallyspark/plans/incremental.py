@@ -49,6 +49,7 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def ledger_table_for(spark: SparkSession, table: str) -> str:
+    """The ledger of applied feed batches kept in the target table's database."""
     database, _ = _database_and_table(spark, table)
     return f"{quote_ident(database)}.{quote_ident(LEDGER_TABLE_NAME)}"
 

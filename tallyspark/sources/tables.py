@@ -36,6 +36,7 @@ HISTORY_TABLE_NAME = "tallyspark_load_history"
 
 
 def quote_ident(part: str) -> str:
+    """A backtick-quoted identifier."""
     return "`" + part.replace("`", "``") + "`"
 
 
