@@ -7,7 +7,8 @@ entry pointed at the new folder.  A write that fails or is stopped therefore
 leaves the previous table and its history untouched and readable, a table can
 be rewritten from its own rows (a merge), and reruns replace rows instead of
 adding them.  Earlier version folders are kept, so an operator can still read
-them by path; retention is left to the storage's own lifecycle rules.
+them by path; retention is left to the storage's own lifecycle rules.  An
+append (:func:`append_table`) adds its files to the current version folder.
 
 Each successful write appends one row to a load-history table with the same
 columns as a recorded audit log: ``table_name, version, loaded_at, operation,
