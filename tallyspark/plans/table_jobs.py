@@ -134,12 +134,15 @@ def _feed_target(spark: SparkSession, folder: str, bucket_by=None) -> tuple[str,
 
 
 def merge_buckets(spark: SparkSession) -> tuple[int, tuple[str, ...]]:
-    """Bucketing of a merge target: by order id, into as many buckets as a shuffle has partitions.
+    """Bucketing for a merge target: by order id, into as many buckets as a shuffle has partitions.
 
     Merges join the target with the feed on order id; a target bucketed on it
     is read already partitioned, so only the feed's ids are shuffled.  Spark
     keeps the bucketed side as it is when it has at least as many buckets as
-    the other side has shuffle partitions.
+    the other side has shuffle partitions.  The price is that each bucket is
+    read by one task: an order id carrying a large share of the rows cannot be
+    split, whereas the shuffled (unbucketed) merge lets adaptive execution split
+    a skewed partition.  Use it when ids are known to be spread evenly.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle, spark.sparkContext.defaultParallelism), ("order_id",)
@@ -159,7 +162,7 @@ def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_target(spark: SparkSession, folder: str) -> str:
-    _, target = _feed_target(spark, folder, bucket_by=merge_buckets(spark))
+    _, target = _feed_target(spark, folder)
     merge_feed(spark, order_feed(spark, folder), target)
     return target
 
