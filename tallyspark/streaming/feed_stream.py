@@ -10,9 +10,9 @@ and none is skipped.
   exactly-once across restarts.
 * :func:`start_country_totals` keeps running sales per country in streaming
   state (one small row per country, however many rows arrive) and publishes
-  the whole current report at every micro-batch into its own numbered folder;
-  :func:`read_country_totals` reads the newest one.  No watermark is set, so
-  late rows count like any other.
+  the whole current report at every micro-batch as a new version of a catalog
+  table; :func:`read_country_totals` reads it.  No watermark is set, so late
+  rows count like any other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tallyspark.operators.enrich import enrich
 from tallyspark.operators.feed import FEED_COLUMNS
 from tallyspark.schema import FEED_SCHEMA
 from tallyspark.functions.sales import total_amount
+from tallyspark.sources.tables import publish_table, read_table
 
 
 def _trigger(writer, trigger: dict | None):
@@ -75,17 +76,18 @@ def country_totals(stream: DataFrame) -> DataFrame:
 def start_country_totals(
     spark: SparkSession,
     source: str,
-    output: str,
+    table: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep sales by country up to date as feed files arrive.
+    """Keep sales by country up to date, as catalog table ``table``, while feed files arrive.
 
-    Each micro-batch writes the complete current report to
-    ``<output>/epoch=<n>``; a replayed micro-batch rewrites the same folder
-    with the same rows, so the output stays exact across restarts.
+    Each micro-batch publishes the complete current report as a new version of
+    ``table`` (see :func:`tallyspark.sources.tables.publish_table`): readers
+    always see a whole report, and a micro-batch replayed after a restart
+    publishes the same rows again.
 
     ``state_partitions`` sets how many partitions hold the running state (one
     small row per country); Spark fixes it when the query first starts and
@@ -94,7 +96,7 @@ def start_country_totals(
     """
 
     def publish(report: DataFrame, epoch_id: int) -> None:
-        report.write.mode("overwrite").parquet(f"{output.rstrip('/')}/epoch={epoch_id:012d}")
+        publish_table(report, table, operation=f"STREAM BATCH {epoch_id}")
 
     totals = country_totals(read_feed_stream(spark, source, max_files_per_trigger))
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -111,12 +113,10 @@ def start_country_totals(
         spark.conf.set(key, previous)
 
 
-def read_country_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The newest published country report, highest sales first."""
-    snapshots = spark.read.parquet(output)
-    newest = snapshots.agg(F.max("epoch").alias("e")).first()["e"]
+def read_country_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The latest published country report, highest sales first."""
     return (
-        snapshots.where(F.col("epoch") == F.lit(newest))
+        read_table(spark, table)
         .select(
             "country",
             "num_orders",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.reports import sales_by_country
 from tallyspark.sources.csv_upload import parse_lines
 from tallyspark.sources.folder import order_feed, upload_lines
+from tallyspark.sources.tables import fresh_database
 from tallyspark.streaming.csv_stream import start_csv_ingest
 from tallyspark.streaming.feed_stream import read_country_totals, start_country_totals, start_feed_enrichment
 
@@ -39,7 +40,8 @@ def test_feed_enrichment_restart(spark, small_dir):
 
 def test_country_totals_restart(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-")
-    landing, out, progress = (os.path.join(root, p) for p in ("landing", "out", "progress"))
+    landing, progress = (os.path.join(root, p) for p in ("landing", "progress"))
+    out = f"{fresh_database(spark)}.country_totals"
     feed, waves = _landing_waves(spark, small_dir, landing)
     for wave in waves:
         wave()
