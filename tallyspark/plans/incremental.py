@@ -4,8 +4,17 @@ The feed delivers rows in numbered batches.  A load takes every batch not yet
 applied to the target, in ``batch_id`` order, and either appends its enriched
 rows (:func:`append_feed`) or merges them by order id (:func:`merge_feed`).
 Applied batches are recorded in a ledger table, one row per batch, so running
-the load again after a stop applies only what is still missing and never adds
-a batch twice.  Each append or merge also adds one load-history row.
+the load again after a stop applies only what is still missing.  Each append
+or merge also adds one load-history row.
+
+A ledger row carries the table version its load creates and is written
+before that version becomes visible (before a merge's catalog switch, before
+an append's commit).  A batch counts as applied only when its version is at
+most the table's published version, so a load that dies half-way is applied
+again in full by the next run.  For a merge this makes every batch count
+exactly once whatever point a run stops at; for an append the one remaining
+window lies between Spark's commit of the new files and the version update
+that follows it.
 
 Pending batches can be grouped into one load per calendar period of their
 arrival (``load_period`` = ``"day"``, ``"month"``, ...), applied oldest first,
@@ -32,6 +41,7 @@ from tallyspark.sources.tables import (
     _database_and_table,
     append_table,
     history_name,
+    published_version,
     quote_ident,
     qualified_name,
     write_table,
@@ -58,13 +68,17 @@ def pending_batches(spark: SparkSession, feed: DataFrame, table: str, ledger: st
     """``batch_id, first_arrival`` of every feed batch not yet applied to ``table``.
 
     One row per batch: the feed is reduced by a map-side combined aggregate
-    before anything else touches it.
+    before anything else touches it.  Ledger rows of versions the table has not
+    published (a load that stopped before its switch) do not count.
     """
     batches = feed.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
     ledger = ledger or ledger_table_for(spark, table)
     if spark.catalog.tableExists(ledger):
-        applied = spark.table(ledger).where(F.col("table_name") == history_name(spark, table)).select("batch_id")
-        batches = batches.join(applied, "batch_id", "left_anti")
+        current = published_version(spark, table)
+        applied = spark.table(ledger).where(F.col("table_name") == history_name(spark, table))
+        if current is not None:
+            applied = applied.where(F.col("version") <= F.lit(current))
+        batches = batches.join(applied.select("batch_id"), "batch_id", "left_anti")
     return batches
 
 
@@ -77,12 +91,12 @@ def _load_groups(batches: DataFrame, load_period: str | None) -> list:
     return [r["p"] for r in periods.collect()]
 
 
-def _record_batches(spark: SparkSession, batches: DataFrame, table: str, result: WriteResult, ledger: str) -> None:
+def _record_batches(spark: SparkSession, batches: DataFrame, table: str, version: int, ledger: str) -> None:
     batches.select(
         F.lit(history_name(spark, table)).alias("table_name"),
         F.col("batch_id").cast("bigint"),
-        F.lit(result.version).cast("bigint").alias("version"),
-        F.lit(result.loaded_at).cast("timestamp").alias("loaded_at"),
+        F.lit(version).cast("bigint").alias("version"),
+        F.current_timestamp().alias("loaded_at"),
     ).write.mode("append").format("parquet").saveAsTable(ledger)
 
 
@@ -94,6 +108,8 @@ def _run_loads(
     ledger: str | None,
     apply,
 ) -> list[WriteResult]:
+    """Apply the pending batches load by load; ``apply(rows, log)`` must call
+    ``log(version)`` before the load becomes visible."""
     ledger = ledger or ledger_table_for(spark, table)
     # One row per pending batch, written to the shared checkpoint folder so each
     # load reads it back instead of re-aggregating the feed.
@@ -105,9 +121,7 @@ def _run_loads(
         if period is not None:
             group = pending.where(F.date_trunc(load_period, "first_arrival") == F.lit(period))
         rows = feed.join(group.select("batch_id"), "batch_id", "left_semi")
-        result = apply(rows)
-        _record_batches(spark, group, table, result, ledger)
-        results.append(result)
+        results.append(apply(rows, lambda version, group=group: _record_batches(spark, group, table, version, ledger)))
     return results
 
 
@@ -122,9 +136,9 @@ def append_feed(
 ) -> list[WriteResult]:
     """Append every pending feed batch, enriched, to ``table``; returns one result per load."""
 
-    def apply(rows: DataFrame) -> WriteResult:
+    def apply(rows: DataFrame, log) -> WriteResult:
         enriched = enrich(rows.select(*RAW_COLUMNS), config).select(*ENRICHED_COLUMNS)
-        return append_table(enriched, table, operation="APPEND", history_table=history_table)
+        return append_table(enriched, table, operation="APPEND", history_table=history_table, before_commit=log)
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)
 
@@ -144,9 +158,9 @@ def merge_feed(
     previous version stays readable until the new one is complete.
     """
 
-    def apply(rows: DataFrame) -> WriteResult:
+    def apply(rows: DataFrame, log) -> WriteResult:
         current = spark.table(qualified_name(table))
         merged = upsert_orders(current, rows, config, _dt.datetime.now(_dt.timezone.utc))
-        return write_table(merged, table, operation="MERGE", history_table=history_table)
+        return write_table(merged, table, operation="MERGE", history_table=history_table, before_switch=log)
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import importlib.util
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -202,6 +202,14 @@ def _published_state(
     return last_load(spark, table, history_table)
 
 
+def published_version(spark: SparkSession, table: str, history_table: str | None = None) -> int | None:
+    """The latest published version of ``table``, or None if it was never published."""
+    name = qualified_name(table)
+    exists = spark.catalog.tableExists(name)
+    state = _published_state(spark, table, name, exists, history_table)
+    return None if state is None else state[0]
+
+
 def _set_published_state(spark: SparkSession, name: str, version: int, rows: int | None) -> None:
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES "
@@ -276,9 +284,13 @@ def publish_table(
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
     bucket_by: tuple[int, Sequence[str]] | None = None,
+    before_switch: Callable[[int], None] | None = None,
 ) -> WriteResult:
     """Write ``df`` as the new version of ``table`` and switch the catalog to it.
 
+    ``before_switch(version)`` runs after the rows are written and before the
+    catalog points at them (for example to log what the new version contains).
+
     ``bucket_by = (buckets, columns)`` stores the rows hash-bucketed on those
     columns, so later joins and aggregations on them read the table already
     partitioned and shuffle only the other side.  A bucketed table keeps its
@@ -318,6 +330,8 @@ def publish_table(
     else:
         writer.save(location)
     rows_written = int(observation.get["rows"])
+    if before_switch is not None:
+        before_switch(version)
 
     # Nullability is not stored by Parquet tables, so layouts compare names and types only.
     same_columns = current_schema is not None and current_schema.simpleString() == df.schema.simpleString()
@@ -343,6 +357,7 @@ def write_table(
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
     bucket_by: tuple[int, Sequence[str]] | None = None,
+    before_switch: Callable[[int], None] | None = None,
 ) -> WriteResult:
     """Create ``table`` or replace all of its rows and its schema with ``df``, and log the load.
 
@@ -350,7 +365,7 @@ def write_table(
     source).  The new version becomes visible only after the write has fully
     succeeded; any error before that leaves the old table as it was.
     """
-    result = publish_table(df, table, fmt, operation, history_table, partition_by, bucket_by)
+    result = publish_table(df, table, fmt, operation, history_table, partition_by, bucket_by, before_switch)
     record_loads(df.sparkSession, [result], history_table)
     return result
 
@@ -382,22 +397,26 @@ def append_table(
     table: str,
     operation: str = "APPEND",
     history_table: str | None = None,
+    before_commit: Callable[[int], None] | None = None,
 ) -> WriteResult:
     """Add the rows of ``df`` to an existing table and record the load.
 
     The new files are committed by Spark as one job: either all of them
-    become visible or none do.
+    become visible or none do.  ``before_commit(version)`` runs first, with
+    the version number this append will take.
     """
     spark = df.sparkSession
     name = qualified_name(table)
     target = spark.table(name)
     info = _table_info(spark, name)
     state = _published_state(spark, table, name, True, history_table)
+    version = 0 if state is None else state[0] + 1
+    if before_commit is not None:
+        before_commit(version)
     observation = Observation(f"rows_appended_{uuid.uuid4().hex[:8]}")
     rows = df.select(*target.columns).observe(observation, F.count(F.lit(1)).alias("rows"))
     rows.write.insertInto(name)
     appended = int(observation.get["rows"])
-    version = 0 if state is None else state[0] + 1
     # Rows after the write: the last known total plus this append, when known.
     total = None if state is None or state[1] is None else int(state[1]) + appended
     _set_published_state(spark, name, version, total)

@@ -85,3 +85,37 @@ def test_append_and_merge_are_not_applied_twice(spark):
     assert sorted(repr(tuple(r)) for r in back.select(*RAW_COLUMNS).collect()) == expected
     history = T.load_history(spark, merged).collect()
     assert [r["operation"] for r in history] == ["MERGE", "WRITE"]
+
+
+def test_a_merge_stopped_before_its_switch_is_applied_again(spark):
+    import tallyspark.plans.incremental as inc
+
+    database = T.fresh_database(spark)
+    feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
+    target = f"{database}.merged"
+    T.write_table(enrich(sample(spark)), target)
+
+    plain_write = inc.write_table
+
+    def stop_before_switch(df, table, **kwargs):
+        def log_then_stop(version):
+            kwargs["before_switch"](version)
+            raise RuntimeError("run stopped, made up for the test")
+
+        return plain_write(df, table, **{**kwargs, "before_switch": log_then_stop})
+
+    inc.write_table = stop_before_switch
+    try:
+        try:
+            merge_feed(spark, feed, target)
+        except RuntimeError:
+            pass
+    finally:
+        inc.write_table = plain_write
+    assert spark.table(target).count() == 10
+    assert T.load_history(spark, target).count() == 1
+
+    assert len(merge_feed(spark, feed, target)) == 1
+    assert merge_feed(spark, feed, target) == []
+    expected = brute_force_upsert([tuple(r) for r in sample(spark).collect()], feed_rows())
+    assert sorted(repr(tuple(r)) for r in spark.table(target).select(*RAW_COLUMNS).collect()) == expected
