@@ -11,10 +11,11 @@ A ledger row carries the table version its load creates and is written
 before that version becomes visible (before a merge's catalog switch, before
 an append's commit).  A batch counts as applied only when its version is at
 most the table's published version, so a load that dies half-way is applied
-again in full by the next run.  For a merge this makes every batch count
-exactly once whatever point a run stops at; for an append the one remaining
-window lies between Spark's commit of the new files and the version update
-that follows it.
+again in full by the next run.  An append whose files were committed but
+whose version was not yet recorded is recognised by the next run (its ledger
+rows name the next version and the table holds more rows than last recorded)
+and finished instead of repeated.  Every batch thus counts exactly once,
+whatever point a run stops at, with one writer per table.
 
 Pending batches can be grouped into one load per calendar period of their
 arrival (``load_period`` = ``"day"``, ``"month"``, ...), applied oldest first,
@@ -40,7 +41,9 @@ from tallyspark.sources.tables import (
     WriteResult,
     _database_and_table,
     append_table,
+    finish_append,
     history_name,
+    published_state,
     published_version,
     quote_ident,
     qualified_name,
@@ -125,6 +128,22 @@ def _run_loads(
     return results
 
 
+def _finish_stopped_append(spark: SparkSession, table: str, ledger: str, history_table: str | None) -> None:
+    """Finish an append that committed its files but stopped before recording its version."""
+    state = published_state(spark, table, history_table)
+    if state is None or state[1] is None or not spark.catalog.tableExists(ledger):
+        return
+    version, rows = state
+    waiting = (
+        spark.table(ledger)
+        .where((F.col("table_name") == history_name(spark, table)) & (F.col("version") == F.lit(version + 1)))
+        .limit(1)
+        .count()
+    )
+    if waiting and spark.table(qualified_name(table)).count() != rows:
+        finish_append(spark, table, version + 1, history_table=history_table)
+
+
 def append_feed(
     spark: SparkSession,
     feed: DataFrame,
@@ -140,6 +159,7 @@ def append_feed(
         enriched = enrich(rows.select(*RAW_COLUMNS), config).select(*ENRICHED_COLUMNS)
         return append_table(enriched, table, operation="APPEND", history_table=history_table, before_commit=log)
 
+    _finish_stopped_append(spark, table, ledger or ledger_table_for(spark, table), history_table)
     return _run_loads(spark, feed, table, load_period, ledger, apply)
 
 

@@ -202,14 +202,35 @@ def _published_state(
     return last_load(spark, table, history_table)
 
 
+def published_state(spark: SparkSession, table: str, history_table: str | None = None) -> tuple[int, int | None] | None:
+    """``(version, rows)`` of the latest publish of ``table``, or None if it was never published."""
+    name = qualified_name(table)
+    return _published_state(spark, table, name, spark.catalog.tableExists(name), history_table)
+
+
 def published_version(spark: SparkSession, table: str, history_table: str | None = None) -> int | None:
     """The latest published version of ``table``, or None if it was never published."""
-    name = qualified_name(table)
-    exists = spark.catalog.tableExists(name)
-    state = _published_state(spark, table, name, exists, history_table)
+    state = published_state(spark, table, history_table)
     return None if state is None else state[0]
 
 
+def finish_append(
+    spark: SparkSession, table: str, version: int, operation: str = "APPEND", history_table: str | None = None
+) -> WriteResult:
+    """Record an append whose files Spark committed but whose version was not yet set."""
+    name = qualified_name(table)
+    target = spark.table(name)
+    total = target.count()
+    state = published_state(spark, table, history_table)
+    appended = total - state[1] if state and state[1] is not None else total
+    _set_published_state(spark, name, version, total)
+    result = WriteResult(
+        table, version, _table_info(spark, name)["Location"], appended, total, len(target.columns), _now(), operation
+    )
+    record_loads(spark, [result], history_table)
+    return result
+
+
 def _set_published_state(spark: SparkSession, name: str, version: int, rows: int | None) -> None:
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES "

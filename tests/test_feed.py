@@ -119,3 +119,33 @@ def test_a_merge_stopped_before_its_switch_is_applied_again(spark):
     assert merge_feed(spark, feed, target) == []
     expected = brute_force_upsert([tuple(r) for r in sample(spark).collect()], feed_rows())
     assert sorted(repr(tuple(r)) for r in spark.table(target).select(*RAW_COLUMNS).collect()) == expected
+
+
+def test_an_append_stopped_after_its_commit_is_finished_not_repeated(spark):
+    import tallyspark.sources.tables as tables
+
+    database = T.fresh_database(spark)
+    feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
+    target = f"{database}.appended"
+    T.write_table(enrich(sample(spark)), target)
+
+    plain_set = tables._set_published_state
+
+    def stop_after_commit(spark_, name, version, rows):
+        raise RuntimeError("run stopped, made up for the test")
+
+    tables._set_published_state = stop_after_commit
+    try:
+        try:
+            append_feed(spark, feed, target)
+        except RuntimeError:
+            pass
+    finally:
+        tables._set_published_state = plain_set
+    assert spark.table(target).count() == 10 + len(feed_rows())
+    assert T.load_history(spark, target).count() == 1
+
+    assert append_feed(spark, feed, target) == []
+    assert spark.table(target).count() == 10 + len(feed_rows())
+    history = T.load_history(spark, target).collect()
+    assert [r["version"] for r in history] == [1, 0] and history[0]["row_count"] == 10 + len(feed_rows())
