@@ -10,17 +10,21 @@ adding them.  Earlier version folders are kept, so an operator can still read
 them by path; retention is left to the storage's own lifecycle rules.  An
 append (:func:`append_table`) adds its files to the current version folder.
 
-Each successful write appends one row to a load-history table with the same
-columns as a recorded audit log: ``table_name, version, loaded_at, operation,
-row_count, column_count``.  Versions count from 0 per table.  The history is
-written after the catalog switch, and writers are assumed to take turns on a
-table (one run at a time), as the job is scheduled.
+Each write appends one row to a load-history table with the same columns as
+a recorded audit log: ``table_name, version, loaded_at, operation, row_count,
+column_count``.  Versions count from 0 per table.  The row is written just
+before the catalog switch, and :func:`load_history` shows only versions up to
+the table's published one, so a write stopped between the two leaves no
+visible trace; its retry logs the same version again and the latest entry of
+a version wins, as in an audit log of retried writes.  Writers are assumed to
+take turns on a table (one run at a time), as the job is scheduled.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import importlib.util
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -156,6 +160,10 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Inserts into one history table from concurrent publishes must not commit into its folder at once.
+_HISTORY_LOCK = threading.Lock()
+
+
 def record_loads(spark: SparkSession, results: Sequence[WriteResult], history_table: str | None = None) -> None:
     """Append one load-history row per result: one small insert per history table.
 
@@ -167,17 +175,22 @@ def record_loads(spark: SparkSession, results: Sequence[WriteResult], history_ta
         by_history.setdefault(history_table or history_table_for(spark, r.table), []).append(r)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOAD_HISTORY_SCHEMA.fields)
     for history, group in by_history.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {history} ({columns}) USING parquet")
-        values = ", ".join(
-            "("
-            + ", ".join(
-                sql_literal(v)
-                for v in (history_name(spark, r.table), r.version, r.loaded_at, r.operation, r.row_count, r.column_count)
-            )
-            + ")"
-            for r in group
+        with _HISTORY_LOCK:
+            _insert_history(spark, history, columns, group)
+
+
+def _insert_history(spark: SparkSession, history: str, columns: str, group: Sequence[WriteResult]) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {history} ({columns}) USING parquet")
+    values = ", ".join(
+        "("
+        + ", ".join(
+            sql_literal(v)
+            for v in (history_name(spark, r.table), r.version, r.loaded_at, r.operation, r.row_count, r.column_count)
         )
-        spark.sql(f"INSERT INTO {history} VALUES {values}")
+        + ")"
+        for r in group
+    )
+    spark.sql(f"INSERT INTO {history} VALUES {values}")
 
 
 def _now() -> _dt.datetime:
@@ -223,11 +236,11 @@ def finish_append(
     total = target.count()
     state = published_state(spark, table, history_table)
     appended = total - state[1] if state and state[1] is not None else total
-    _set_published_state(spark, name, version, total)
     result = WriteResult(
         table, version, _table_info(spark, name)["Location"], appended, total, len(target.columns), _now(), operation
     )
     record_loads(spark, [result], history_table)
+    _set_published_state(spark, name, version, total)
     return result
 
 
@@ -290,11 +303,13 @@ def _publish_delta(
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     rows_written = int(observation.get["rows"])
-    _set_published_state(spark, name, version, rows_written)
     info = _table_info(spark, name)
-    return WriteResult(
+    result = WriteResult(
         table, version, info.get("Location", ""), rows_written, rows_written, len(df.columns), _now(), operation
     )
+    record_loads(spark, [result], history_table)
+    _set_published_state(spark, name, version, rows_written)
+    return result
 
 
 def publish_table(
@@ -311,12 +326,12 @@ def publish_table(
 
     ``before_switch(version)`` runs after the rows are written and before the
     catalog points at them (for example to log what the new version contains).
+    The load-history row is written at the same point.
 
     ``bucket_by = (buckets, columns)`` stores the rows hash-bucketed on those
     columns, so later joins and aggregations on them read the table already
     partitioned and shuffle only the other side.  A bucketed table keeps its
-    bucketing when it is rewritten without ``bucket_by``.  Does not record the
-    load; :func:`write_table` does both.
+    bucketing when it is rewritten without ``bucket_by``.
     """
     spark = df.sparkSession
     name = qualified_name(table)
@@ -353,6 +368,8 @@ def publish_table(
     rows_written = int(observation.get["rows"])
     if before_switch is not None:
         before_switch(version)
+    result = WriteResult(table, version, location, rows_written, rows_written, len(df.columns), _now(), operation)
+    record_loads(spark, [result], history_table)
 
     # Nullability is not stored by Parquet tables, so layouts compare names and types only.
     same_columns = current_schema is not None and current_schema.simpleString() == df.schema.simpleString()
@@ -367,7 +384,7 @@ def publish_table(
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     _set_published_state(spark, name, version, rows_written)
     spark.catalog.refreshTable(name)
-    return WriteResult(table, version, location, rows_written, rows_written, len(df.columns), _now(), operation)
+    return result
 
 
 def write_table(
@@ -386,9 +403,7 @@ def write_table(
     source).  The new version becomes visible only after the write has fully
     succeeded; any error before that leaves the old table as it was.
     """
-    result = publish_table(df, table, fmt, operation, history_table, partition_by, bucket_by, before_switch)
-    record_loads(df.sparkSession, [result], history_table)
-    return result
+    return publish_table(df, table, fmt, operation, history_table, partition_by, bucket_by, before_switch)
 
 
 def write_tables(
@@ -398,19 +413,16 @@ def write_tables(
     history_table: str | None = None,
     parallel: int = 4,
 ) -> dict[str, WriteResult]:
-    """Publish several independent tables at once (``{table: rows}``), then log all loads.
+    """Publish several independent tables at once (``{table: rows}``).
 
     The writes run as concurrent Spark jobs, so small ones share the cluster
-    instead of queueing; the history rows are appended together afterwards.
+    instead of queueing; their history rows are inserted one at a time.
     """
     if not frames:
         return {}
-    spark = next(iter(frames.values())).sparkSession
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
         futures = {t: pool.submit(publish_table, df, t, fmt, operation, history_table) for t, df in frames.items()}
-        results = {t: f.result() for t, f in futures.items()}
-    record_loads(spark, list(results.values()), history_table)
-    return results
+        return {t: f.result() for t, f in futures.items()}
 
 
 def append_table(
@@ -440,10 +452,10 @@ def append_table(
     appended = int(observation.get["rows"])
     # Rows after the write: the last known total plus this append, when known.
     total = None if state is None or state[1] is None else int(state[1]) + appended
-    _set_published_state(spark, name, version, total)
-    spark.catalog.refreshTable(name)
     result = WriteResult(table, version, info["Location"], appended, total, len(target.columns), _now(), operation)
     record_loads(spark, [result], history_table)
+    _set_published_state(spark, name, version, total)
+    spark.catalog.refreshTable(name)
     return result
 
 
@@ -494,6 +506,13 @@ def latest_loads(history: DataFrame, n: int = 5, table: str | None = None) -> Da
 
 
 def load_history(spark: SparkSession, table: str, n: int = 5, history_table: str | None = None) -> DataFrame:
-    """The ``n`` latest writes recorded for ``table``, newest first."""
+    """The ``n`` latest published writes of ``table``, newest first.
+
+    Entries of a version the table has not published (a write stopped before
+    its switch) are left out.
+    """
     history = spark.table(history_table or history_table_for(spark, table))
+    current = published_version(spark, table, history_table)
+    if current is not None:
+        history = history.where(F.col("version") <= F.lit(current))
     return latest_loads(history, n, history_name(spark, table)).drop("table_name")

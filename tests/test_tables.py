@@ -133,3 +133,26 @@ def test_delta_needs_its_package(spark, database):
     with pytest.raises(RuntimeError, match="delta-spark"):
         T.write_table(enrich(sample(spark)), f"{database}.sales", fmt="delta")
     assert not spark.catalog.tableExists(f"{database}.sales")
+
+
+def test_write_stopped_after_logging_leaves_no_visible_trace(spark, database):
+    target = f"{database}.sales"
+    T.write_table(enrich(sample(spark)), target)
+    plain_record = T.record_loads
+
+    def record_then_stop(*args, **kwargs):
+        plain_record(*args, **kwargs)
+        raise RuntimeError("run stopped, made up for the test")
+
+    T.record_loads = record_then_stop
+    try:
+        with pytest.raises(RuntimeError):
+            T.write_table(enrich(edge(spark)), target)
+    finally:
+        T.record_loads = plain_record
+    assert spark.table(target).count() == 10
+    assert [r["version"] for r in T.load_history(spark, target).collect()] == [0]
+    T.write_table(enrich(edge(spark)), target)
+    assert spark.table(target).count() == 7
+    history = T.load_history(spark, target).collect()
+    assert [r["version"] for r in history] == [1, 0] and history[0]["row_count"] == 7
