@@ -340,7 +340,9 @@ def publish_table(
     exists = spark.catalog.tableExists(name)
     info = _table_info(spark, name) if exists else {}
     current_schema = spark.table(name).schema if exists else None
-    if exists and info.get("Type", "").upper() == "MANAGED" and current_schema.simpleString() != df.schema.simpleString():
+    # Nullability is not stored by Parquet tables, so layouts compare names and types only.
+    same_columns = current_schema is not None and current_schema.simpleString() == df.schema.simpleString()
+    if exists and info.get("Type", "").upper() == "MANAGED" and not same_columns:
         raise ValueError(f"{table} is a managed table; drop it before changing its schema")
     current_buckets = _bucket_spec(info)
     if bucket_by is None and current_buckets and all(c in df.columns for c in current_buckets[1]):
@@ -371,8 +373,6 @@ def publish_table(
     result = WriteResult(table, version, location, rows_written, rows_written, len(df.columns), _now(), operation)
     record_loads(spark, [result], history_table)
 
-    # Nullability is not stored by Parquet tables, so layouts compare names and types only.
-    same_columns = current_schema is not None and current_schema.simpleString() == df.schema.simpleString()
     same_layout = same_columns and current_buckets == buckets and not partition_by
     if exists and same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
