@@ -17,11 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.sources.csv_upload import CSV_OPTIONS, TEXT_SCHEMA, typed_sales
 
 
-def read_upload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV files under ``folder`` as a stream of typed raw sales rows."""
+def read_upload_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+) -> DataFrame:
+    """New CSV files under ``folder`` as a stream of typed raw sales rows.
+
+    Spark skips files whose modification time is more than ``max_file_age``
+    (default 7 days) older than the newest file it has seen; raise it when
+    uploads may arrive with old timestamps (copies that keep their dates).
+    """
     reader = spark.readStream.schema(TEXT_SCHEMA).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return typed_sales(reader.csv(folder))
 
 
@@ -32,10 +41,11 @@ def start_csv_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Append the rows of every new upload file to the raw table folder."""
     writer = (
-        read_upload_stream(spark, uploads, max_files_per_trigger)
+        read_upload_stream(spark, uploads, max_files_per_trigger, max_file_age)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

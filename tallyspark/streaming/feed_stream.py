@@ -33,11 +33,20 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed landing folder as a stream with the declared ten-column schema."""
+def read_feed_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+) -> DataFrame:
+    """The feed landing folder as a stream with the declared ten-column schema.
+
+    Spark skips files whose modification time is more than ``max_file_age``
+    (default 7 days) older than the newest file it has seen; raise it when
+    deliveries may land with old timestamps.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(folder).select(*FEED_COLUMNS)
 
 
