@@ -84,9 +84,19 @@ def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     return typed_sales(text)
 
 
-def ingest_csv(spark: SparkSession, folder: str, table: str) -> WriteResult:
-    """Load every CSV file under ``folder`` into ``table`` (replacing its rows)."""
-    return write_table(read_sales_csv(spark, folder), table, operation="CSV INGEST")
+def ingest_csv(spark: SparkSession, folder: str, table: str, schema: T.StructType | str | None = None) -> WriteResult:
+    """Load every CSV file under ``folder`` into ``table`` (replacing its rows).
+
+    Without ``schema`` the files are sales uploads, typed by the strict rules
+    above; with one, they are read under that schema by Spark's own parsing
+    (unparseable fields become null), for other file layouts.
+    """
+    if schema is None:
+        rows = read_sales_csv(spark, folder)
+    else:
+        reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+        rows = reader.csv(folder)
+    return write_table(rows, table, operation="CSV INGEST")
 
 
 def clean_line(line: Column) -> Column:

@@ -154,3 +154,16 @@ def test_random_lines_parse_like_python(spark, rows):
     assert sorted(got_rows, key=key) == sorted(expected_rows, key=key)
     got_rejects = sorted((r[0], r[1], r[2], list(r[3])) for r in C.rejected_lines(lines_df).collect())
     assert got_rejects == sorted(expected_rejects)
+
+
+def test_ingest_with_a_declared_schema(spark):
+    from tallyspark.sources.tables import fresh_database
+
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    # Rows made up for the test.
+    with open(os.path.join(folder, "codes.csv"), "w", encoding="utf-8") as f:
+        f.write("code,label\n1,one\nx,two\n")
+    table = f"{fresh_database(spark)}.codes"
+    result = C.ingest_csv(spark, folder, table, schema="code INT, label STRING")
+    assert result.rows_written == 2
+    assert {tuple(r) for r in spark.table(table).collect()} == {(1, "one"), (None, "two")}
