@@ -49,16 +49,42 @@ def tier(value: str | Column, ladder: Sequence[tuple[object, str]], default: str
     return F.lit(default) if expr is None else expr.otherwise(default)
 
 
-def order_size(quantity: str | Column = "quantity", config: TierConfig = DEFAULT_TIERS) -> Column:
-    """``Large`` at ``quantity >= large``, ``Medium`` at ``>= medium``, else ``Small``."""
-    large, medium, small = config.size_labels
-    return tier(quantity, [(config.large, large), (config.medium, medium)], small)
-
-
-def price_category(price: str | Column = "price", config: TierConfig = DEFAULT_TIERS) -> Column:
-    """``Premium`` at unit ``price >= premium``, ``Standard`` at ``>= standard``, else ``Budget``."""
-    premium, standard, budget = config.price_labels
-    return tier(price, [(config.premium, premium), (config.standard, standard)], budget)
+def order_size(
+    quantity: str | Column = "quantity",
+    config: TierConfig = DEFAULT_TIERS,
+    *,
+    medium: int | float | None = None,
+    large: int | float | None = None,
+) -> Column:
+    """``Large`` at ``quantity >= large``, ``Medium`` at ``>= medium``, else ``Small``.
+
+    ``medium`` and ``large`` override the thresholds of ``config``.
+    """
+    large_label, medium_label, small_label = config.size_labels
+    steps = [
+        (config.large if large is None else large, large_label),
+        (config.medium if medium is None else medium, medium_label),
+    ]
+    return tier(quantity, steps, small_label)
+
+
+def price_category(
+    price: str | Column = "price",
+    config: TierConfig = DEFAULT_TIERS,
+    *,
+    standard: int | float | None = None,
+    premium: int | float | None = None,
+) -> Column:
+    """``Premium`` at unit ``price >= premium``, ``Standard`` at ``>= standard``, else ``Budget``.
+
+    ``standard`` and ``premium`` override the thresholds of ``config``.
+    """
+    premium_label, standard_label, budget_label = config.price_labels
+    steps = [
+        (config.premium if premium is None else premium, premium_label),
+        (config.standard if standard is None else standard, standard_label),
+    ]
+    return tier(price, steps, budget_label)
 
 
 def processed_at(at: _dt.datetime | None = None) -> Column:

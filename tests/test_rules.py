@@ -157,3 +157,13 @@ def test_report_bundle_equals_single_reports(spark, odd_dir):
     empty_bundle = R.report_bundle(empty(spark))
     assert rows(empty_bundle["amount_stats"]) == [(None, None, None, None)]
     assert empty_bundle["sales_by_country"].count() == 0
+
+
+def test_thresholds_can_be_set(spark):
+    from tallyspark.functions.sales import order_size, price_category
+
+    out = sample(spark).select(
+        "order_id", order_size(medium=2, large=5).alias("s"), price_category(standard=50, premium=1000).alias("p")
+    ).orderBy("order_id")
+    assert col(out, "s")[:5] == ["Small", "Large", "Small", "Medium", "Large"]
+    assert col(out, "p")[:5] == ["Premium", "Budget", "Standard", "Standard", "Budget"]
