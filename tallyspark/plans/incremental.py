@@ -39,7 +39,7 @@ from tallyspark.schema import ENRICHED_COLUMNS, RAW_COLUMNS
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.tables import (
     WriteResult,
-    _database_and_table,
+    database_and_table,
     append_table,
     finish_append,
     history_name,
@@ -63,7 +63,7 @@ LEDGER_SCHEMA = T.StructType(
 
 def ledger_table_for(spark: SparkSession, table: str) -> str:
     """The ledger of applied feed batches kept in the target table's database."""
-    database, _ = _database_and_table(spark, table)
+    database, _ = database_and_table(spark, table)
     return f"{quote_ident(database)}.{quote_ident(LEDGER_TABLE_NAME)}"
 
 

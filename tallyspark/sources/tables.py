@@ -92,7 +92,8 @@ def register_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     return name
 
 
-def _database_and_table(spark: SparkSession, table: str) -> tuple[str, str]:
+def database_and_table(spark: SparkSession, table: str) -> tuple[str, str]:
+    """``(database, table)`` of a possibly qualified name; the current database when unqualified."""
     parts = split_name(table)
     if len(parts) == 1:
         return spark.catalog.currentDatabase(), parts[0]
@@ -124,13 +125,13 @@ class WriteResult:
 
 def history_table_for(spark: SparkSession, table: str) -> str:
     """The load-history table kept in the target table's database."""
-    database, _ = _database_and_table(spark, table)
+    database, _ = database_and_table(spark, table)
     return f"{quote_ident(database)}.{quote_ident(HISTORY_TABLE_NAME)}"
 
 
 def history_name(spark: SparkSession, table: str) -> str:
     """The name a table is recorded under in the load history: ``database.table``."""
-    database, name = _database_and_table(spark, table)
+    database, name = database_and_table(spark, table)
     return f"{database}.{name}"
 
 
@@ -351,7 +352,7 @@ def publish_table(
         buckets = None if bucket_by is None else (int(bucket_by[0]), tuple(bucket_by[1]))
     state = _published_state(spark, table, name, exists, history_table)
     version = 0 if state is None else state[0] + 1
-    database, short = _database_and_table(spark, table)
+    database, short = database_and_table(spark, table)
     tag = uuid.uuid4().hex[:8]
     location = f"{_database_location(spark, database)}/{short}/v{version:06d}-{tag}"
 
