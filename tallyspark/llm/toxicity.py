@@ -31,8 +31,9 @@ TRAINING_TEXT_CHARACTERS = 20_000  # longer texts are not used for training
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 4_000
 CALIBRATION_SHARE = 4  # every fourth training text
-COARSE_WINDOW, FINE_WINDOW = 8, 4  # words; neighbouring windows share one
-COARSE_LEVEL, FINE_LEVEL = 5, 12
+COARSE_WINDOW, FINE_WINDOW = 12, 4  # words; neighbouring windows share one
+COARSE_LEVEL, FINE_LEVEL = 7, 12
+COARSE_SEARCHES = 5  # the fast level tries 2^5 earlier places for a match
 SIGNIFICANT = 15.1  # of a log-likelihood ratio: one in 10,000 by chance
 SMOOTHING_WORDS = 20
 
@@ -47,8 +48,9 @@ def _words(text: str) -> list[bytes]:
 
 def _compressed_length(dictionary: bytes, level: int) -> Callable[[bytes], int]:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        level, source_size=64, dict_size=len(dictionary), min_match=4 if level < 10 else 3,
+        level, source_size=64, dict_size=len(dictionary), min_match=4,
         write_content_size=False, write_checksum=False, write_dict_id=False,
+        **({"search_log": COARSE_SEARCHES} if level == COARSE_LEVEL else {}),
     )
     loaded = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     loaded.precompute_compress(compression_params=settings)
