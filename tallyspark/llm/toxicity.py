@@ -31,9 +31,8 @@ TRAINING_TEXT_CHARACTERS = 20_000  # longer texts are not used for training
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 4_000
 CALIBRATION_SHARE = 4  # every fourth training text
-COARSE_WINDOW, FINE_WINDOW = 12, 4  # words; neighbouring windows share one
-COARSE_LEVEL, FINE_LEVEL = 7, 12
-COARSE_SEARCHES = 5  # the fast level tries 2^5 earlier places for a match
+COARSE_WINDOW, FINE_WINDOW = 16, 4  # words; neighbouring windows share one
+LEVEL = 12
 SIGNIFICANT = 15.1  # of a log-likelihood ratio: one in 10,000 by chance
 SMOOTHING_WORDS = 20
 
@@ -46,11 +45,10 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "surrogatepass").split()
 
 
-def _compressed_length(dictionary: bytes, level: int) -> Callable[[bytes], int]:
+@lru_cache(maxsize=4)
+def _compressed_length(dictionary: bytes) -> Callable[[bytes], int]:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        level, source_size=64, dict_size=len(dictionary), min_match=4,
-        write_content_size=False, write_checksum=False, write_dict_id=False,
-        **({"search_log": COARSE_SEARCHES} if level == COARSE_LEVEL else {}),
+        LEVEL, source_size=64, dict_size=len(dictionary), write_content_size=False, write_checksum=False, write_dict_id=False
     )
     loaded = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     loaded.precompute_compress(compression_params=settings)
@@ -58,11 +56,6 @@ def _compressed_length(dictionary: bytes, level: int) -> Callable[[bytes], int]:
     return lambda window: len(compress(window))
 
 
-@lru_cache(maxsize=4)
-def _length_functions(*dictionaries: bytes) -> list[Callable[[bytes], int]]:
-    return [_compressed_length(dictionary, level) for level in (COARSE_LEVEL, FINE_LEVEL) for dictionary in dictionaries]
-
-
 @dataclass
 class ToxicityModel:
     """Two dictionaries and the calibration of their difference."""
@@ -75,15 +68,15 @@ class ToxicityModel:
     def saving(self, text: str | None) -> float:
         """Bytes that toxic wording saves per hundred words, on a log scale.
 
-        Windows in which the fast level saves nothing are not looked at more closely.
+        Wide windows in which nothing is saved are not looked at more closely.
         """
         words = _words(text or "")
-        coarse_ordinary, coarse_toxic, ordinary, toxic = _length_functions(self.ordinary, self.toxic + self.ordinary)
+        ordinary, toxic = _compressed_length(self.ordinary), _compressed_length(self.toxic + self.ordinary)
         saved = 0
         for i in range(0, len(words), COARSE_WINDOW - 1):
             part = words[i : i + COARSE_WINDOW]
             window = b" " + b" ".join(part) + b" "
-            if coarse_ordinary(window) > coarse_toxic(window):
+            if ordinary(window) > toxic(window):
                 saved += sum(max(0, ordinary(w) - toxic(w)) for w in _windows(part, FINE_WINDOW))
         return math.log1p(100 * saved / (SMOOTHING_WORDS + len(words)))
 
