@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--source", required=True)
     run.add_argument("--target", required=True)
     run.add_argument("--format", default="parquet")
-    run.add_argument("--reports", action="store_true", help="also publish the standard reports as tables")
+    run.add_argument("--no-reports", action="store_true", help="don't publish the standard reports as tables")
 
     csv = sub.add_parser("ingest-csv", help="load every CSV file under a folder into a table")
     csv.add_argument("--folder", required=True)
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "run":
-        result = run_pipeline(spark, args.source, args.target, fmt=args.format, publish_reports=args.reports)
+        result = run_pipeline(spark, args.source, args.target, fmt=args.format, publish_reports=not args.no_reports)
         result.summary.show(truncate=False)
     elif args.command == "ingest-csv":
         print(ingest_csv(spark, args.folder, args.target))

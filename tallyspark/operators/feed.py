@@ -4,8 +4,7 @@ A feed row carries ``batch_id`` and ``arrived_at`` in front of the eight sales
 columns.  The latest version of an order is the row with the largest
 ``batch_id``, then the latest ``arrived_at``.  It is picked with a maximum over
 a struct led by those two fields, an aggregate Spark combines on the map side,
-so re-deliveries and hot ids shrink before the shuffle and no per-id sort is
-needed.
+so re-deliveries and hot ids shrink before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from tallyspark.schema import DELIVERY_COLUMNS, ENRICHED_COLUMNS, RAW_COLUMNS
 from tallyspark.sources.folder import order_feed, order_rows
 
 FEED_COLUMNS: tuple[str, ...] = DELIVERY_COLUMNS + RAW_COLUMNS
+NULL_ID_GROUPS = 1024  # parts into which target rows without an order id are dealt
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -45,54 +45,57 @@ def upsert_orders(
     For each non-null order id of the feed, its latest version replaces every
     target row with that id (or is inserted); target rows of other ids stay
     as they are, repeats included; feed rows without an order id are inserted
-    one by one.  Replacing all earlier rows of an id is an anti join on the
-    id; target rows without an id skip the join, so they never pile up on the
-    one task that null keys would hash to.
+    one by one.  The target is read once: an anti join drops the replaced ids.
+    Rows without an id match nothing there; a second key spreads them over all tasks.
     """
     latest = latest_versions(feed)
-    # The ids being replaced are the feed's distinct ids: a hash aggregate on one column.
-    replaced_ids = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    kept = target.where(F.col("order_id").isNull()).unionByName(
-        target.where(F.col("order_id").isNotNull()).join(replaced_ids, "order_id", "left_anti")
+    spread = F.when(F.col("order_id").isNull(), F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(NULL_ID_GROUPS))).otherwise(F.lit(0))
+    replaced = latest.select(F.col("order_id").alias("replaced_id"), (F.col("order_id") % 1).cast("long").alias("group"))
+    kept = target.withColumn("spread", spread.cast("long")).join(
+        replaced, (F.col("order_id") == F.col("replaced_id")) & (F.col("spread") == F.col("group")), "left_anti"
     )
     arrivals = latest.select(*RAW_COLUMNS).unionByName(feed.where(F.col("order_id").isNull()).select(*RAW_COLUMNS))
     return kept.select(*ENRICHED_COLUMNS).unionByName(enrich(arrivals, config, at).select(*ENRICHED_COLUMNS))
 
 
+def without_outdated(feed: DataFrame, merged: DataFrame) -> DataFrame:
+    """The feed without orders of which ``merged`` (``order_id, batch_id, arrived_at``) has a later version."""
+    winners = merged.groupBy("order_id").agg(F.max(F.struct("batch_id", "arrived_at")).alias("merged"))
+    latest = feed.where("order_id is not null").groupBy("order_id").agg(F.max(F.struct("batch_id", "arrived_at")).alias("latest"))
+    outdated = latest.join(winners, "order_id").where("merged > latest").select("order_id")
+    return feed.join(outdated, "order_id", "left_anti").select(feed.columns)
+
+
 def batch_profile(feed: DataFrame, known_orders: DataFrame, late_days: int = 30) -> DataFrame:
     """What each delivered batch brings, one row per ``batch_id``.
 
-    ``new_orders`` and ``corrections`` count rows whose order id is absent from
-    or present in ``known_orders`` (the loaded sales rows); ``missing_ids`` rows
-    without an order id; ``redeliveries`` rows that exactly repeat another row of
-    the same batch; ``late_rows`` rows dated ``late_days`` or more days before
-    their arrival day (UTC).
+    ``new_orders`` and ``corrections`` count different order ids: a new order is
+    neither in ``known_orders`` (the loaded sales rows) nor in a batch with a smaller id,
+    a correction is in one of them.  ``missing_ids`` are rows without an order id,
+    ``redeliveries`` rows that exactly repeat another row of the same batch, and
+    ``late_rows`` rows dated ``late_days`` or more days before their arrival day (UTC).
 
-    The known ids are reduced to one row per id before the join; rows without
-    an id never enter it.  Repeats are counted in two map-side combined steps
-    (distinct rows, then per batch).
+    Of the known orders only those that the feed has too are kept before they are
+    reduced to one row per id.
     """
-    ids = known_orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    flagged = feed.where(F.col("order_id").isNotNull()).join(
-        ids.withColumn("known", F.lit(True)), "order_id", "left"
-    ).unionByName(feed.where(F.col("order_id").isNull()).withColumn("known", F.lit(None).cast("boolean")))
+    orders = feed.where("order_id is not null").select("batch_id", "order_id").distinct()
+    first = orders.groupBy("order_id").agg(F.min("batch_id").alias("first_batch"))
+    known = known_orders.select("order_id").join(first, "order_id", "left_semi").distinct().withColumn("known", F.lit(True))
+    is_new = F.col("known").isNull() & (F.col("batch_id") == F.col("first_batch"))
+    per_order = orders.join(first.join(known, "order_id", "left"), "order_id").groupBy("batch_id").agg(
+        F.count_if(is_new).alias("new_orders"), F.count_if(~is_new).alias("corrections")
+    )
     arrival_day = F.floor(F.unix_seconds("arrived_at") / 86400)
-    per_batch = flagged.groupBy("batch_id").agg(
+    per_batch = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).groupBy("batch_id").agg(
         F.min("arrived_at").alias("first_arrival"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("order_id").isNotNull() & F.col("known").isNull()).alias("new_orders"),
-        F.count_if(F.col("known")).alias("corrections"),
-        F.count_if(F.col("order_id").isNull()).alias("missing_ids"),
-        F.count_if(arrival_day - F.unix_date("order_date") >= late_days).alias("late_rows"),
+        F.sum("copies").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("copies"))), F.lit(0)).alias("missing_ids"),
+        F.sum(F.col("copies") - 1).alias("redeliveries"),
+        F.coalesce(F.sum(F.when(arrival_day - F.unix_date("order_date") >= late_days, F.col("copies"))), F.lit(0)).alias("late_rows"),
     )
-    repeats = (
-        feed.groupBy(*FEED_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("batch_id")
-        .agg(F.sum(F.col("copies") - 1).cast("bigint").alias("redeliveries"))
-    )
-    return per_batch.join(repeats, "batch_id").select(
-        "batch_id", "first_arrival", "rows", "new_orders", "corrections", "missing_ids", "redeliveries", "late_rows"
+    return per_batch.join(per_order, "batch_id", "left").select(
+        "batch_id", "first_arrival", "rows", F.coalesce("new_orders", F.lit(0)).alias("new_orders"),
+        F.coalesce("corrections", F.lit(0)).alias("corrections"), "missing_ids", "redeliveries", "late_rows",
     ).orderBy("batch_id")
 
 
@@ -112,25 +115,22 @@ def latest_versions_job(spark: SparkSession, folder: str) -> DataFrame:
 # Expected results as DuckDB SQL, for tests ---------------------------------------------------
 
 BATCH_PROFILE_SQL = """
-WITH ids AS (SELECT DISTINCT order_id FROM order_rows WHERE order_id IS NOT NULL),
-f AS (
-  SELECT order_feed.*, ids.order_id IS NOT NULL AS known
-  FROM order_feed LEFT JOIN ids ON order_feed.order_id = ids.order_id
-),
-per_batch AS (
-  SELECT batch_id, min(arrived_at) AS first_arrival, CAST(count(*) AS BIGINT) AS rows,
-         CAST(count(*) FILTER (WHERE order_id IS NOT NULL AND NOT known) AS BIGINT) AS new_orders,
-         CAST(count(*) FILTER (WHERE known) AS BIGINT) AS corrections,
-         CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS missing_ids,
-         CAST(count(*) FILTER (WHERE floor(epoch(arrived_at) / 86400) - (order_date - DATE '1970-01-01') >= 30)
-              AS BIGINT) AS late_rows
-  FROM f GROUP BY batch_id
+WITH o AS (
+  SELECT DISTINCT batch_id, order_id,
+         order_id IN (SELECT order_id FROM order_rows WHERE order_id IS NOT NULL)
+         OR EXISTS (SELECT 1 FROM order_feed e WHERE e.order_id = f.order_id AND e.batch_id < f.batch_id) AS seen
+  FROM order_feed f WHERE order_id IS NOT NULL
 ),
-repeats AS (
-  SELECT batch_id, CAST(sum(copies - 1) AS BIGINT) AS redeliveries
-  FROM (SELECT *, count(*) AS copies FROM order_feed GROUP BY ALL) GROUP BY batch_id
+per_order AS (
+  SELECT batch_id, count(*) FILTER (WHERE NOT seen) AS new_orders, count(*) FILTER (WHERE seen) AS corrections
+  FROM o GROUP BY batch_id
 )
-SELECT p.batch_id, first_arrival, rows, new_orders, corrections, missing_ids, redeliveries, late_rows
-FROM per_batch p JOIN repeats r ON p.batch_id = r.batch_id
-ORDER BY p.batch_id
+SELECT f.batch_id, min(arrived_at) AS first_arrival, CAST(count(*) AS BIGINT) AS rows,
+       CAST(coalesce(max(new_orders), 0) AS BIGINT) AS new_orders,
+       CAST(coalesce(max(corrections), 0) AS BIGINT) AS corrections,
+       CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS missing_ids,
+       CAST(count(*) - count(DISTINCT f) AS BIGINT) AS redeliveries,
+       CAST(count(*) FILTER (WHERE floor(epoch(arrived_at) / 86400) - (order_date - DATE '1970-01-01') >= 30) AS BIGINT) AS late_rows
+FROM order_feed f LEFT JOIN per_order p ON f.batch_id = p.batch_id
+GROUP BY f.batch_id ORDER BY f.batch_id
 """

@@ -185,15 +185,17 @@ def returns_by_category(df: DataFrame) -> DataFrame:
 def category_month_growth(df: DataFrame) -> DataFrame:
     """Monthly sales per category with the previous month's sales and the change.
 
-    Rows without an order date are left out.  The previous month is the
-    category's previous month with rows (a lag over the monthly totals, which
-    are small: one row per category and month).
+    Rows without an order date are left out.  Both are null where the category has
+    no rows in the month just before.  The window runs over the monthly totals, which
+    are small: one row per category and month.
     """
     d = with_amount(df).where(F.col("order_date").isNotNull())
     monthly = d.groupBy(
         "category", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     ).agg(F.sum("total_amount").alias("total_sales"))
-    previous = F.lag("total_sales").over(Window.partitionBy("category").orderBy("year", "month"))
+    by_month = Window.partitionBy("category").orderBy("year", "month")
+    months = F.col("year") * 12 + F.col("month")
+    previous = F.when(months - F.lag(months).over(by_month) == 1, F.lag("total_sales").over(by_month))
     return (
         monthly.withColumn("prev_total_sales", previous)
         .withColumn("sales_change", F.col("total_sales") - F.col("prev_total_sales"))
@@ -550,9 +552,10 @@ WITH m AS (
          CAST(sum(amount) AS DECIMAL(33,2)) AS total_sales
   FROM {_AMOUNTS} WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
 )
-SELECT *, lag(total_sales) OVER (PARTITION BY category ORDER BY year, month) AS prev_total_sales,
-       total_sales - lag(total_sales) OVER (PARTITION BY category ORDER BY year, month) AS sales_change
-FROM m ORDER BY category ASC NULLS LAST, year, month
+SELECT m.*, p.total_sales AS prev_total_sales, m.total_sales - p.total_sales AS sales_change
+FROM m LEFT JOIN m AS p
+  ON m.category IS NOT DISTINCT FROM p.category AND m.year * 12 + m.month = p.year * 12 + p.month + 1
+ORDER BY m.category ASC NULLS LAST, m.year, m.month
 """
 
 CUSTOMER_COHORTS_SQL = f"""

@@ -95,12 +95,13 @@ def run_pipeline(
     at: _dt.datetime | None = None,
     fmt: str = "parquet",
     history_table: str | None = None,
-    publish_reports: bool = False,
+    publish_reports: bool = True,
 ) -> PipelineResult:
     """Run the whole job from table ``source`` to table ``target``.
 
     ``target`` is replaced, schema included, and one load-history row is
-    appended.  If any step before the publish fails, the previous target and
+    appended.  The reports are published as tables beside the target unless
+    ``publish_reports`` is off; then they are only defined.  If any step before the publish fails, the previous target and
     its history stay as they were.
     """
     started_at = _now()

@@ -1,147 +1,106 @@
 """Incremental loads of the sales feed into a published target table.
 
-The feed delivers rows in numbered batches.  A load takes every batch not yet
+The feed delivers rows in numbered batches.  A run takes every batch not yet
 applied to the target, in ``batch_id`` order, and either appends its enriched
 rows (:func:`append_feed`) or merges them by order id (:func:`merge_feed`).
-Applied batches are recorded in a ledger table, one row per batch, so running
-the load again after a stop applies only what is still missing.  Each append
-or merge also adds one load-history row.
-
-A ledger row carries the table version its load creates and is written
-before that version becomes visible (before a merge's catalog switch, before
-an append's commit).  A batch counts as applied only when its version is at
-most the table's published version, so a load that dies half-way is applied
-again in full by the next run.  An append whose files were committed but
-whose version was not yet recorded is recognised by the next run (its ledger
-rows name the next version and the table holds more rows than last recorded)
-and finished instead of repeated.  Every batch thus counts exactly once,
-whatever point a run stops at, with one writer per table.
-
-Pending batches can be grouped into one load per calendar period of their
-arrival (``load_period`` = ``"day"``, ``"month"``, ...), applied oldest first,
-or taken together (``None``).  Merging a run of batches at once gives the same
-table as merging them one by one, because the latest version of an order wins
-either way.
+
+Every load has an id of its own, and a ledger table names the batches of each.  The
+ledger is written before the load becomes visible, which happens in one catalog
+step: an append adds its folder as a partition of the target, named after the load; a
+merge switches the table to a new folder, named after the load too.  Batches count as
+applied only while the target shows their load.  So a load that stops anywhere before that
+step leaves no rows and is repeated in full, and after a full reload of the target all
+batches are pending again.  One writer per table is assumed.
+
+Merges also record which version of each order they applied, so that a batch that comes
+late never replaces rows of a later one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.operators.enrich import enrich
-from tallyspark.operators.feed import upsert_orders
+from tallyspark.operators.feed import upsert_orders, without_outdated
 from tallyspark.schema import ENRICHED_COLUMNS, RAW_COLUMNS
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.tables import (
+    LOAD_COLUMN,
     WriteResult,
+    add_load,
     database_and_table,
-    append_table,
-    finish_append,
     history_name,
-    published_state,
-    published_version,
-    quote_ident,
+    published_loads,
     qualified_name,
+    quote_ident,
     write_table,
 )
 
 LEDGER_TABLE_NAME = "tallyspark_feed_ledger"
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("loaded_at", T.TimestampType()),
-    ]
-)
+ORDERS_TABLE_NAME = "tallyspark_merged_orders"
+FIRST_LOAD = "initial"
 
 
 def ledger_table_for(spark: SparkSession, table: str) -> str:
-    """The ledger of applied feed batches kept in the target table's database."""
+    """The ledger of feed loads kept in the target table's database."""
     database, _ = database_and_table(spark, table)
     return f"{quote_ident(database)}.{quote_ident(LEDGER_TABLE_NAME)}"
 
 
+def merged_orders_for(spark: SparkSession, table: str) -> str:
+    """The table of merged order versions kept in the target table's database."""
+    database, _ = database_and_table(spark, table)
+    return f"{quote_ident(database)}.{quote_ident(ORDERS_TABLE_NAME)}"
+
+
+def applied_batches(spark: SparkSession, table: str, ledger: str | None = None) -> DataFrame:
+    """``batch_id`` of every feed batch whose load ``table`` shows."""
+    ledger = ledger or ledger_table_for(spark, table)
+    if not spark.catalog.tableExists(ledger):
+        return spark.createDataFrame([], "batch_id long")
+    shown = F.col("load_id").isin(published_loads(spark, table))
+    return spark.table(ledger).where((F.col("table_name") == history_name(spark, table)) & shown).select("batch_id").distinct()
+
+
 def pending_batches(spark: SparkSession, feed: DataFrame, table: str, ledger: str | None = None) -> DataFrame:
-    """``batch_id, first_arrival`` of every feed batch not yet applied to ``table``.
+    """``batch_id, first_arrival`` of every feed batch not yet applied to ``table``."""
+    batches = feed.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
+    return batches.join(applied_batches(spark, table, ledger), "batch_id", "left_anti")
+
+
+def _record(rows: DataFrame, table: str, load_id: str, into: str) -> None:
+    """Append rows to the ledger or the merged orders under the id of a load."""
+    name = history_name(rows.sparkSession, table)
+    rows.select(F.lit(name).alias("table_name"), F.lit(load_id).alias("load_id"), "*").write.mode("append").format("parquet").saveAsTable(into)
 
-    One row per batch: the feed is reduced by a map-side combined aggregate
-    before anything else touches it.  Ledger rows of versions the table has not
-    published (a load that stopped before its switch) do not count.
+
+def _run_loads(spark: SparkSession, feed: DataFrame, table: str, load_period: str | None, ledger: str, apply) -> list[WriteResult]:
+    """Apply the pending batches load by load, smaller batch ids first.
+
+    With ``load_period`` a new load begins where the arrivals reach the next
+    calendar period; otherwise all are one load.
     """
-    batches = feed.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
-    ledger = ledger or ledger_table_for(spark, table)
-    if spark.catalog.tableExists(ledger):
-        current = published_version(spark, table)
-        applied = spark.table(ledger).where(F.col("table_name") == history_name(spark, table))
-        if current is not None:
-            applied = applied.where(F.col("version") <= F.lit(current))
-        batches = batches.join(applied.select("batch_id"), "batch_id", "left_anti")
-    return batches
-
-
-def _load_groups(batches: DataFrame, load_period: str | None) -> list:
-    """Period starts of the pending loads, oldest first (one ``None`` group when not split)."""
-    if load_period is None:
-        return [None] if batches.limit(1).count() else []
-    periods = batches.select(F.date_trunc(load_period, "first_arrival").alias("p")).distinct().orderBy("p")
-    # One value per calendar period: a handful of rows, however large the feed.
-    return [r["p"] for r in periods.collect()]
-
-
-def _record_batches(spark: SparkSession, batches: DataFrame, table: str, version: int, ledger: str) -> None:
-    batches.select(
-        F.lit(history_name(spark, table)).alias("table_name"),
-        F.col("batch_id").cast("bigint"),
-        F.lit(version).cast("bigint").alias("version"),
-        F.current_timestamp().alias("loaded_at"),
-    ).write.mode("append").format("parquet").saveAsTable(ledger)
-
-
-def _run_loads(
-    spark: SparkSession,
-    feed: DataFrame,
-    table: str,
-    load_period: str | None,
-    ledger: str | None,
-    apply,
-) -> list[WriteResult]:
-    """Apply the pending batches load by load; ``apply(rows, log)`` must call
-    ``log(version)`` before the load becomes visible."""
-    ledger = ledger or ledger_table_for(spark, table)
-    # One row per pending batch, written to the shared checkpoint folder so each
-    # load reads it back instead of re-aggregating the feed.
+    period = F.date_trunc(load_period, "first_arrival") if load_period else F.lit(None).cast("timestamp")
+    # One row per pending batch, written to the shared checkpoint folder; the running
+    # maximum keeps each load a range of batch ids even where a batch arrived late.
     checkpoint_root(spark)
-    pending = pending_batches(spark, feed, table, ledger).checkpoint()
+    pending = pending_batches(spark, feed, table, ledger).withColumn("period", period)
+    pending = pending.withColumn("period", F.expr("max(period) over (order by batch_id)")).select("batch_id", "period").checkpoint()
     results = []
-    for period in _load_groups(pending, load_period):
-        group = pending
-        if period is not None:
-            group = pending.where(F.date_trunc(load_period, "first_arrival") == F.lit(period))
-        rows = feed.join(group.select("batch_id"), "batch_id", "left_semi")
-        results.append(apply(rows, lambda version, group=group: _record_batches(spark, group, table, version, ledger)))
+    for row in pending.select("period").distinct().orderBy("period").collect():
+        group = pending.where(F.col("period").eqNullSafe(F.lit(row["period"]))).select("batch_id")
+        results.append(apply(feed.join(group, "batch_id", "left_semi"), group))
     return results
 
 
-def _finish_stopped_append(spark: SparkSession, table: str, ledger: str, history_table: str | None) -> None:
-    """Finish an append that committed its files but stopped before recording its version."""
-    state = published_state(spark, table, history_table)
-    if state is None or state[1] is None or not spark.catalog.tableExists(ledger):
-        return
-    version, rows = state
-    waiting = (
-        spark.table(ledger)
-        .where((F.col("table_name") == history_name(spark, table)) & (F.col("version") == F.lit(version + 1)))
-        .limit(1)
-        .count()
-    )
-    if waiting and spark.table(qualified_name(table)).count() != rows:
-        finish_append(spark, table, version + 1, history_table=history_table)
+def with_load_column(rows: DataFrame) -> DataFrame:
+    """Rows of a target's first load, for a table that :func:`append_feed` adds to (partitioned by load)."""
+    return rows.withColumn(LOAD_COLUMN, F.lit(FIRST_LOAD))
 
 
 def append_feed(
@@ -153,13 +112,24 @@ def append_feed(
     ledger: str | None = None,
     history_table: str | None = None,
 ) -> list[WriteResult]:
-    """Append every pending feed batch, enriched, to ``table``; returns one result per load."""
+    """Append every pending feed batch, enriched, to ``table``; returns one result per load.
 
-    def apply(rows: DataFrame, log) -> WriteResult:
+    The table is partitioned by ``load_id``; one that isn't is rewritten that way once.
+    """
+    ledger = ledger or ledger_table_for(spark, table)
+    current = spark.table(qualified_name(table))
+    if LOAD_COLUMN not in current.columns:
+        applied = applied_batches(spark, table, ledger)
+        write_table(
+            with_load_column(current), table, history_table=history_table, partition_by=[LOAD_COLUMN],
+            before_switch=lambda _, location: _record(applied, table, location.rsplit("/", 1)[-1], ledger),
+        )
+
+    def apply(rows: DataFrame, batches: DataFrame) -> WriteResult:
+        load_id = uuid.uuid4().hex
         enriched = enrich(rows.select(*RAW_COLUMNS), config).select(*ENRICHED_COLUMNS)
-        return append_table(enriched, table, operation="APPEND", history_table=history_table, before_commit=log)
+        return add_load(enriched, table, load_id, history_table, lambda: _record(batches, table, load_id, ledger))
 
-    _finish_stopped_append(spark, table, ledger or ledger_table_for(spark, table), history_table)
     return _run_loads(spark, feed, table, load_period, ledger, apply)
 
 
@@ -177,10 +147,23 @@ def merge_feed(
     Each merge writes the merged rows as a new version of the table, so the
     previous version stays readable until the new one is complete.
     """
-
-    def apply(rows: DataFrame, log) -> WriteResult:
+    ledger, orders = ledger or ledger_table_for(spark, table), merged_orders_for(spark, table)
+
+    def apply(rows: DataFrame, batches: DataFrame) -> WriteResult:
+        applied = applied_batches(spark, table, ledger)
+        if spark.catalog.tableExists(orders):
+            # Versions recorded by a merge that never became visible belong to batches not applied.
+            merged = spark.table(orders).where(F.col("table_name") == history_name(spark, table))
+            rows = without_outdated(rows, merged.join(applied, "batch_id", "left_semi"))
         current = spark.table(qualified_name(table))
-        merged = upsert_orders(current, rows, config, _dt.datetime.now(_dt.timezone.utc))
-        return write_table(merged, table, operation="MERGE", history_table=history_table, before_switch=log)
+        result = upsert_orders(current, rows, config, _dt.datetime.now(_dt.timezone.utc))
+
+        def log(_: int, location: str) -> None:
+            load_id = location.rsplit("/", 1)[-1]
+            latest = rows.where("order_id is not null").groupBy("order_id").agg(F.max(F.struct("batch_id", "arrived_at")).alias("v"))
+            _record(latest.select("order_id", "v.*"), table, load_id, orders)
+            _record(applied.unionByName(batches).distinct(), table, load_id, ledger)
+
+        return write_table(result, table, operation="MERGE", history_table=history_table, before_switch=log)
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)

@@ -15,10 +15,11 @@ from tallyspark.operators import quality
 from tallyspark.operators.reports import sales_by_country
 from tallyspark.operators.enrich import enrich, order_lines
 from tallyspark.plans.etl_job import run_pipeline
-from tallyspark.plans.incremental import append_feed, merge_feed
+from tallyspark.plans.incremental import append_feed, merge_feed, with_load_column
 from tallyspark.sources import csv_upload
 from tallyspark.sources.folder import load_audit, order_feed, table_path, upload_lines
 from tallyspark.sources.tables import (
+    LOAD_COLUMN,
     describe_table,
     fresh_database,
     latest_loads,
@@ -125,50 +126,27 @@ ORDER BY table_name, version DESC
 """
 
 
-def _feed_target(spark: SparkSession, folder: str, bucket_by=None) -> tuple[str, str]:
-    """A new target loaded with the enriched raw table; returns (database, target)."""
+def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial load, then the feed's batches appended in a load per quarter; a second pass adds nothing."""
     database = register_raw_table(spark, folder)
     target = f"{database}.sales_enriched"
-    write_table(enrich(read_table(spark, f"{database}.order_rows")), target, bucket_by=bucket_by)
-    return database, target
-
-
-def merge_buckets(spark: SparkSession) -> tuple[int, tuple[str, ...]]:
-    """Bucketing for a merge target: by order id, into as many buckets as a shuffle has partitions.
-
-    Merges join the target with the feed on order id; a target bucketed on it
-    is read already partitioned, so only the feed's ids are shuffled.  Spark
-    keeps the bucketed side as it is when it has at least as many buckets as
-    the other side has shuffle partitions.  The price is that each bucket is
-    read by one task: an order id carrying a large share of the rows cannot be
-    split, whereas the shuffled (unbucketed) merge lets adaptive execution split
-    a skewed partition.  Use it when ids are known to be spread evenly.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism), ("order_id",)
-
-
-def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial load, then every pending feed batch appended; a second pass adds nothing.
-
-    A scheduled run appends whatever arrived since the previous one as one load;
-    ``append_feed(..., load_period="month")`` splits a backfill into monthly loads.
-    """
-    _, target = _feed_target(spark, folder)
+    write_table(with_load_column(enrich(read_table(spark, f"{database}.order_rows"))), target, partition_by=[LOAD_COLUMN])
     feed = order_feed(spark, folder)
-    append_feed(spark, feed, target)
-    append_feed(spark, feed, target)
-    return read_table(spark, target)
+    append_feed(spark, feed, target, load_period="quarter")
+    append_feed(spark, feed, target, load_period="quarter")
+    return read_table(spark, target).drop(LOAD_COLUMN)
 
 
 def _merged_target(spark: SparkSession, folder: str) -> str:
-    _, target = _feed_target(spark, folder)
-    merge_feed(spark, order_feed(spark, folder), target)
+    database = register_raw_table(spark, folder)
+    target = f"{database}.sales_enriched"
+    write_table(enrich(read_table(spark, f"{database}.order_rows")), target)
+    merge_feed(spark, order_feed(spark, folder), target, load_period="quarter")
     return target
 
 
 def feed_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial load, then the whole pending feed merged by order id."""
+    """Initial load, then the feed's batches merged by order id, a merge per quarter."""
     return read_table(spark, _merged_target(spark, folder))
 
 

@@ -110,9 +110,12 @@ def field_count(line: Column) -> Column:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of a line table: not a file's first (header) line, not blank."""
+    """Data lines of a line table: not a file's first (header) line, not blank.
+
+    As in a file read, a line of spaces and control characters alone is blank.
+    """
     return lines.select("file_name", "line_no", clean_line(F.col("line")).alias("text")).where(
-        (F.col("line_no") > 1) & (F.col("text") != "")
+        (F.col("line_no") > 1) & F.col("text").rlike(r"[^\x00-\x20]")
     )
 
 
@@ -135,8 +138,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col(f"f.{name}").isNotNull() & parse_field(F.col(f"f.{name}"), name).isNull(), F.lit(name))
         for name in TYPED_FIELDS
     ]
-    checked = parsed.select("file_name", "line_no", "field_count", F.array_compact(F.array(*bad)).alias("bad_fields"))
-    return checked.where((F.col("field_count") != len(RAW_COLUMNS)) | (F.size("bad_fields") > 0))
+    checked = parsed.select("file_name", "line_no", F.struct("field_count", F.array_compact(F.array(*bad)).alias("bad_fields")).alias("c"))
+    # A generator gives the rejected lines only.  A filter would be pushed below the parse, repeating it for every field.
+    rejected = F.filter(F.array("c"), lambda c: (c["field_count"] != len(RAW_COLUMNS)) | (F.size(c["bad_fields"]) > 0))
+    return checked.select("file_name", "line_no", F.inline(rejected))
 
 
 # Expected results as DuckDB SQL, for tests -------------------------------------------------
@@ -150,5 +155,5 @@ WITH l AS (
 SELECT file_name, line_no,
        CAST(length(regexp_replace(text, '"[^"]*(""[^"]*)*"', '', 'g'))
             - length(replace(regexp_replace(text, '"[^"]*(""[^"]*)*"', '', 'g'), ',', '')) + 1 AS INTEGER) AS field_count
-FROM l WHERE line_no > 1 AND text <> ''
+FROM l WHERE line_no > 1 AND regexp_matches(text, '[^\x00-\x20]')
 """

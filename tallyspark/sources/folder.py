@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# File age limit of a stream that must not skip any file; Spark's own default is 7 days.
+ANY_AGE = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""

@@ -228,20 +228,45 @@ def published_version(spark: SparkSession, table: str, history_table: str | None
     return None if state is None else state[0]
 
 
-def finish_append(
-    spark: SparkSession, table: str, version: int, operation: str = "APPEND", history_table: str | None = None
+# Partition column of tables that take appends load by load.
+LOAD_COLUMN = "load_id"
+
+
+def published_loads(spark: SparkSession, table: str) -> list[str]:
+    """Ids of the loads that ``table`` shows: its version folder's name and its load partitions."""
+    name = qualified_name(table)
+    loads = [_table_info(spark, name)["Location"].rstrip("/").rsplit("/", 1)[-1]]
+    if LOAD_COLUMN in spark.table(name).columns:
+        loads += [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    return loads
+
+
+def add_load(
+    df: DataFrame, table: str, load_id: str, history_table: str | None = None, before_switch: Callable[[], None] | None = None
 ) -> WriteResult:
-    """Record an append whose files Spark committed but whose version was not yet set."""
+    """Add ``df`` to a table partitioned by load, as the partition ``load_id``.
+
+    The rows are written to a folder of their own that the table doesn't show until the
+    partition is added, one catalog step after all files are complete.
+    """
+    spark = df.sparkSession
     name = qualified_name(table)
-    target = spark.table(name)
-    total = target.count()
-    state = published_state(spark, table, history_table)
-    appended = total - state[1] if state and state[1] is not None else total
-    result = WriteResult(
-        table, version, _table_info(spark, name)["Location"], appended, total, len(target.columns), _now(), operation
-    )
+    info = _table_info(spark, name)
+    state = _published_state(spark, table, name, True, history_table)
+    version = 0 if state is None else state[0] + 1
+    location = f"{info['Location'].rstrip('/')}-loads/{load_id}"
+    observation = Observation(f"rows_appended_{load_id[:8]}")
+    rows = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    rows.write.format(info["Provider"]).mode("errorifexists").save(location)
+    appended = int(observation.get["rows"])
+    if before_switch is not None:
+        before_switch()
+    total = None if state is None or state[1] is None else state[1] + appended
+    result = WriteResult(table, version, location, appended, total, len(df.columns), _now(), "APPEND")
     record_loads(spark, [result], history_table)
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION ({LOAD_COLUMN} = '{load_id}') LOCATION '{location}'")
     _set_published_state(spark, name, version, total)
+    spark.catalog.refreshTable(name)
     return result
 
 
@@ -270,16 +295,40 @@ def _create_table(
     partition_by: Sequence[str],
     bucket_by: tuple[int, tuple[str, ...]] | None,
 ) -> None:
-    if not bucket_by:
+    if not bucket_by and not partition_by:
         spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
         return
     columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     sql = f"CREATE TABLE {name} ({columns}) USING {fmt}"
     if partition_by:
         sql += f" PARTITIONED BY ({', '.join(quote_ident(c) for c in partition_by)})"
-    count, keys = bucket_by
-    sql += f" CLUSTERED BY ({', '.join(quote_ident(c) for c in keys)}) INTO {count} BUCKETS LOCATION '{location}'"
-    spark.sql(sql)
+    if bucket_by:
+        count, keys = bucket_by
+        sql += f" CLUSTERED BY ({', '.join(quote_ident(c) for c in keys)}) INTO {count} BUCKETS"
+    spark.sql(f"{sql} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def _replace_entry(spark: SparkSession, table: str, managed: bool, version: int, create: Callable[[], None]) -> None:
+    """Replace the catalog entry of ``table`` by the one that ``create`` makes.
+
+    The old entry is set aside under another name first and put back if ``create`` fails.
+    Afterwards it is dropped, unless it is a managed table: dropping that would delete its
+    files, so it stays under its new name for its owner to remove.
+    """
+    database, short = database_and_table(spark, table)
+    name = qualified_name(table)
+    aside = f"{quote_ident(database)}.{quote_ident(f'{short}__before_v{version:06d}_{uuid.uuid4().hex[:8]}')}"
+    spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+    try:
+        create()
+    except BaseException:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+        raise
+    if not managed:
+        spark.sql(f"DROP TABLE {aside}")
 
 
 def _publish_delta(
@@ -316,16 +365,16 @@ def _publish_delta(
 def publish_table(
     df: DataFrame,
     table: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     operation: str = "WRITE",
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
     bucket_by: tuple[int, Sequence[str]] | None = None,
-    before_switch: Callable[[int], None] | None = None,
+    before_switch: Callable[[int, str], None] | None = None,
 ) -> WriteResult:
     """Write ``df`` as the new version of ``table`` and switch the catalog to it.
 
-    ``before_switch(version)`` runs after the rows are written and before the
+    ``before_switch(version, location)`` runs after the rows are written and before the
     catalog points at them (for example to log what the new version contains).
     The load-history row is written at the same point.
 
@@ -336,15 +385,15 @@ def publish_table(
     """
     spark = df.sparkSession
     name = qualified_name(table)
-    if fmt == "delta":
-        return _publish_delta(df, table, name, operation, history_table, partition_by)
     exists = spark.catalog.tableExists(name)
     info = _table_info(spark, name) if exists else {}
+    current_fmt = info.get("Provider", "").lower()
+    fmt = (fmt or current_fmt or "parquet").lower()
+    if fmt == "delta":
+        return _publish_delta(df, table, name, operation, history_table, partition_by)
     current_schema = spark.table(name).schema if exists else None
     # Nullability is not stored by Parquet tables, so layouts compare names and types only.
     same_columns = current_schema is not None and current_schema.simpleString() == df.schema.simpleString()
-    if exists and info.get("Type", "").upper() == "MANAGED" and not same_columns:
-        raise ValueError(f"{table} is a managed table; drop it before changing its schema")
     current_buckets = _bucket_spec(info)
     if bucket_by is None and current_buckets and all(c in df.columns for c in current_buckets[1]):
         buckets = current_buckets
@@ -370,19 +419,22 @@ def publish_table(
         writer.save(location)
     rows_written = int(observation.get["rows"])
     if before_switch is not None:
-        before_switch(version)
+        before_switch(version, location)
     result = WriteResult(table, version, location, rows_written, rows_written, len(df.columns), _now(), operation)
     record_loads(spark, [result], history_table)
 
-    same_layout = same_columns and current_buckets == buckets and not partition_by
+    partitioned = "# Partition Information" in info or bool(partition_by)
+    same_layout = same_columns and current_buckets == buckets and current_fmt == fmt and not partitioned
+
+    def create() -> None:
+        _create_table(spark, name, df.schema, fmt, location, partition_by, buckets)
+
     if exists and same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    elif exists:
+        _replace_entry(spark, table, info.get("Type", "").upper() == "MANAGED", version, create)
     else:
-        if exists:
-            spark.sql(f"DROP TABLE {name}")
-        _create_table(spark, name, df.schema, fmt, location, partition_by, buckets)
-        if partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        create()
     _set_published_state(spark, name, version, rows_written)
     spark.catalog.refreshTable(name)
     return result
@@ -391,16 +443,17 @@ def publish_table(
 def write_table(
     df: DataFrame,
     table: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     operation: str = "WRITE",
     history_table: str | None = None,
     partition_by: Sequence[str] = (),
     bucket_by: tuple[int, Sequence[str]] | None = None,
-    before_switch: Callable[[int], None] | None = None,
+    before_switch: Callable[[int, str], None] | None = None,
 ) -> WriteResult:
     """Create ``table`` or replace all of its rows and its schema with ``df``, and log the load.
 
-    The rows are counted while they are written (no second pass over the
+    ``fmt`` is the storage format; by default a table keeps the one it has, and a new
+    one is Parquet.  The rows are counted while they are written (no second pass over the
     source).  The new version becomes visible only after the write has fully
     succeeded; any error before that leaves the old table as it was.
     """

@@ -15,22 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.sources.csv_upload import CSV_OPTIONS, TEXT_SCHEMA, typed_sales
+from tallyspark.sources.folder import ANY_AGE
 
 
 def read_upload_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """New CSV files under ``folder`` as a stream of typed raw sales rows.
 
-    Spark skips files whose modification time is more than ``max_file_age``
-    (default 7 days) older than the newest file it has seen; raise it when
-    uploads may arrive with old timestamps (copies that keep their dates).
+    Files in subfolders of any name are read too, and files with old timestamps
+    (copies that keep their dates) like any other.  A smaller ``max_file_age`` makes Spark
+    skip files that much older than the newest it has seen.
     """
     reader = spark.readStream.schema(TEXT_SCHEMA).options(**CSV_OPTIONS)
+    reader = reader.options(recursiveFileLookup="true", maxFileAge=max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return typed_sales(reader.csv(folder))
 
 
@@ -41,7 +41,7 @@ def start_csv_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Append the rows of every new upload file to the raw table folder."""
     writer = (

@@ -26,6 +26,7 @@ from tallyspark.operators.enrich import enrich
 from tallyspark.operators.feed import FEED_COLUMNS
 from tallyspark.schema import FEED_SCHEMA
 from tallyspark.functions.sales import total_amount
+from tallyspark.sources.folder import ANY_AGE
 from tallyspark.sources.tables import publish_table, read_table
 
 
@@ -34,19 +35,17 @@ def _trigger(writer, trigger: dict | None):
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """The feed landing folder as a stream with the declared ten-column schema.
 
-    Spark skips files whose modification time is more than ``max_file_age``
-    (default 7 days) older than the newest file it has seen; raise it when
-    deliveries may land with old timestamps.
+    Files in subfolders of any name are read too, and files with old timestamps
+    like any other.  A smaller ``max_file_age`` makes Spark skip files that much
+    older than the newest it has seen and forget their names sooner.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup="true", maxFileAge=max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(folder).select(*FEED_COLUMNS)
 
 
@@ -58,13 +57,14 @@ def start_feed_enrichment(
     config: TierConfig = DEFAULT_TIERS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Stream the feed, enrich each row and append it (delivery columns first) to ``target``.
 
     ``trigger`` takes :meth:`DataStreamWriter.trigger` arguments; the default
     processes everything available and stops.
     """
-    stream = enrich(read_feed_stream(spark, source, max_files_per_trigger), config)
+    stream = enrich(read_feed_stream(spark, source, max_files_per_trigger, max_file_age), config)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, trigger).start(target)
 
@@ -90,6 +90,7 @@ def start_country_totals(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Keep sales by country up to date, as catalog table ``table``, while feed files arrive.
 
@@ -107,7 +108,7 @@ def start_country_totals(
     def publish(report: DataFrame, epoch_id: int) -> None:
         publish_table(report, table, operation=f"STREAM BATCH {epoch_id}")
 
-    totals = country_totals(read_feed_stream(spark, source, max_files_per_trigger))
+    totals = country_totals(read_feed_stream(spark, source, max_files_per_trigger, max_file_age))
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = _trigger(writer, trigger)
     if state_partitions is None:

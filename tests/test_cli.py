@@ -11,7 +11,7 @@ def test_run_and_history(spark, capsys):
     database = T.fresh_database(spark)
     T.write_table(sample(spark), f"{database}.raw")
     target = f"{database}.sales"
-    assert main(["run", "--source", f"{database}.raw", "--target", target, "--reports"]) == 0
+    assert main(["run", "--source", f"{database}.raw", "--target", target]) == 0
     assert spark.table(target).count() == 10
     assert spark.catalog.tableExists(f"{target}__sales_by_country")
     assert main(["history", "--target", target]) == 0

@@ -167,3 +167,15 @@ def test_ingest_with_a_declared_schema(spark):
     result = C.ingest_csv(spark, folder, table, schema="code INT, label STRING")
     assert result.rows_written == 2
     assert {tuple(r) for r in spark.table(table).collect()} == {(1, "one"), (None, "two")}
+
+
+def test_blank_lines_and_a_single_parse(spark):
+    from tallyspark.sources.csv_upload import parse_lines, rejected_lines
+
+    lines = [("f", 1, "header"), ("f", 2, "  \t "), ("f", 3, ""), ("f", 4, "1,2026-01-01,7,P,C,two,2.00,Peru"), ("f", 5, "1,2")]
+    frame = spark.createDataFrame(lines, "file_name string, line_no int, line string").repartition(2)
+    assert parse_lines(frame).count() == 2
+    rejected = rejected_lines(frame)
+    assert sorted(map(tuple, rejected.collect())) == [("f", 4, 8, ["quantity"]), ("f", 5, 2, ["order_date"])]
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") + plan.count("csvtostructs") == 1

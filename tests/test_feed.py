@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.enrich import enrich
-from tallyspark.operators.feed import latest_versions, upsert_orders
+from tallyspark.operators.feed import batch_profile, latest_versions, upsert_orders
 from tallyspark.plans.incremental import append_feed, merge_feed
 from tallyspark.schema import FEED_SCHEMA, RAW_COLUMNS
 from tallyspark.sources import tables as T
@@ -98,8 +99,8 @@ def test_a_merge_stopped_before_its_switch_is_applied_again(spark):
     plain_write = inc.write_table
 
     def stop_before_switch(df, table, **kwargs):
-        def log_then_stop(version):
-            kwargs["before_switch"](version)
+        def log_then_stop(version, location):
+            kwargs["before_switch"](version, location)
             raise RuntimeError("run stopped, made up for the test")
 
         return plain_write(df, table, **{**kwargs, "before_switch": log_then_stop})
@@ -121,31 +122,64 @@ def test_a_merge_stopped_before_its_switch_is_applied_again(spark):
     assert sorted(repr(tuple(r)) for r in spark.table(target).select(*RAW_COLUMNS).collect()) == expected
 
 
-def test_an_append_stopped_after_its_commit_is_finished_not_repeated(spark):
-    import tallyspark.sources.tables as tables
-
+def loaded(spark, name="orders"):
     database = T.fresh_database(spark)
-    feed = spark.createDataFrame(feed_rows(), FEED_SCHEMA)
-    target = f"{database}.appended"
+    T.write_table(enrich(sample(spark)), f"{database}.{name}")
+    return f"{database}.{name}", spark.createDataFrame(feed_rows(), FEED_SCHEMA)
+
+
+def raw_rows(spark, table):
+    return sorted(repr(tuple(r)) for r in spark.table(table).select(*RAW_COLUMNS).collect())
+
+
+def test_a_full_reload_makes_all_batches_pending_again(spark):
+    target, feed = loaded(spark)
+    append_feed(spark, feed, target)
+    both = raw_rows(spark, target)
+    assert len(both) == 10 + len(feed_rows())
     T.write_table(enrich(sample(spark)), target)
+    assert len(append_feed(spark, feed, target)) == 1
+    assert raw_rows(spark, target) == both
 
-    plain_set = tables._set_published_state
 
-    def stop_after_commit(spark_, name, version, rows):
+def test_an_append_that_left_part_of_its_files_is_repeated_in_full(spark, monkeypatch):
+    target, feed = loaded(spark)
+    append_feed(spark, feed.where("batch_id = 1"), target)
+
+    def stop(*_):
         raise RuntimeError("run stopped, made up for the test")
 
-    tables._set_published_state = stop_after_commit
-    try:
-        try:
+    with monkeypatch.context() as patch:
+        patch.setattr(T, "record_loads", stop)  # the files are there, the partition isn't
+        with pytest.raises(RuntimeError):
             append_feed(spark, feed, target)
-        except RuntimeError:
-            pass
-    finally:
-        tables._set_published_state = plain_set
-    assert spark.table(target).count() == 10 + len(feed_rows())
-    assert T.load_history(spark, target).count() == 1
-
+    assert spark.table(target).count() == 13
+    append_feed(spark, feed, target)
     assert append_feed(spark, feed, target) == []
     assert spark.table(target).count() == 10 + len(feed_rows())
-    history = T.load_history(spark, target).collect()
-    assert [r["version"] for r in history] == [1, 0] and history[0]["row_count"] == 10 + len(feed_rows())
+
+
+def test_a_late_batch_never_replaces_a_later_one(spark):
+    in_order, feed = loaded(spark)
+    late, _ = loaded(spark)
+    for batch in (1, 2, 3):
+        merge_feed(spark, feed.where(f"batch_id = {batch}"), in_order)
+    for batch in (2, 3, 1):
+        merge_feed(spark, feed.where(f"batch_id = {batch}"), late)
+    assert raw_rows(spark, late) == raw_rows(spark, in_order)
+
+
+def test_merges_and_appends_can_take_turns(spark):
+    target, feed = loaded(spark)
+    merge_feed(spark, feed.where("batch_id = 1"), target)
+    append_feed(spark, feed.where("batch_id <= 2"), target)
+    merge_feed(spark, feed, target)
+    assert merge_feed(spark, feed, target) == [] and append_feed(spark, feed, target) == []
+
+
+def test_batch_profile_counts_orders_once(spark):
+    rows = feed_rows()
+    known = sample(spark).where("order_id <= 2")
+    profile = [tuple(r)[2:7] for r in batch_profile(spark.createDataFrame(rows, FEED_SCHEMA), known).collect()]
+    # rows, new orders, corrections, missing ids, re-deliveries
+    assert profile == [(3, 1, 1, 0, 1), (3, 1, 1, 0, 0), (3, 0, 1, 2, 0)]

@@ -58,20 +58,3 @@ def test_merge_keeps_null_ids_out_of_the_join(spark, small_dir):
     text = plan(upsert_orders(enrich(order_rows(spark, small_dir)), order_feed(spark, small_dir)))
     assert "IsNull(order_id)" in text
     assert "LeftAnti" in text
-
-
-def test_bucketed_target_is_not_shuffled_by_a_merge(spark, small_dir):
-    from tallyspark.plans.table_jobs import merge_buckets
-    from tallyspark.sources.tables import fresh_database, write_table
-
-    target = f"{fresh_database(spark)}.sales"
-    write_table(enrich(order_rows(spark, small_dir)), target, bucket_by=merge_buckets(spark))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan(upsert_orders(spark.table(target), order_feed(spark, small_dir)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "Bucketed: true" in text
-    join_side = text.split("SortMergeJoin LeftAnti")[1].split("+- Sort")[0]
-    assert "Exchange" not in join_side

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import profile as P
 from tallyspark.operators import reports as R
 from tallyspark.operators.enrich import enrich, order_lines
-from tallyspark.schema import ENRICHED_COLUMNS, ORDER_LINE_COLUMNS
+from tallyspark.schema import ENRICHED_COLUMNS, ORDER_LINE_COLUMNS, RAW_SALES_SCHEMA
 from tests.fixtures import edge, empty, sample
 
 D = Decimal
@@ -167,3 +167,23 @@ def test_thresholds_can_be_set(spark):
     ).orderBy("order_id")
     assert col(out, "s")[:5] == ["Small", "Large", "Small", "Medium", "Large"]
     assert col(out, "p")[:5] == ["Premium", "Budget", "Standard", "Standard", "Budget"]
+
+
+def test_month_growth_compares_adjacent_months_only(spark):
+    from tallyspark.operators.reports import category_month_growth
+
+    months = ["1970-01-01", "2025-11-30", "2025-12-01", "2026-01-31", "2026-03-01"]
+    rows = [(i, dt.date.fromisoformat(d), 1, "P", "C", i + 1, Decimal("1.00"), "Peru") for i, d in enumerate(months)]
+    growth = category_month_growth(spark.createDataFrame(rows, RAW_SALES_SCHEMA)).collect()
+    assert [row["sales_change"] for row in growth] == [None, None, 1, 1, None]
+
+
+def test_repeats_conflicts_and_quarantine_by_hand(spark):
+    from tallyspark.operators import quality
+
+    row = lambda oid, quantity, price="1.00": (oid, dt.date(2026, 1, 1), 1, "P", "C", quantity, None if price is None else Decimal(price), "Peru")
+    raw = spark.createDataFrame([row(1, 1), row(1, 1), row(2, 1), row(2, 3), row(None, 1), row(4, 1, None)], RAW_SALES_SCHEMA)
+    assert quality.distinct_rows(raw).count() == 5
+    assert [r["order_id"] for r in quality.conflicting_order_ids(raw).collect()] == [2]
+    assert sorted(r["order_id"] for r in quality.passing_rows(raw).collect()) == [1, 1, 2, 2]
+    assert sorted((r["order_id"] or 0) for r in quality.quarantined_rows(raw).collect()) == [0, 4]

@@ -69,3 +69,34 @@ def test_csv_ingest_restart(spark, small_dir):
     expected = parse_lines(lines)
     assert loaded.count() == expected.count()
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+
+
+def test_streams_read_old_files_and_plain_subfolders(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, progress = (os.path.join(root, p) for p in ("landing", "out", "progress"))
+    table = f"{fresh_database(spark)}.country_totals"
+    feed = order_feed(spark, small_dir).limit(30).checkpoint()
+    for folder, age in ((landing, 0), (f"{landing}/2026-01", 400 * 86400)):
+        feed.coalesce(1).write.mode("append").parquet(folder)
+        for name in os.listdir(folder):
+            if age and name.endswith(".parquet"):
+                written = os.stat(os.path.join(folder, name)).st_mtime
+                os.utime(os.path.join(folder, name), (written - age, written - age))
+        start_feed_enrichment(spark, landing, out, progress).awaitTermination()
+        start_country_totals(spark, landing, table, f"{progress}-totals").awaitTermination()
+    assert spark.read.parquet(out).count() == 60
+    assert read_country_totals(spark, table).agg(F.sum("num_orders")).first()[0] == 2 * feed.where("order_id is not null").count()
+
+
+def test_csv_stream_reads_old_files_and_plain_subfolders(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    uploads, out, progress = (os.path.join(root, p) for p in ("uploads", "out", "progress"))
+    header = "order_id,order_date,customer_id,product_name,category,quantity,price,country"
+    for folder, age in ((uploads, 0), (f"{uploads}/january", 400 * 86400)):
+        os.makedirs(folder)
+        path = os.path.join(folder, f"{age}.csv")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(f"{header}\n1,2026-01-01,7,P,C,1,2.00,Peru\n")
+        os.utime(path, (os.stat(path).st_mtime - age,) * 2)
+        start_csv_ingest(spark, uploads, out, progress).awaitTermination()
+    assert spark.read.parquet(out).count() == 2

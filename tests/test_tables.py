@@ -156,3 +156,39 @@ def test_write_stopped_after_logging_leaves_no_visible_trace(spark, database):
     assert spark.table(target).count() == 7
     history = T.load_history(spark, target).collect()
     assert [r["version"] for r in history] == [1, 0] and history[0]["row_count"] == 7
+
+
+def test_overwrites_of_other_formats_managed_and_partitioned_tables(spark):
+    database = T.fresh_database(spark)
+    rows = sample(spark)
+    T.write_table(rows, f"{database}.orc_table", fmt="orc")
+    T.write_table(rows.limit(3), f"{database}.orc_table")  # keeps its format
+    assert spark.table(f"{database}.orc_table").count() == 3
+    T.write_table(rows, f"{database}.orc_table", fmt="parquet")
+    assert spark.table(f"{database}.orc_table").count() == 10
+
+    rows.write.saveAsTable(f"{database}.managed")
+    T.write_table(rows.select("order_id"), f"{database}.managed")
+    assert spark.table(f"{database}.managed").columns == ["order_id"]
+    kept = [t.name for t in spark.catalog.listTables(database) if t.name.startswith("managed__before")]
+    assert len(kept) == 1 and spark.table(f"{database}.{kept[0]}").count() == 10
+
+    for part in (rows, rows.limit(7)):
+        T.write_table(part, f"{database}.parts", partition_by=["country"])
+        assert spark.table(f"{database}.parts").count() == part.count()
+    T.write_table(rows.limit(2), f"{database}.parts")
+    assert spark.table(f"{database}.parts").count() == 2
+
+
+def test_a_failed_change_of_schema_keeps_the_old_table(spark, monkeypatch):
+    target = f"{T.fresh_database(spark)}.orders"
+    T.write_table(sample(spark), target)
+
+    def fail(*_):
+        raise RuntimeError("catalog failure, made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(T, "_create_table", fail)
+        with pytest.raises(RuntimeError):
+            T.write_table(sample(spark).select("order_id"), target)
+    assert spark.table(target).count() == 10 and len(spark.table(target).columns) == 8
