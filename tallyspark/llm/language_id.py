@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
 from tallyspark.llm.batches import map_columns
+from tallyspark.llm.tables import written
 from tallyspark.sources.folder import read_folder_table
 
 PROFILE_LENGTH = 300
@@ -73,7 +74,7 @@ def learn_profiles(texts: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_
     ranked = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")).withColumn(
         "n", F.expr("row_number() over (partition by lang order by h, doc_id)")
     )
-    chosen = ranked.where(F.col("n") <= rows_per_language).select("lang", "doc_id").distinct()
+    chosen = written(ranked.where(F.col("n") <= rows_per_language).select("lang", "doc_id").distinct(), "language-sample")
     sample = labelled.select("lang", "doc_id", "text").join(chosen, ["lang", "doc_id"]).select("lang", "text")
 
     def start() -> Callable:
