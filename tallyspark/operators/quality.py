@@ -1,4 +1,5 @@
-"""Validation of raw sales rows: repeated uploads, conflicting versions and missing fields.
+"""Validation of raw sales rows: repeated uploads, conflicting versions and missing fields,
+split spellings and outlying prices.
 
 All checks are aggregations or per-row expressions.  Grouping by whole rows
 combines on the map side first, so a row uploaded many times costs one
@@ -9,10 +10,14 @@ large share of the rows is spread over many tasks.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.schema import RAW_COLUMNS
 from tallyspark.sources.folder import order_rows
@@ -60,6 +65,47 @@ def quarantined_rows(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -
     return df.where(cond).withColumn("reasons", missing_field_reasons(required))
 
 
+# All characters with the Unicode property White_Space.
+UNICODE_WHITE_SPACE = re.compile("[\\t-\\r \\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
+
+def shared_spelling(value: str) -> str:
+    """A text in folded case and composed Unicode, trimmed, each run of white space as one space."""
+    folded = unicodedata.normalize("NFC", unicodedata.normalize("NFD", value).casefold())
+    return UNICODE_WHITE_SPACE.sub(" ", folded).strip(" ")
+
+
+def text_variants(df: DataFrame, columns: Sequence[str] = ("category", "country")) -> DataFrame:
+    """Per distinct value of each column its rows, its shared spelling and how many values share that.
+
+    More than one variant means that reports split one group.  The table is
+    reduced to its distinct values before their spellings are worked out.
+    """
+
+    @F.pandas_udf("string")
+    def spelling(values: pd.Series) -> pd.Series:
+        return values.map(shared_spelling)
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    counted = df.select(pairs.alias("p")).select("p.*").where("value is not null").groupBy("column_name", "value")
+    spelled = counted.agg(F.count(F.lit(1)).alias("row_count")).withColumn("spelling", spelling("value"))
+    return spelled.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("column_name", "spelling")))
+
+
+def price_outliers(df: DataFrame, factor: int = 10) -> DataFrame:
+    """Rows whose unit price is more than ``factor`` times above or below the product's usual price.
+
+    The usual price is the product's median: the smallest price that at least half of its
+    prices do not exceed.  It is found on the counts per product and price.
+    """
+    prices = df.where("price is not null and product_name is not null").groupBy("product_name", "price").agg(F.count(F.lit(1)).alias("n"))
+    product = Window.partitionBy("product_name")
+    running = prices.withColumn("up_to", F.sum("n").over(product.orderBy("price"))).withColumn("all", F.sum("n").over(product))
+    usual = running.where("2 * up_to >= all").groupBy("product_name").agg(F.min("price").alias("usual_price"))
+    far = (F.col("price") > factor * F.col("usual_price")) | (F.col("price") * factor < F.col("usual_price"))
+    return df.join(usual, "product_name").where(far).select(*df.columns, "usual_price")
+
+
 # Jobs over a folder of Parquet tables ------------------------------------------------------
 
 
@@ -68,6 +114,16 @@ def conflicting_order_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     return conflicting_order_ids(order_rows(spark, folder))
 
 
+def text_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which spellings split a category or country of the raw table."""
+    return text_variants(order_rows(spark, folder))
+
+
+def price_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the raw table priced far from their product's usual price."""
+    return price_outliers(order_rows(spark, folder))
+
+
 # Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 DISTINCT_ROWS_SQL = """
@@ -95,3 +151,11 @@ SELECT *,
 FROM order_rows
 WHERE order_id IS NULL OR order_date IS NULL OR quantity IS NULL OR price IS NULL
 """
+
+PRICE_OUTLIERS_SQL = """
+SELECT o.*, usual_price
+FROM order_rows o
+JOIN (SELECT product_name, quantile_disc(price, 0.5) AS usual_price FROM order_rows
+      WHERE price IS NOT NULL AND product_name IS NOT NULL GROUP BY product_name) u ON o.product_name = u.product_name
+WHERE price > 10 * usual_price OR price * 10 < usual_price
+"""

@@ -57,7 +57,7 @@ def py_parse(lines):
     rows, rejects = [], []
     for file_name, line_no, line in sorted(lines):
         text = line.removeprefix("﻿").removesuffix("\r")
-        if line_no == 1 or text == "":
+        if line_no == 1 or all(c <= " " for c in text):  # blank, as in a file read
             continue
         fields = next(csv.reader([text]))
         padded = (fields + [None] * 8)[:8]

@@ -187,3 +187,16 @@ def test_repeats_conflicts_and_quarantine_by_hand(spark):
     assert [r["order_id"] for r in quality.conflicting_order_ids(raw).collect()] == [2]
     assert sorted(r["order_id"] for r in quality.passing_rows(raw).collect()) == [1, 1, 2, 2]
     assert sorted((r["order_id"] or 0) for r in quality.quarantined_rows(raw).collect()) == [0, 4]
+
+
+def test_spellings_and_outliers_by_hand(spark):
+    from tallyspark.operators import quality
+
+    row = lambda country, price: (1, None, 1, "P", None, 1, price and Decimal(price), country)
+    raw = spark.createDataFrame(
+        [row("Perú", "10.00"), row(" PERU\u0301\t", "10.00"), row("Peru", "100.00"), row("", "100.01"), row("\u00a0", "0.99"), row("Perú", None)],
+        RAW_SALES_SCHEMA,
+    )
+    variants = {r["value"]: (r["row_count"], r["spelling"], r["variants"]) for r in quality.text_variants(raw).collect()}
+    assert variants == {"Perú": (2, "perú", 2), " PERU\u0301\t": (1, "perú", 2), "Peru": (1, "peru", 1), "": (1, "", 2), "\u00a0": (1, "", 2)}
+    assert sorted(str(r["price"]) for r in quality.price_outliers(raw).collect()) == ["0.99", "100.01"]
