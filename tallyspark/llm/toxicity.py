@@ -1,7 +1,7 @@
 """Score texts for toxicity by how well two zstandard dictionaries compress them.
 
-One dictionary is trained on ordinary text.  The other holds the same and, before it,
-passages typical of toxic text.  Ordinary words come out equally long under both;
+One dictionary is trained on ordinary text.  The other holds the same and, before it, one
+trained on the wording typical of toxic text.  Ordinary words come out equally long under both;
 wording that toxic texts repeat is shorter under the second.  A text is cut into
 windows of a few words, each is compressed under both, and the bytes saved per word are
 turned into a probability by a calibration on labelled texts kept out of the dictionaries.
@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ TRAINING_TEXTS = 2_000  # of each class at most
 TRAINING_TEXT_CHARACTERS = 20_000  # longer texts are not used for training
 ORDINARY_BYTES = 60_000
 TOXIC_BYTES = 4_000
+LEAST_TRAINED_BYTES = 3_000  # a smaller trained dictionary is mostly tables, not text
 CALIBRATION_SHARE = 4  # every fourth training text
 COARSE_WINDOW, FINE_WINDOW = 16, 4  # words; neighbouring windows share one
 LEVEL = 12
@@ -85,11 +87,13 @@ class ToxicityModel:
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
-    """Content of a dictionary trained on the samples; too few to train on are taken as they are."""
+    """Content of a dictionary trained on the samples; samples too few or too uniform to train on are taken as they are."""
+    plain = b"".join(dict.fromkeys(samples))[-size:]
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        trained = zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[-size:]
+        return plain
+    return trained if len(trained) >= LEAST_TRAINED_BYTES else plain
 
 
 def typical_words(toxic: list[str], ordinary: list[str]) -> set[str]:
@@ -122,11 +126,13 @@ def learn(texts: list[tuple[str, int]], toxic_share: float) -> ToxicityModel | N
         return None
     samples = [w for text in ordinary for w in _windows(_words(text), COARSE_WINDOW)[::7]]
     typical = {word.encode("utf-8", "surrogatepass") for word in typical_words(toxic, ordinary)}
-    passages = [
-        b" " + b" ".join(words[max(0, i - 1) : i + 2]) + b" "
-        for words in map(_words, toxic) for i, word in enumerate(words) if word.strip(b".,;:!?\"'()") in typical
+    # Neighbouring typical words stay together.
+    wording = [
+        b" " + b" ".join(run) + b" "
+        for words in map(_words, toxic)
+        for is_typical, run in groupby(words, lambda word: word.strip(b".,;:!?\"'()") in typical) if is_typical
     ]
-    model = ToxicityModel(_trained(samples, ORDINARY_BYTES), _trained(passages, TOXIC_BYTES))
+    model = ToxicityModel(_trained(samples, ORDINARY_BYTES), _trained(wording, TOXIC_BYTES))
     labels = np.array([label for _, label in kept_out], dtype=float)
     if 0 < labels.sum() < len(labels):
         savings = np.array([model.saving(text) for text, _ in kept_out])
