@@ -102,7 +102,7 @@ def test_toxicity_edge_cases(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string, score int")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)] + [(None, 1), (5, None)], "doc_id long, toxic int")
     model = toxicity.learn_from_tables(docs, labels)
-    odd = spark.createDataFrame([(1, None, 7), (2, "", 7), (None, texts[0][1], 7), (4, word() + " ", 7), (4, (texts[3][1] + " ") * 500, 7)], docs.schema)
+    odd = spark.createDataFrame([(1, None, 7), (2, "", 7), (None, texts[0][1], 7), (4, word() + " ", 7), (4, (texts[0][1] + " ") * 500, 7)], docs.schema)
     assert [row.score >= 0.5 for row in toxicity.score_texts(odd, model).collect()] == [False, False, True, False, True]
     assert [row.doc_id for row in toxicity.without_toxic(odd, model).collect()] == [1, 2, 4]
     assert toxicity.learn_from_tables(docs, labels.where("toxic = 1")) is None
