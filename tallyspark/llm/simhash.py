@@ -8,7 +8,8 @@ least.  So all distinct fingerprints with the same value in a band form a shard;
 a shard's fingerprints go into BK-trees (a child hangs at its Hamming distance
 from the parent), and each fingerprint of the shard follows only the edges whose
 distance allows a hit within the radius.  A shard with more fingerprints than one
-tree may hold is split into several trees, all of which get the shard's searches.
+tree may hold is dealt into parts; every pair of parts is a task of its own, with a
+tree over one and searches from the other, so none holds more than two parts.
 Links go out as a forest, never as all pairs, and are joined to components.
 """
 
@@ -112,24 +113,24 @@ def _forest(nodes: list[int], searches: list[int], radius: int) -> Iterator[tupl
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], radius: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by shard and tree, nodes first: build each tree, run its searches, go on to the next."""
+    """Rows sorted by shard and pair of parts, nodes first: build each tree, run its searches, go on to the next."""
     mask = (1 << BITS) - 1
     current, nodes, searches = None, [], []
 
     def links() -> pa.RecordBatch:
-        found = list(_forest(nodes, searches, radius)) if len(nodes) > 1 or len(searches) > 1 else []
+        found = list(_forest(nodes, searches, radius))
         signed = [[x - (1 << BITS) if x >> (BITS - 1) else x for x in side] for side in zip(*found)] or [[], []]
         return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in signed], schema=schema)
 
     for batch in batches:
-        columns = (batch.column(name).to_pylist() for name in ("band", "value", "tree", "is_node", "fingerprint"))
-        for band, value, tree, is_node, bits in zip(*columns):
-            if (band, value, tree) != current:
-                if len(searches) > 1:
+        columns = (batch.column(name).to_pylist() for name in ("band", "value", "tree", "part", "is_node", "fingerprint"))
+        for band, value, tree, part, is_node, bits in zip(*columns):
+            if (band, value, tree, part) != current:
+                if nodes and searches:
                     yield links()
-                current, nodes, searches = (band, value, tree), [], []
+                current, nodes, searches = (band, value, tree, part), [], []
             (nodes if is_node else searches).append(bits & mask)
-    if len(searches) > 1:
+    if nodes and searches:
         yield links()
 
 
@@ -138,6 +139,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
 
     The links connect exactly the fingerprints that all pairs within the radius
     would connect, but a group of n close ones gives about n links per tree, not n².
+    A task holds about ``2 * TREE_NODES`` fingerprints, however large a shard is.
     """
     bands = radius + 1
     width = BITS // bands
@@ -153,14 +155,17 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
         ])).alias("shard"),
     ).select("shard.*", "fingerprint")
     sizes = shards.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    shared = shards.join(sizes, ["band", "value"]).withColumn("trees", F.ceil(F.col("n") / TREE_NODES).cast("int"))
-    tree = F.pmod(F.xxhash64("fingerprint"), F.col("trees")).cast("int")
-    nodes = shared.select("band", "value", tree.alias("tree"), F.lit(True).alias("is_node"), "fingerprint")
+    shared = shards.join(sizes, ["band", "value"]).withColumn("parts", F.ceil(F.col("n") / TREE_NODES).cast("int"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
+    # The tree of a part is searched from that part and all later ones, so each pair of parts meets once.
+    nodes = shared.select(
+        "band", "value", own.alias("tree"), F.explode(F.sequence(own, F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_node"), "fingerprint"
+    )
     searches = shared.select(
-        "band", "value", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.lit(False).alias("is_node"), "fingerprint"
+        "band", "value", F.explode(F.sequence(F.lit(0), own)).alias("tree"), own.alias("part"), F.lit(False).alias("is_node"), "fingerprint"
     )
-    rows = nodes.unionByName(searches).repartition("band", "value", "tree")
-    ordered = rows.sortWithinPartitions("band", "value", "tree", F.col("is_node").desc())
+    task = ["band", "value", "tree", "part"]
+    ordered = nodes.unionByName(searches).repartition(*task).sortWithinPartitions(*task, F.col("is_node").desc())
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     return ordered.mapInArrow(lambda batches: _search_shards(batches, radius, schema), "a long, b long").distinct()
 

@@ -68,6 +68,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert simhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_links_within_a_large_shard_join_what_all_pairs_join(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TREE_NODES", 7)
+    source = random.Random(5)
+    values = list({source.getrandbits(16) << 40 | 3 for _ in range(300)} | {-1, 0, 1})
+    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    found = dict(tuple(row) for row in connected_components(links).collect())
+    group = {v: v for v in values}
+    near = {a: [b for b in values if ((a ^ b) % (1 << 64)).bit_count() <= 3] for a in values}
+    while True:
+        smaller = {v: min(group[b] for b in near[v]) for v in values}
+        if smaller == group:
+            break
+        group = smaller
+    assert {v: found.get(v, v) for v in values} == group
+
+
 def test_first_of_groups_with_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "a b c d"), (None, "e f")]
     kept = simhash.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
