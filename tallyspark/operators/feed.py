@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_TIERS, TierConfig
+from tallyspark.functions.sales import total_amount
 from tallyspark.operators.enrich import enrich
 from tallyspark.schema import DELIVERY_COLUMNS, ENRICHED_COLUMNS, RAW_COLUMNS
 from tallyspark.sources.folder import order_feed, order_rows
@@ -34,6 +35,20 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"latest.{c}").alias(c) for c in FEED_COLUMNS])
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` with ``ids`` (one row per ``known_id``) by order id.
+
+    Rows without an order id match nothing; a second key spreads them over all tasks.
+    """
+    spread = F.when(F.col("order_id").isNull(), F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(NULL_ID_GROUPS))).otherwise(F.lit(0))
+    # Always 0, but not a constant that the planner would drop from the join keys.
+    keyed = ids.withColumn("group", (F.col("known_id") % 1).cast("long"))
+    joined = rows.withColumn("spread", spread.cast("long")).join(
+        keyed, (F.col("order_id") == F.col("known_id")) & (F.col("spread") == F.col("group")), how
+    )
+    return joined.drop("spread", "group")
+
+
 def upsert_orders(
     target: DataFrame,
     feed: DataFrame,
@@ -46,14 +61,9 @@ def upsert_orders(
     target row with that id (or is inserted); target rows of other ids stay
     as they are, repeats included; feed rows without an order id are inserted
     one by one.  The target is read once: an anti join drops the replaced ids.
-    Rows without an id match nothing there; a second key spreads them over all tasks.
     """
     latest = latest_versions(feed)
-    spread = F.when(F.col("order_id").isNull(), F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(NULL_ID_GROUPS))).otherwise(F.lit(0))
-    replaced = latest.select(F.col("order_id").alias("replaced_id"), (F.col("order_id") % 1).cast("long").alias("group"))
-    kept = target.withColumn("spread", spread.cast("long")).join(
-        replaced, (F.col("order_id") == F.col("replaced_id")) & (F.col("spread") == F.col("group")), "left_anti"
-    )
+    kept = _with_ids(target, latest.select(F.col("order_id").alias("known_id")), "left_anti")
     arrivals = latest.select(*RAW_COLUMNS).unionByName(feed.where(F.col("order_id").isNull()).select(*RAW_COLUMNS))
     return kept.select(*ENRICHED_COLUMNS).unionByName(enrich(arrivals, config, at).select(*ENRICHED_COLUMNS))
 
@@ -66,6 +76,54 @@ def without_outdated(feed: DataFrame, merged: DataFrame) -> DataFrame:
     return feed.join(outdated, "order_id", "left_anti").select(feed.columns)
 
 
+def restated_sales_by_month(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """Sales per month of the order date before and after ``feed`` is merged into ``orders``.
+
+    The merge is that of :func:`upsert_orders`; of rows delivered at one instant the one with the
+    latest date, then the largest amount, counts.  A month is listed if it has a row before
+    or after.  Sums are null where no row has an amount; the change takes them as 0.
+    """
+    amount = total_amount().alias("amount")
+    version = F.struct("batch_id", "arrived_at", "order_date", amount)
+    latest = feed.where("order_id is not null").groupBy("order_id").agg(F.max(version).alias("v"))
+    before = _with_ids(orders, latest.select(F.col("order_id").alias("known_id")), "left").select(
+        "order_date", amount, F.lit(True).alias("reported"), F.col("known_id").isNull().alias("restated")
+    )
+    arrived = latest.select("v.order_date", "v.amount").unionByName(feed.where("order_id is null").select("order_date", amount))
+    rows = before.unionByName(arrived.withColumns({"reported": F.lit(False), "restated": F.lit(True)}))
+    months = rows.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(*[
+        F.sum(F.when(F.col(side), F.col("amount"))).cast("decimal(33,2)").alias(f"{side}_sales") for side in ("reported", "restated")
+    ])
+    none = F.lit(0).cast("decimal(33,2)")
+    change = F.coalesce("restated_sales", none) - F.coalesce("reported_sales", none)
+    return months.withColumn("sales_change", change.cast("decimal(34,2)")).orderBy("year", "month")
+
+
+def order_history(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of each order, with the feed batches from and until which it held.
+
+    ``orders`` are the versions before the feed (``from_batch`` null), repeats included.  Each
+    batch that carries an order id adds its latest delivery of that order: exact copies
+    once, differing rows delivered at the same instant all.  A version ends
+    (``to_batch``) with the next batch that carries its id.  Rows without an id never end.
+
+    So the rows with ``from_batch`` null or at most b, and ``to_batch`` null or above b, are the
+    orders as they stood after batch b.
+    """
+    batches = feed.where("order_id is not null").groupBy("order_id", "batch_id").agg(F.max("arrived_at").alias("arrived_at"))
+    following = F.lead("batch_id").over(Window.partitionBy("order_id").orderBy("batch_id"))
+    delivered = (
+        feed.join(batches.withColumn("to_batch", following), ["order_id", "batch_id", "arrived_at"])
+        .select(*RAW_COLUMNS, F.col("batch_id").alias("from_batch"), "to_batch").distinct()
+    )
+    first = batches.groupBy(F.col("order_id").alias("known_id")).agg(F.min("batch_id").alias("to_batch"))
+    before = _with_ids(orders, first, "left").select(*RAW_COLUMNS, F.lit(None).cast("long").alias("from_batch"), "to_batch")
+    nameless = feed.where("order_id is null").select(
+        *RAW_COLUMNS, F.col("batch_id").alias("from_batch"), F.lit(None).cast("long").alias("to_batch")
+    )
+    return before.unionByName(delivered).unionByName(nameless)
+
+
 def batch_profile(feed: DataFrame, known_orders: DataFrame, late_days: int = 30) -> DataFrame:
     """What each delivered batch brings, one row per ``batch_id``.
 
@@ -107,6 +165,11 @@ def batch_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return batch_profile(order_feed(spark, folder), order_rows(spark, folder))
 
 
+def restated_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the feed's corrections and late orders change the sales per month."""
+    return restated_sales_by_month(order_rows(spark, folder), order_feed(spark, folder))
+
+
 def latest_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     """The feed collapsed to the latest delivered version of each order."""
     return latest_versions(order_feed(spark, folder))
@@ -114,6 +177,43 @@ def latest_versions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Expected results as DuckDB SQL, for tests ---------------------------------------------------
 
+RESTATED_SALES_SQL = """
+WITH latest AS (
+  SELECT * FROM order_feed WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, arrived_at DESC,
+                             order_date DESC NULLS LAST, quantity * price DESC NULLS LAST) = 1
+),
+merged AS (
+  SELECT order_date, quantity * price AS a FROM order_rows o WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.order_id = o.order_id)
+  UNION ALL SELECT order_date, quantity * price FROM latest
+  UNION ALL SELECT order_date, quantity * price FROM order_feed WHERE order_id IS NULL
+),
+sides AS (
+  SELECT order_date, quantity * price AS before, NULL AS after FROM order_rows
+  UNION ALL SELECT order_date, NULL, a FROM merged
+)
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(sum(before) AS DECIMAL(33,2)) AS reported_sales, CAST(sum(after) AS DECIMAL(33,2)) AS restated_sales,
+       CAST(coalesce(sum(after), 0) - coalesce(sum(before), 0) AS DECIMAL(34,2)) AS sales_change
+FROM sides GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+ORDER_HISTORY_SQL = """
+WITH b AS (SELECT DISTINCT order_id, batch_id FROM order_feed WHERE order_id IS NOT NULL),
+versions AS (
+  SELECT *, NULL AS from_batch FROM order_rows
+  UNION ALL
+  SELECT * FROM (
+    SELECT DISTINCT * EXCLUDE (batch_id, arrived_at), batch_id AS from_batch FROM (
+      SELECT * FROM order_feed WHERE order_id IS NOT NULL
+      QUALIFY rank() OVER (PARTITION BY order_id, batch_id ORDER BY arrived_at DESC) = 1))
+  UNION ALL
+  SELECT * EXCLUDE (batch_id, arrived_at), batch_id FROM order_feed WHERE order_id IS NULL
+)
+SELECT *, (SELECT min(batch_id) FROM b WHERE b.order_id = v.order_id AND (from_batch IS NULL OR b.batch_id > from_batch)) AS to_batch
+FROM versions v
+"""
+
 BATCH_PROFILE_SQL = """
 WITH o AS (
   SELECT DISTINCT batch_id, order_id,

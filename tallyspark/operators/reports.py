@@ -234,9 +234,10 @@ _BY_SIZE, _BY_PRICE, _BY_COUNTRY, _BY_CATEGORY, _ALL_ROWS = 0b0111, 0b1011, 0b11
 
 
 def reconcile_reports(df: DataFrame, config: TierConfig = DEFAULT_TIERS) -> DataFrame:
-    """Check that the reports agree, in one scan and one shuffle.
+    """Check that the reports agree, in one scan.
 
-    The size-tier, price-tier, country and category reports and the overall
+    The rows are first summed up per tier pair, country and category.  From that much
+    smaller result the size-tier, price-tier, country and category reports and the overall
     total are computed together as grouping sets, then each report's rows are
     summed.  ``balanced`` is true when both tier reports count every row and
     the country and category sales both add up to the total revenue (all-null
@@ -245,15 +246,18 @@ def reconcile_reports(df: DataFrame, config: TierConfig = DEFAULT_TIERS) -> Data
     d = with_amount(with_tiers(df, config)).select(
         "order_size", "price_category", "country", "category", "total_amount"
     )
-    per_group = d.groupingSets(
+    cells = d.groupBy("order_size", "price_category", "country", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("sales")
+    )
+    per_group = cells.groupingSets(
         [["order_size"], ["price_category"], ["country"], ["category"], []],
         "order_size",
         "price_category",
         "country",
         "category",
     ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("total_amount").alias("sales"),
+        F.sum("n").alias("n"),
+        F.sum("sales").alias("sales"),
         F.grouping_id().alias("gid"),
     )
 
@@ -287,15 +291,16 @@ def report_bundle(df: DataFrame, config: TierConfig = DEFAULT_TIERS, materialize
     """The job's standard reports from one scan of ``df``.
 
     Category counts, amount statistics, the size-tier distribution and sales
-    by country and by category are all computed by one grouping-sets
-    aggregate, so a large table is read once instead of once per report.
+    by country and by category all come from one aggregate per country, category
+    and size tier, so a large table is read once instead of once per report; only the
+    rows of that small result are copied into grouping sets.
     With ``materialize`` the small aggregated result is checkpointed to the
     shared checkpoint folder first, and every report is read from it.
     """
     d = with_amount(with_tiers(df, config)).select(
         "country", "category", "order_size", "order_id", "quantity", "total_amount"
     )
-    groups = d.groupingSets([["country"], ["category"], ["order_size"], []], "country", "category", "order_size").agg(
+    cells = d.groupBy("country", "category", "order_size").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("order_id").alias("num_orders"),
         F.sum("total_amount").alias("total_sales"),
@@ -303,6 +308,12 @@ def report_bundle(df: DataFrame, config: TierConfig = DEFAULT_TIERS, materialize
         F.sum("quantity").cast("bigint").alias("total_units"),
         F.min("total_amount").alias("min_amount"),
         F.max("total_amount").alias("max_amount"),
+    )
+    groups = cells.groupingSets([["country"], ["category"], ["order_size"], []], "country", "category", "order_size").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "num_orders", "amounts", "total_units")],
+        F.sum("total_sales").cast("decimal(33,2)").alias("total_sales"),
+        F.min("min_amount").alias("min_amount"),
+        F.max("max_amount").alias("max_amount"),
         F.grouping_id().alias("gid"),
     )
     if materialize:

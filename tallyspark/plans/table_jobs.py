@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import quality
+from tallyspark.operators.feed import order_history
 from tallyspark.operators.reports import sales_by_country
 from tallyspark.operators.enrich import enrich, order_lines
 from tallyspark.plans.etl_job import run_pipeline
 from tallyspark.plans.incremental import append_feed, merge_feed, with_load_column
 from tallyspark.sources import csv_upload
-from tallyspark.sources.folder import load_audit, order_feed, table_path, upload_lines
+from tallyspark.sources.folder import load_audit, order_feed, order_rows, table_path, upload_lines
 from tallyspark.sources.tables import (
     LOAD_COLUMN,
     describe_table,
@@ -155,6 +156,13 @@ def merged_sales_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_country(read_table(spark, _merged_target(spark, folder)))
 
 
+def order_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every version of each order with the feed batches between which it held."""
+    target = f"{fresh_database(spark)}.order_history"
+    write_table(order_history(order_rows(spark, folder), order_feed(spark, folder)), target)
+    return read_table(spark, target)
+
+
 def rejected_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the uploaded CSV lines and publish the rejected ones to a quarantine table."""
     from_lines = csv_upload.rejected_lines(upload_lines(spark, folder))

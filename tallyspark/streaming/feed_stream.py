@@ -1,13 +1,14 @@
 """Streaming jobs over the sales feed.
 
 The feed arrives as Parquet files under a landing folder (subfolders are
-discovered as they appear).  Both jobs keep their progress in a checkpoint
+discovered as they appear).  All jobs keep their progress in a checkpoint
 folder, so a stopped query restarts where it left off: no file is read twice
 and none is skipped.
 
 * :func:`start_feed_enrichment` enriches every row and appends it to a Parquet
   folder through Spark's file sink, whose commit log makes the output
   exactly-once across restarts.
+* :func:`start_feed_dedup` appends each delivered row once, without its re-deliveries.
 * :func:`start_country_totals` keeps running sales per country in streaming
   state (one small row per country, however many rows arrive) and publishes
   the whole current report at every micro-batch as a new version of a catalog
@@ -30,6 +31,10 @@ from tallyspark.sources.folder import ANY_AGE
 from tallyspark.sources.tables import publish_table, read_table
 
 
+FINISHED_AFTER = 100_000  # a batch is finished once ids this much higher have arrived
+CLOCK_START = 4_000_000_000  # seconds; a watermark starts at 0 and rows at or before it would be dropped
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -69,6 +74,36 @@ def start_feed_enrichment(
     return _trigger(writer, trigger).start(target)
 
 
+def distinct_deliveries(stream: DataFrame, finished_after: int = FINISHED_AFTER) -> DataFrame:
+    """The rows of a feed stream without re-deliveries: of rows equal in all ten columns the first stays.
+
+    Copies share a batch, so the stream remembers rows only until batches with ids
+    ``finished_after`` higher have arrived.  The watermark runs on the batch id, taken as seconds;
+    late arrival times and order dates don't matter.  Batches must come in order of
+    their ids up to that distance: Spark drops the rows of older ones and reports their
+    number as ``numRowsDroppedByWatermark`` in the stream's progress.
+    """
+    clock = stream.withColumn("batch_clock", F.timestamp_seconds(F.col("batch_id") + CLOCK_START))
+    clock = clock.withWatermark("batch_clock", f"{finished_after} seconds")
+    return clock.dropDuplicates([*FEED_COLUMNS, "batch_clock"]).select(*FEED_COLUMNS)
+
+
+def start_feed_dedup(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    finished_after: int = FINISHED_AFTER,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = ANY_AGE,
+) -> StreamingQuery:
+    """Stream the feed and append each delivered row once to the Parquet folder ``target``."""
+    rows = distinct_deliveries(read_feed_stream(spark, source, max_files_per_trigger, max_file_age), finished_after)
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, trigger).start(target)
+
+
 def country_totals(stream: DataFrame) -> DataFrame:
     """Running totals per exact country value: orders, exact sales and the count of amounts."""
     return (

@@ -46,7 +46,10 @@ def test_required_field_checks_reach_the_scan(spark, small_dir):
 def test_reconciliation_is_one_scan(spark, small_dir):
     text = plan(R.reconcile_reports(order_rows(spark, small_dir)))
     scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
-    assert len(scans) == 1 and "Expand" in text
+    assert len(scans) == 1
+    # The plan lists the last step first: rows are summed up before they are copied into grouping sets.
+    tree = text.split("\n\n")[0]
+    assert "HashAggregate" in tree[tree.index("Expand"):]
 
 
 def test_history_limits_before_the_shuffle(spark, small_dir):

@@ -8,6 +8,7 @@ from tallyspark.operators import enrich as E
 from tallyspark.operators import feed as FD
 from tallyspark.operators import profile as P
 from tallyspark.operators import reports as R
+from tallyspark.plans import table_jobs as T
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -38,6 +39,8 @@ CASES = [
     (R.returns_by_category_job, R.RETURNS_BY_CATEGORY_SQL, True),
     (R.category_month_growth_job, R.CATEGORY_MONTH_GROWTH_SQL, True),
     (FD.batch_profile_job, FD.BATCH_PROFILE_SQL, True),
+    (FD.restated_sales_job, FD.RESTATED_SALES_SQL, True),
+    (T.order_history_job, FD.ORDER_HISTORY_SQL, False),
     (R.customer_cohorts_job, R.CUSTOMER_COHORTS_SQL, True),
 ]
 

@@ -12,7 +12,12 @@ from tallyspark.sources.csv_upload import parse_lines
 from tallyspark.sources.folder import order_feed, upload_lines
 from tallyspark.sources.tables import fresh_database
 from tallyspark.streaming.csv_stream import start_csv_ingest
-from tallyspark.streaming.feed_stream import read_country_totals, start_country_totals, start_feed_enrichment
+from tallyspark.streaming.feed_stream import (
+    read_country_totals,
+    start_country_totals,
+    start_feed_dedup,
+    start_feed_enrichment,
+)
 
 
 def _landing_waves(spark, small_dir, landing):
@@ -38,6 +43,21 @@ def test_feed_enrichment_restart(spark, small_dir):
     assert feed.exceptAll(result.drop(*result.columns[10:])).count() == 0
 
 
+def test_each_delivery_is_kept_once_across_a_restart(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, out, progress = (os.path.join(root, p) for p in ("landing", "out", "progress"))
+    feed = order_feed(spark, small_dir)
+    middle = feed.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    # The second wave delivers the middle batch again.
+    for wave in (feed.where(F.col("batch_id") <= middle), feed.where(F.col("batch_id") >= middle)):
+        wave.repartition(3).write.mode("append").parquet(landing)
+        start_feed_dedup(spark, landing, out, progress).awaitTermination()
+    result = spark.read.parquet(out)
+    assert result.columns == feed.columns
+    assert result.count() == feed.distinct().count() < feed.count()
+    assert feed.exceptAll(result).distinct().exceptAll(result).count() == 0 and result.exceptAll(feed).count() == 0
+
+
 def test_country_totals_restart(spark, small_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, progress = (os.path.join(root, p) for p in ("landing", "progress"))
