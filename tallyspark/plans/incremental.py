@@ -58,13 +58,17 @@ def merged_orders_for(spark: SparkSession, table: str) -> str:
     return f"{quote_ident(database)}.{quote_ident(ORDERS_TABLE_NAME)}"
 
 
+def shown_rows(spark: SparkSession, log: str, table: str, schema: str = "") -> DataFrame:
+    """Rows of a log table that belong to loads which ``table`` shows; none, of the given ``schema``, before the first load."""
+    if not spark.catalog.tableExists(log) or not spark.catalog.tableExists(qualified_name(table)):
+        return spark.createDataFrame([], schema)
+    shown = F.col("load_id").isin(published_loads(spark, table))
+    return spark.table(log).where((F.col("table_name") == history_name(spark, table)) & shown).drop("table_name", "load_id")
+
+
 def applied_batches(spark: SparkSession, table: str, ledger: str | None = None) -> DataFrame:
     """``batch_id`` of every feed batch whose load ``table`` shows."""
-    ledger = ledger or ledger_table_for(spark, table)
-    if not spark.catalog.tableExists(ledger):
-        return spark.createDataFrame([], "batch_id long")
-    shown = F.col("load_id").isin(published_loads(spark, table))
-    return spark.table(ledger).where((F.col("table_name") == history_name(spark, table)) & shown).select("batch_id").distinct()
+    return shown_rows(spark, ledger or ledger_table_for(spark, table), table, "batch_id long").select("batch_id").distinct()
 
 
 def pending_batches(spark: SparkSession, feed: DataFrame, table: str, ledger: str | None = None) -> DataFrame:
@@ -73,8 +77,8 @@ def pending_batches(spark: SparkSession, feed: DataFrame, table: str, ledger: st
     return batches.join(applied_batches(spark, table, ledger), "batch_id", "left_anti")
 
 
-def _record(rows: DataFrame, table: str, load_id: str, into: str) -> None:
-    """Append rows to the ledger or the merged orders under the id of a load."""
+def record_load(rows: DataFrame, table: str, load_id: str, into: str) -> None:
+    """Append rows to the log table ``into`` under the id of a load."""
     name = history_name(rows.sparkSession, table)
     rows.select(F.lit(name).alias("table_name"), F.lit(load_id).alias("load_id"), "*").write.mode("append").format("parquet").saveAsTable(into)
 
@@ -122,13 +126,13 @@ def append_feed(
         applied = applied_batches(spark, table, ledger)
         write_table(
             with_load_column(current), table, history_table=history_table, partition_by=[LOAD_COLUMN],
-            before_switch=lambda _, location: _record(applied, table, location.rsplit("/", 1)[-1], ledger),
+            before_switch=lambda _, location: record_load(applied, table, location.rsplit("/", 1)[-1], ledger),
         )
 
     def apply(rows: DataFrame, batches: DataFrame) -> WriteResult:
         load_id = uuid.uuid4().hex
         enriched = enrich(rows.select(*RAW_COLUMNS), config).select(*ENRICHED_COLUMNS)
-        return add_load(enriched, table, load_id, history_table, lambda: _record(batches, table, load_id, ledger))
+        return add_load(enriched, table, load_id, history_table, lambda: record_load(batches, table, load_id, ledger))
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)
 
@@ -161,8 +165,8 @@ def merge_feed(
         def log(_: int, location: str) -> None:
             load_id = location.rsplit("/", 1)[-1]
             latest = rows.where("order_id is not null").groupBy("order_id").agg(F.max(F.struct("batch_id", "arrived_at")).alias("v"))
-            _record(latest.select("order_id", "v.*"), table, load_id, orders)
-            _record(applied.unionByName(batches).distinct(), table, load_id, ledger)
+            record_load(latest.select("order_id", "v.*"), table, load_id, orders)
+            record_load(applied.unionByName(batches).distinct(), table, load_id, ledger)
 
         return write_table(result, table, operation="MERGE", history_table=history_table, before_switch=log)
 

@@ -125,20 +125,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed_sales(data_lines(lines).select(fields.alias("f")).select("f.*"))
 
 
+def _bad_fields() -> Column:
+    """Names of the non-empty typed fields of the parsed line ``f`` that don't parse, in schema order."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(f"f.{name}").isNotNull() & parse_field(F.col(f"f.{name}"), name).isNull(), F.lit(name))
+        for name in TYPED_FIELDS
+    ]))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    fields = F.from_csv(F.col("text"), TEXT_SCHEMA_DDL, CSV_OPTIONS)
+    return data_lines(lines).select(
+        "file_name", "line_no", field_count(F.col("text")).alias("field_count"), fields.alias("f")
+    )
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed fields, ``field_count``, ``bad_fields`` and whether it is ``accepted``."""
+    typed = [parse_field(F.col(f"f.{f.name}"), f.name).cast(f.dataType).alias(f.name) for f in RAW_SALES_SCHEMA.fields]
+    checked = _parsed(lines).select("file_name", "line_no", "field_count", _bad_fields().alias("bad_fields"), *typed)
+    return checked.withColumn("accepted", (F.col("field_count") == len(RAW_COLUMNS)) & (F.size("bad_fields") == 0))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Data lines with a field count other than eight or a typed field that does not parse.
 
     ``bad_fields`` names the non-empty typed fields that fail, in schema order.
     """
-    fields = F.from_csv(F.col("text"), TEXT_SCHEMA_DDL, CSV_OPTIONS)
-    parsed = data_lines(lines).select(
-        "file_name", "line_no", field_count(F.col("text")).alias("field_count"), fields.alias("f")
-    )
-    bad = [
-        F.when(F.col(f"f.{name}").isNotNull() & parse_field(F.col(f"f.{name}"), name).isNull(), F.lit(name))
-        for name in TYPED_FIELDS
-    ]
-    checked = parsed.select("file_name", "line_no", F.struct("field_count", F.array_compact(F.array(*bad)).alias("bad_fields")).alias("c"))
+    checked = _parsed(lines).select("file_name", "line_no", F.struct("field_count", _bad_fields().alias("bad_fields")).alias("c"))
     # A generator gives the rejected lines only.  A filter would be pushed below the parse, repeating it for every field.
     rejected = F.filter(F.array("c"), lambda c: (c["field_count"] != len(RAW_COLUMNS)) | (F.size(c["bad_fields"]) > 0))
     return checked.select("file_name", "line_no", F.inline(rejected))
