@@ -4,10 +4,12 @@ Documents and items are compared as sequences of words.  A CGK random walk turns
 sequence into one where edit distance becomes Hamming distance: at each step it
 writes down the current word and then, by a random function of step and word,
 stays or moves on.  Two sequences a few edits apart write mostly the same words at
-the same steps.  Each hash table samples a few steps of one walk; a window of a
-document is a candidate for an item when all sampled steps agree.  Tables are added
-until items with the largest allowed number of edits are found again at the target rate.
-Every candidate is then checked by exact edit distance.
+the same steps.  Walks begin at places spread over the whole item, so that a copy is
+also found without its opening or ending.  Each hash table samples a few steps of the
+walks; a stretch of a document is a candidate for an item when all sampled steps agree.
+Tables are added until items with the largest allowed number of edits are found again at
+the target rate, wherever the edits are.  Every candidate is then checked by exact edit
+distance over the whole item.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ MAX_EDIT_RATIO = 0.2
 TARGET_RECALL = 0.95
 MOST_TABLES = 60
 SHORTEST_ITEM = 5  # words; shorter items can't be told from ordinary text
-WALK_LENGTHS = (20, 10, 5)  # steps; an item takes the longest walk that stays inside it
+WALK_LENGTHS = (20, 10, 5)  # steps; an item takes the longest that it has words for
 SAMPLED_STEPS = 4
-FIRST_WORDS = 3  # a walk may begin at any of an item's first words
+ITEM_STARTS = 8  # places in an item where walks begin
 ITEMS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 1 << 20
 CALIBRATION_ITEMS = 500
@@ -84,7 +86,9 @@ class WalkTable:
     moves: np.ndarray  # by step and word class: 1 to move on to the next word
     steps: list[int]  # the sampled steps
     marks: list[np.ndarray]  # per sampled step: whether the key of any item ends in these bits so far
-    entries: dict[int, list[tuple[int, int]]]  # key -> (item, the word of the item where the walk begins)
+    keys: np.ndarray  # sorted, one per item and place where a walk begins
+    items: np.ndarray  # by place in ``keys``
+    offsets: np.ndarray  # by place in ``keys``: the word of the item where the walk begins
 
 
 @dataclass(frozen=True)
@@ -103,8 +107,8 @@ def allowed_edits(item: list[int], ratio: float) -> int:
 
 def walk_keys(
     words: np.ndarray, starts: np.ndarray, moves: np.ndarray, steps: list[int], marks: list[np.ndarray] | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk from ``starts``; at each sampled step give the starts still walking and the keys of their sampled words.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Walk from ``starts``; at each sampled step give the starts still walking, where they are and the keys of their sampled words.
 
     With ``marks``, walks end as soon as no item's key begins like theirs.
     """
@@ -117,49 +121,54 @@ def walk_keys(
                 seen = marks[steps.index(step)]
                 going = np.flatnonzero(seen[keys & np.uint64(len(seen) - 1)])
                 starts, at, keys, here = starts[going], at[going], keys[going], here[going]
-            yield starts, keys
+            yield starts, at, keys
         at = at + moves[step][here & (WORD_CLASSES - 1)]
 
 
-def _walk_table(items: list[tuple[int, list[int]]], length: int, random: np.random.Generator) -> WalkTable | None:
-    moves = random.integers(0, 2, size=(length, WORD_CLASSES), dtype=np.int8)
-    steps = sorted(random.choice(length, size=min(SAMPLED_STEPS, length), replace=False).tolist())
-    entries: dict[int, list[tuple[int, int]]] = {}
-    partial: list[set[int]] = [set() for _ in steps]
-    for number, (_, words) in enumerate(items):
-        starts = [s for s in range(FIRST_WORDS) if _walk_length(len(words) - s) == length]
-        if starts:
-            for seen, (_, keys) in zip(partial, walk_keys(np.array(words), np.array(starts), moves, steps)):
-                seen.update(keys.tolist())
-            for start, key in zip(starts, keys.tolist()):
-                entries.setdefault(key, []).append((number, start))
-    if not entries:
-        return None
-    size = 1 << max(16, (64 * len(entries)).bit_length())
-    marks = [np.zeros(size, dtype=bool) for _ in steps]
-    for mark, seen in zip(marks, partial):
-        mark[[key % size for key in seen]] = True
-    return WalkTable(moves, steps, marks, entries)
+def _walk_length(words: int) -> int:
+    return next(length for length in WALK_LENGTHS if length <= words)
 
 
-def _walk_length(words: int) -> int:
-    return next((length for length in WALK_LENGTHS if length <= words), 0)
+def _item_starts(words: int) -> list[int]:
+    """Places spread evenly from an item's first word to the last from which a usual walk stays inside it."""
+    last = words - _walk_length(words) // 2
+    return sorted({last * i // (ITEM_STARTS - 1) for i in range(ITEM_STARTS)})
 
 
-def _candidates(words: np.ndarray, starts: np.ndarray, table: WalkTable) -> Iterator[tuple[int, int, int]]:
-    """(item, where the walk begins in ``words``, and in the item) for every walk whose key is in the table."""
-    for kept, keys in walk_keys(words, starts, table.moves, table.steps, table.marks):
-        pass
-    for start, key in zip(kept.tolist(), keys.tolist()):
-        for item, offset in table.entries.get(key, ()):
-            yield item, start, offset
+def _walk_table(items: list[tuple[int, list[int]]], length: int, random: np.random.Generator) -> WalkTable | None:
+    own = [number for number, (_, words) in enumerate(items) if _walk_length(len(words)) == length]
+    if not own:
+        return None
+    moves = random.integers(0, 2, size=(length, WORD_CLASSES), dtype=np.int8)
+    steps = sorted(random.choice(length, size=min(SAMPLED_STEPS, length), replace=False).tolist())
+    words = np.array([word for number in own for word in items[number][1]] + [0] * length)
+    ends = np.cumsum([len(items[number][1]) for number in own])
+    places = [(number, offset, end) for number, end in zip(own, ends.tolist()) for offset in _item_starts(len(items[number][1]))]
+    numbers, offsets, ends = np.array(places).T
+    starts = ends - np.array([len(items[number][1]) for number in numbers.tolist()]) + offsets
+    walked = list(walk_keys(words, starts, moves, steps))
+    inside = np.flatnonzero(walked[-1][1] < ends)
+    marks = [np.zeros(1 << max(16, (64 * len(inside)).bit_length()), dtype=bool) for _ in steps]
+    for mark, (_, _, keys) in zip(marks, walked):
+        mark[keys[inside] & np.uint64(len(mark) - 1)] = True
+    order = inside[np.argsort(walked[-1][2][inside], kind="stable")]
+    return WalkTable(moves, steps, marks, walked[-1][2][order], numbers[order].astype(np.int32), offsets[order].astype(np.int32))
+
+
+def _candidates(words: np.ndarray, starts: np.ndarray, table: WalkTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item, where the walk begins in ``words``, and where in the item, for every walk whose key is in the table."""
+    *_, (kept, _, keys) = walk_keys(words, starts, table.moves, table.steps, table.marks)
+    first = np.searchsorted(table.keys, keys)
+    counts = np.searchsorted(table.keys, keys, side="right") - first
+    entries = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return table.items[entries], np.repeat(kept, counts), table.offsets[entries]
 
 
 def build_index(items: list[tuple[int, str]], ratio: float = MAX_EDIT_RATIO, target: float = TARGET_RECALL) -> BenchmarkIndex:
     """Hash tables over ``(item id, text)``, as many as the target recall takes.
 
     Recall is measured on up to ``CALIBRATION_ITEMS`` of the items with the largest allowed
-    number of random edits each.
+    number of edits each, and must reach the target for every kind of :func:`_edited_copies`.
     """
     random = np.random.default_rng(0)
     vocabulary: dict[bytes, int] = {}
@@ -170,62 +179,72 @@ def build_index(items: list[tuple[int, str]], ratio: float = MAX_EDIT_RATIO, tar
             numbered.append((item_id, [vocabulary.setdefault(word, len(vocabulary) + 1) for word in words]))
     openers = np.zeros(len(vocabulary) + 1, dtype=bool)
     for _, words in numbered:
-        openers[words[:FIRST_WORDS]] = True
+        openers[[words[start] for start in _item_starts(len(words))]] = True
     sample = range(0, len(numbered), max(1, len(numbered) // CALIBRATION_ITEMS))
-    edited = {i: _edited(numbered[i][1], allowed_edits(numbered[i][1], ratio), random) for i in sample}
-    tables, found = [], set()
+    copies = [(i, copy) for i in sample for copy in _edited_copies(numbered[i][1], allowed_edits(numbered[i][1], ratio), random)]
+    gap = [0] * WALK_LENGTHS[0]
+    text = np.array([word for _, copy in copies for word in copy + gap], dtype=np.int32)
+    begins = np.cumsum([0] + [len(copy) + len(gap) for _, copy in copies])
+    copied = np.array([i for i, _ in copies])
+    starts = np.flatnonzero(openers[text])
+    tables, found = [], np.zeros(len(copies), dtype=bool)
     for _ in range(MOST_TABLES):
-        if len(found) >= target * len(edited):
+        if not copies or found.reshape(len(sample), -1).mean(axis=0).min() >= target:
             break
         new = [t for length in WALK_LENGTHS if (t := _walk_table(numbered, length, random))]
-        for item, words in edited.items():
-            if item not in found:
-                starts = np.flatnonzero(openers[words[: -WALK_LENGTHS[0]]])
-                if any(item == near for table in new for near, *_ in _candidates(words, starts, table)):
-                    found.add(item)
+        for table in new:
+            near, places, _ = _candidates(text, starts, table)
+            copy = np.searchsorted(begins, places, side="right") - 1
+            found[copy[copied[copy] == near]] = True
         tables += new
     return BenchmarkIndex(vocabulary, numbered, openers, tables)
 
 
-def _edited(words: list[int], edits: int, random: np.random.Generator) -> np.ndarray:
-    """A copy with unknown words put in, put over others, or others left out; room for a walk behind it."""
-    copy = list(words)
+def _edited_copies(words: list[int], edits: int, random: np.random.Generator) -> list[list[int]]:
+    """Copies with edits all over, without the opening, with another opening, and the same for the ending.
+
+    Edits all over put unknown words in or over others, or leave words out.
+    """
+    copy, kept, unknown = list(words), len(words) - edits, [0] * edits
     for _ in range(edits):
         place, kind = int(random.integers(len(copy))), int(random.integers(3))
         copy[place : place + (kind != 0)] = [0] * (kind != 1)
-    return np.array(copy + [0] * WALK_LENGTHS[0])
+    return [copy, words[edits:], unknown + words[edits:], words[:kept], words[:kept] + unknown]
 
 
-def search(words: np.ndarray, index: BenchmarkIndex, ratio: float) -> dict[tuple[int, int], int]:
-    """Fewest edits by (a word in it, item) for every stretch of ``words`` near an item.
+def search(words: np.ndarray, begins: list[int], index: BenchmarkIndex, ratio: float) -> dict[tuple[int, int], int]:
+    """Fewest edits by (document, item) for every document near an item.
 
-    ``words`` must end with as many zeros as the longest walk has steps.
+    ``begins`` has the first word of each document and the end of the last.  Each document
+    must end with as many zeros as the longest walk has steps.
     """
     starts = np.flatnonzero(index.openers[words[: -WALK_LENGTHS[0]]])
+    places: set[tuple[int, int, int]] = set()
+    for table in index.tables:
+        items, found, offsets = _candidates(words, starts, table)
+        docs = np.searchsorted(begins, found, side="right") - 1
+        places.update(zip(docs.tolist(), items.tolist(), (found - offsets).tolist()))
     near: dict[tuple[int, int], int] = {}
-    for item, start, offset in {found for table in index.tables for found in _candidates(words, starts, table)}:
+    for doc, item, begin in places:
         item_words = index.items[item][1]
         allowed = allowed_edits(item_words, ratio)
-        window = words[max(0, start - offset - allowed) : start - offset + len(item_words) + allowed]
+        window = words[max(begins[doc], begin - allowed) : min(begins[doc + 1], begin + len(item_words) + allowed)]
         # Every different word that the window lacks takes an edit of its own.
-        if len(set(item_words).difference(window.tolist())) <= allowed:
+        if near.get((doc, item)) != 0 and len(set(item_words).difference(window.tolist())) <= allowed:
             edits = edits_within(item_words, window)
             if edits <= allowed:
-                near[start, item] = min(edits, near.get((start, item), edits))
+                near[doc, item] = min(edits, near.get((doc, item), edits))
     return near
 
 
 def _search_documents(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex, ratio: float, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Search documents joined to arrays of about ``WORDS_AT_ONCE`` words, a gap after each document."""
-    gap = np.zeros(2 * WALK_LENGTHS[0], dtype=np.int32)
+    gap = np.zeros(WALK_LENGTHS[0], dtype=np.int32)
     number_of = index.vocabulary.get
     parts, begins, ids = [], [0], []
 
     def found() -> pa.RecordBatch:
-        best: dict[tuple[int, int], int] = {}
-        for (start, item), edits in search(np.concatenate(parts), index, ratio).items():
-            doc = int(np.searchsorted(begins, start, side="right")) - 1
-            best[doc, item] = min(edits, best.get((doc, item), edits))
+        best = search(np.concatenate(parts), begins, index, ratio)
         rows = [(ids[doc], index.items[item][0], edits, len(index.items[item][1])) for (doc, item), edits in sorted(best.items())]
         columns = zip(*rows) if rows else [[]] * len(schema)
         return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -247,8 +266,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, ratio: float = MAX_EDIT_RA
     """``doc_id, item_id, edits, item_words`` for each document that holds a benchmark item.
 
     A document holds an item when a stretch of it differs by at most ``ratio`` of
-    the item's words, found at the rate ``target`` even at that limit and always when
-    nothing was changed.  Case and punctuation don't count.  Null and empty texts
+    the item's words, found at the rate ``target`` even at that limit, also when its opening
+    or ending is missing or rewritten, and always when nothing was changed.  Case and punctuation don't count.  Null and empty texts
     hold nothing; items that are null or under five words are not looked for; repeated
     rows give repeated results; other columns are ignored.
 

@@ -133,11 +133,14 @@ def test_benchmark_items_are_found_where_brute_force_finds_them(spark):
     text = lambda n: source.choices(vocabulary, k=n)
     items = [text(source.choice([5, 8, 12, 25, 60])) for _ in range(30)]
     docs, expected, exact = [], set(), set()
-    for i in range(240):
+    for i in range(360):
         item = i % 30
         copy = list(items[item])
         for _ in range(source.randint(0, len(copy) // 5) if i % 3 else 0):
             copy[source.randrange(len(copy))] = "edited"
+        if i >= 240:  # without the opening, or with another ending
+            cut = len(copy) // 5
+            copy = items[item][cut:] if i % 2 else items[item][:-cut] + ["edited"] * cut
         docs.append(text(source.randint(0, 80)) + (copy if i % 4 else []) + text(source.randint(0, 80)))
         for n, words in enumerate(items):
             edits = _edits(words, docs[-1])
@@ -155,6 +158,28 @@ def test_benchmark_items_are_found_where_brute_force_finds_them(spark):
     assert decontamination.find_items(frame.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_without_their_opening_or_ending(spark):
+    source = random.Random(11)
+    vocabulary = ["".join(source.choices("abcdefgh", k=3)) for _ in range(400)]
+    text = lambda n: source.choices(vocabulary, k=n)
+    items = [text(n) for n in (5, 8, 15, 25, 40, 40, 60, 300) for _ in range(5)]
+    docs, copies = [], []
+    for n, words in enumerate(items):
+        cut = len(words) // 5
+        for kind, copy in enumerate([words[cut:], text(cut) + words[cut:], words[:-cut], words[:-cut] + text(cut)]):
+            docs.append((len(docs), " ".join(text(30) + copy + text(30))))
+            copies.append((n, kind))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(items)], "item_id long, text string")
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    found = {(row.doc_id, row.item_id) for row in decontamination.find_items(frame, benchmark).collect()}
+    for kind in range(4):
+        own = [(doc, n) for doc, (n, k) in enumerate(copies) if k == kind]
+        assert len(found.intersection(own)) >= 0.9 * len(own)
+    # A document with just the end of a long item isn't mistaken for the one before it, which holds all of it.
+    pair = spark.createDataFrame([(0, " ".join(items[-1])), (1, " ".join(items[-1][-60:]))], "doc_id long, text string").coalesce(1)
+    assert [row.doc_id for row in decontamination.find_items(pair, benchmark).collect()] == [0]
+
+
 def _slow_verdict(url: str | None, rules: list) -> tuple:
     host, path = "", ""
     if url and "://" in url:
