@@ -1,13 +1,14 @@
 """Find secrets in texts with Spark SQL functions only: known forms, and strings that look random.
 
 Known forms are assignments to a password-like name, access keys and long hexadecimal
-runs.  Beyond them, every long run of encoding characters is a candidate.  Its encoding
-is inferred from its characters, which are turned into digits and put to three tests of
-randomness: chi-squared for equal use of the alphabet, runs above and below its middle,
-and the correlation of neighbours.  The strings that fail are ordinary text.  As many are
-tested at once, who fails is decided by false discovery control (Benjamini-Hochberg)
-within strings of one encoding and about one length, since short strings rarely fail
-clearly.  What doesn't fail is reported as random.
+runs.  Beyond them, every long run of encoding characters is a candidate, and so is every
+long stretch between the signs in it, so that a prefix or path doesn't hide a random
+string.  The encoding of each is inferred from its characters, which are turned into
+digits and put to three tests of randomness: chi-squared for equal use of the alphabet,
+runs above and below its middle, and the correlation of neighbours.  The strings that
+fail are ordinary text.  As many are tested at once, who fails is decided by false
+discovery control (Benjamini-Hochberg) within strings of one encoding and about one
+length, since short strings rarely fail clearly.  What doesn't fail is reported as random.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SHORTEST_ASSIGNED = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+SIGN = r"[+/_-]"
+# Parts of a candidate that are tested too: between signs outside the URL-safe alphabet, outside the usual one, and any.
+STRETCHES = (r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9]{20,}")
 FALSE_DISCOVERY_RATE = 0.05
 P_VALUE_STEPS = 10  # per power of ten
 SMALLEST_P_VALUE = 1e-30
@@ -136,13 +140,33 @@ def _step(p: Column) -> Column:
     return F.floor(-F.log10(p) * P_VALUE_STEPS).cast("int")
 
 
+def candidate_spans(text: Column, kind: int) -> Column:
+    """Spans of the candidates and of the long stretches between their signs; spans of one candidate may overlap."""
+
+    def with_stretches(run: Column) -> Column:
+        def stretches(token: Column) -> Column:
+            inner = [
+                F.transform(spans(token, pattern, kind), lambda s: F.struct(
+                    (run["start"] + s["start"]).alias("start"), s["kind"].alias("kind"), (run["start"] + s["end"]).alias("end")
+                ))
+                for pattern in STRETCHES
+            ]
+            return F.when(F.regexp_like(token, F.lit(SIGN)), F.array_distinct(F.concat(F.array(run), *inner))).otherwise(F.array(run))
+
+        return F.get(F.transform(F.array(F.substr(text, run["start"] + 1, run["end"] - run["start"])), stretches), F.lit(0))
+
+    return F.flatten(F.transform(spans(text, CANDIDATE, kind), with_stretches))
+
+
 def ordinary_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[tuple[int, int], int]:
     """By encoding and length band, the p-value step from which on strings count as ordinary text.
 
-    Looks at every candidate of every text.  Only counts per encoding, length band and step
+    Looks at every candidate of every text, and at the stretches in it.  Only counts per encoding, length band and step
     reach the driver: a few thousand rows whatever the table's size.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token"))
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("run"))
+    stretches = [F.regexp_extract_all("run", F.lit(pattern), F.lit(0)) for pattern in STRETCHES]
+    tokens = runs.select(F.explode(F.array_distinct(F.concat(F.array("run"), *stretches))).alias("token"))
     tested = tokens.select(_tested(F.col("token")).alias("t")).where("t is not null")
     counts = tested.groupBy("t.encoding", "t.band", _step(F.col("t.p")).alias("step")).count().collect()
     limits: dict[tuple[int, int], int] = {}
@@ -168,7 +192,18 @@ def random_spans(text: Column, limits: dict[tuple[int, int], int]) -> Column:
         ))
         return F.get(tested, F.lit(0))
 
-    return F.filter(spans(text, CANDIDATE, len(KNOWN_KINDS)), passes)
+    return F.filter(candidate_spans(text, len(KNOWN_KINDS)), passes)
+
+
+def _widest(found: Column) -> Column:
+    """The spans that lie in no other span of ``found``."""
+
+    def widest(all_spans: Column) -> Column:
+        return F.filter(all_spans, lambda s: ~F.exists(
+            all_spans, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (s["end"] - s["start"] < o["end"] - o["start"])
+        ))
+
+    return F.get(F.transform(F.array(found), widest), F.lit(0))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -176,7 +211,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Each is an array of ``start, kind, end`` in code points, end exclusive, by start and
     then kind; kind counts along :data:`KNOWN_KINDS`, then random.  A random string that
-    overlaps a known span is not repeated.  Null and empty texts have no spans.
+    overlaps a known span or lies in another random one is not repeated.  Null and empty texts have no spans.
     Rows and other columns stay as they are; columns named ``known`` or ``found`` are replaced.
     """
     text = F.coalesce("text", F.lit(""))
@@ -186,7 +221,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def apart(span: Column) -> Column:
         return ~F.exists(F.col("known"), lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
 
-    return marked.withColumn("found", F.array_sort(F.concat("known", F.filter(random_spans(text, limits), apart))))
+    return marked.withColumn("found", F.array_sort(F.concat("known", _widest(F.filter(random_spans(text, limits), apart)))))
 
 
 def redacted(text: str, found: str) -> Column:
