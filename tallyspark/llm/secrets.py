@@ -5,10 +5,12 @@ runs.  Beyond them, every long run of encoding characters is a candidate, and so
 long stretch between the signs in it, so that a prefix or path doesn't hide a random
 string.  The encoding of each is inferred from its characters, which are turned into
 digits and put to three tests of randomness: chi-squared for equal use of the alphabet,
-runs above and below its middle, and the correlation of neighbours.  The strings that
-fail are ordinary text.  As many are tested at once, who fails is decided by false
-discovery control (Benjamini-Hochberg) within strings of one encoding and about one
-length, since short strings rarely fail clearly.  What doesn't fail is reported as random.
+runs of characters of one kind (words and numbers have long ones), and the correlation of neighbours.
+Their p-values are combined into one, and only strings that may well be random by it are reported.
+
+As names are many and keys are few, some names pass by chance.  Random strings pass evenly at every
+p-value, names mostly at low ones.  So within strings of one encoding and about one length the share of names among
+those that pass is estimated, and the limit raised until it is small.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 SIGN = r"[+/_-]"
 # Parts of a candidate that are tested too: between signs outside the URL-safe alphabet, outside the usual one, and any.
 STRETCHES = (r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9]{20,}")
-FALSE_DISCOVERY_RATE = 0.05
+LIMIT = 0.05  # p-value below which a string is never reported
+FALSE_DISCOVERY_RATE = 0.05  # of the strings reported
 P_VALUE_STEPS = 10  # per power of ten
 SMALLEST_P_VALUE = 1e-30
 REPLACEMENT = "[secret]"
@@ -44,8 +47,10 @@ ENCODINGS = [
     (DIGITS + "ABCDEF", ("[0-9]", "[A-F]")),
     (DIGITS + LOWER, ("[0-9]", "[a-z]")),
     (DIGITS + UPPER, ("[0-9]", "[A-Z]")),
+    (UPPER + LOWER + DIGITS, ("[0-9]", "[a-z]", "[A-Z]")),
     (UPPER + LOWER + DIGITS + "+/_-", ("[0-9]", "[a-z]", "[A-Z]")),
 ]
+KINDS_OF_CHARACTERS = {"0": DIGITS, "a": LOWER, "A": UPPER, "-": "+/_-"}
 
 
 def spans(text: Column, pattern: str, kind: int, shortest_group: int = 0) -> Column:
@@ -93,6 +98,11 @@ def _upper(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * bounded + 0.070566 * bounded * bounded * bounded))
 
 
+def _chance_of_equal_kinds(characters: str, n: int) -> float:
+    """How likely ``n`` random characters are of one kind."""
+    return sum((len(set(characters) & set(kind)) / len(characters)) ** n for kind in KINDS_OF_CHARACTERS.values())
+
+
 def _tested(token: Column) -> Column:
     """Encoding number, length band and p-value of one string; null where it has no encoding's mix of characters."""
     encoding = F.coalesce(*[
@@ -109,13 +119,18 @@ def _tested(token: Column) -> Column:
         F.transform(F.split(token, ""), lambda c: F.instr(F.get(alphabet, e), c).cast("double") - 1).alias("x"),
     ))
 
+    kinds = F.translate(token, "".join(KINDS_OF_CHARACTERS.values()), "".join(k * len(c) for k, c in KINDS_OF_CHARACTERS.items()))
+    changes = F.regexp_count(kinds, F.lit(r"(.)\1*")) - 1
+    equal = [[F.lit(_chance_of_equal_kinds(characters, n)) for characters, _ in ENCODINGS] for n in (2, 3)]
+
     def statistics(d: Column) -> Column:
         n, x, middle = F.size(d["x"]).cast("double"), d["x"], (d["letters"] - 1) / 2
         squares = F.aggregate(
             F.array_distinct(x), F.lit(0.0), lambda s, v: s + F.pow(F.size(F.filter(x, lambda w: w == v)).cast("double"), F.lit(2.0))
         )
         pairs = F.arrays_zip(F.slice(x, 1, F.size(x) - 1).alias("a"), F.slice(x, 2, F.size(x) - 1).alias("b"))
-        changes = F.size(F.filter(pairs, lambda p: (p["a"] > middle) != (p["b"] > middle)))
+        two, three = (F.get(F.array(*chances), d["encoding"]) for chances in equal)
+        variance = (n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two * two)
         products = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
         spread = F.aggregate(x, F.lit(0.0), lambda s, v: s + (v - middle) * (v - middle))
         free = d["letters"] - 1
@@ -123,18 +138,24 @@ def _tested(token: Column) -> Column:
         return F.struct(
             d["encoding"].alias("encoding"), F.floor(F.log2(n)).cast("int").alias("band"),
             _upper((cube - 1 + 2 / (9 * free)) / F.sqrt(2 / (9 * free))).alias("uniform"),
-            _two_sided((changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)).alias("runs"),
+            _upper(((n - 1) * (1 - two) - changes - 0.5) / F.sqrt(variance)).alias("runs"),
             _two_sided(products / spread * F.sqrt(n)).alias("serial"),
         )
 
     def combined(s: Column) -> Column:
-        p = F.greatest(F.least(3 * F.least(s["uniform"], s["runs"], s["serial"]), F.lit(1.0)), F.lit(SMALLEST_P_VALUE))
-        return F.struct(s["encoding"].alias("encoding"), s["band"].alias("band"), p.alias("p"))
+        """Fisher's combination of the three p-values."""
+        surprise = -sum(F.ln(F.greatest(s[test], F.lit(SMALLEST_P_VALUE))) for test in ("uniform", "runs", "serial"))
+        p = F.exp(-surprise) * (1 + surprise + surprise * surprise / 2)
+        return F.struct(s["encoding"].alias("encoding"), s["band"].alias("band"), F.greatest(F.least(p, F.lit(1.0)), F.lit(SMALLEST_P_VALUE)).alias("p"))
 
     tested = F.transform(F.transform(F.filter(digits, lambda d: d["encoding"].isNotNull()), statistics), combined)
     return F.get(tested, F.lit(0))
 
 
+def _step_of(p: float) -> int:
+    return math.floor(-math.log10(p) * P_VALUE_STEPS)
+
+
 def _step(p: Column) -> Column:
     """P-values in steps of a tenth of a power of ten, as whole numbers from 0 (p = 1) up."""
     return F.floor(-F.log10(p) * P_VALUE_STEPS).cast("int")
@@ -158,8 +179,24 @@ def candidate_spans(text: Column, kind: int) -> Column:
     return F.flatten(F.transform(spans(text, CANDIDATE, kind), with_stretches))
 
 
-def ordinary_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[tuple[int, int], int]:
-    """By encoding and length band, the p-value step from which on strings count as ordinary text.
+def _step_limit(by_step: dict[int, int], rate: float) -> int:
+    """The step below which strings are reported, given the number of strings at each step.
+
+    Random strings lie above a p-value of a half as often as below.  What is reported beyond them, and beyond
+    two standard errors, are names.
+    """
+    half = _step_of(0.5)
+    upper = sum(n for step, n in by_step.items() if step < half)
+    for limit in range(_step_of(LIMIT), half, -1):
+        reported = sum(n for step, n in by_step.items() if step < limit)
+        random = 2 * upper * (1 - 10 ** (-limit / P_VALUE_STEPS))
+        if reported - random - 2 * math.sqrt(reported) <= rate * reported:
+            return limit
+    return half
+
+
+def random_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[tuple[int, int], int]:
+    """By encoding and length band, the p-value step below which strings are reported as random.
 
     Looks at every candidate of every text, and at the stretches in it.  Only counts per encoding, length band and step
     reach the driver: a few thousand rows whatever the table's size.
@@ -169,26 +206,21 @@ def ordinary_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict
     tokens = runs.select(F.explode(F.array_distinct(F.concat(F.array("run"), *stretches))).alias("token"))
     tested = tokens.select(_tested(F.col("token")).alias("t")).where("t is not null")
     counts = tested.groupBy("t.encoding", "t.band", _step(F.col("t.p")).alias("step")).count().collect()
-    limits: dict[tuple[int, int], int] = {}
-    for group in {(row.encoding, row.band) for row in counts}:
-        by_step = sorted(((row.step, row["count"]) for row in counts if (row.encoding, row.band) == group), reverse=True)
-        total, rank = sum(n for _, n in by_step), 0
-        for step, n in by_step:
-            rank += n
-            if 10 ** (-step / P_VALUE_STEPS) <= rate * rank / total:
-                limits[group] = step
-    return limits
+    groups: dict[tuple[int, int], dict[int, int]] = {}
+    for row in counts:
+        groups.setdefault((row.encoding, row.band), {})[row.step] = row["count"]
+    return {group: _step_limit(by_step, rate) for group, by_step in groups.items()}
 
 
 def random_spans(text: Column, limits: dict[tuple[int, int], int]) -> Column:
-    """Spans of the candidates that pass as random under the limits of :func:`ordinary_limits`."""
+    """Spans of the candidates that pass as random under the limits of :func:`random_limits`."""
     entries = [F.lit(x) for (encoding, band), step in sorted(limits.items()) for x in (f"{encoding}:{band}", step)]
     table = F.create_map(*entries) if entries else F.create_map(F.lit(""), F.lit(0))
 
     def passes(span: Column) -> Column:
         tested = F.transform(F.array(_tested(F.substr(text, span["start"] + 1, span["end"] - span["start"]))), lambda t: (
             t.isNotNull()
-            & (_step(t["p"]) < F.coalesce(F.try_element_at(table, F.concat_ws(":", t["encoding"], t["band"])), F.lit(math.inf)))
+            & (_step(t["p"]) < F.coalesce(F.try_element_at(table, F.concat_ws(":", t["encoding"], t["band"])), F.lit(0)))
         ))
         return F.get(tested, F.lit(0))
 
@@ -215,7 +247,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Rows and other columns stay as they are; columns named ``known`` or ``found`` are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    limits = ordinary_limits(docs)
+    limits = random_limits(docs)
     marked = docs.withColumn("known", known_spans(text))
 
     def apart(span: Column) -> Column:
@@ -244,11 +276,12 @@ def _listed(found: str) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _number_of(found: str, kind: int) -> Column:
+    return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Number of secrets of each known form per document, a digest of their places, and all spans."""
     found = find_secrets(read_folder_table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(KNOWN_KINDS)
-    ]
+    counts = [_number_of("known", kind).alias(f"n_{name}") for kind, name in enumerate(KNOWN_KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed("known"), 256).alias("base_sha256"), _listed("found").alias("spans"))
