@@ -35,7 +35,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"latest.{c}").alias(c) for c in FEED_COLUMNS])
 
 
-def _with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def with_order_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Join ``rows`` with ``ids`` (one row per ``known_id``) by order id.
 
     Rows without an order id match nothing; a second key spreads them over all tasks.
@@ -63,7 +63,7 @@ def upsert_orders(
     one by one.  The target is read once: an anti join drops the replaced ids.
     """
     latest = latest_versions(feed)
-    kept = _with_ids(target, latest.select(F.col("order_id").alias("known_id")), "left_anti")
+    kept = with_order_ids(target, latest.select(F.col("order_id").alias("known_id")), "left_anti")
     arrivals = latest.select(*RAW_COLUMNS).unionByName(feed.where(F.col("order_id").isNull()).select(*RAW_COLUMNS))
     return kept.select(*ENRICHED_COLUMNS).unionByName(enrich(arrivals, config, at).select(*ENRICHED_COLUMNS))
 
@@ -86,7 +86,7 @@ def restated_sales_by_month(orders: DataFrame, feed: DataFrame) -> DataFrame:
     amount = total_amount().alias("amount")
     version = F.struct("batch_id", "arrived_at", "order_date", amount)
     latest = feed.where("order_id is not null").groupBy("order_id").agg(F.max(version).alias("v"))
-    before = _with_ids(orders, latest.select(F.col("order_id").alias("known_id")), "left").select(
+    before = with_order_ids(orders, latest.select(F.col("order_id").alias("known_id")), "left").select(
         "order_date", amount, F.lit(True).alias("reported"), F.col("known_id").isNull().alias("restated")
     )
     arrived = latest.select("v.order_date", "v.amount").unionByName(feed.where("order_id is null").select("order_date", amount))
@@ -117,7 +117,7 @@ def order_history(orders: DataFrame, feed: DataFrame) -> DataFrame:
         .select(*RAW_COLUMNS, F.col("batch_id").alias("from_batch"), "to_batch").distinct()
     )
     first = batches.groupBy(F.col("order_id").alias("known_id")).agg(F.min("batch_id").alias("to_batch"))
-    before = _with_ids(orders, first, "left").select(*RAW_COLUMNS, F.lit(None).cast("long").alias("from_batch"), "to_batch")
+    before = with_order_ids(orders, first, "left").select(*RAW_COLUMNS, F.lit(None).cast("long").alias("from_batch"), "to_batch")
     nameless = feed.where("order_id is null").select(
         *RAW_COLUMNS, F.col("batch_id").alias("from_batch"), F.lit(None).cast("long").alias("to_batch")
     )

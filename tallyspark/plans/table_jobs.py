@@ -18,6 +18,7 @@ from tallyspark.operators.enrich import enrich, order_lines
 from tallyspark.plans.etl_job import run_pipeline
 from tallyspark.plans.incremental import append_feed, merge_feed, with_load_column
 from tallyspark.sources import csv_upload
+from tallyspark.sources.clustering import clustered
 from tallyspark.sources.folder import load_audit, order_feed, order_rows, table_path, upload_lines
 from tallyspark.sources.tables import (
     LOAD_COLUMN,
@@ -51,6 +52,17 @@ def table_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, target)
 
 
+CLUSTERED_BY = ("country", "order_date", "customer_id")
+
+
+def clustered_write_job(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """Publish the enriched raw table clustered by country, date and customer; read it back with each row's file."""
+    database = register_raw_table(spark, folder)
+    target = f"{database}.sales_clustered"
+    write_table(enrich(clustered(read_table(spark, f"{database}.order_rows"), CLUSTERED_BY, files)), target)
+    return read_table(spark, target).select("*", F.col("_metadata.file_name").alias("file_name"))
+
+
 def schema_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite the enriched target with its seven-column order-line view (amount as double)."""
     database = register_raw_table(spark, folder)
