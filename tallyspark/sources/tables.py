@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import importlib.util
+import re
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -73,8 +74,13 @@ def qualified_name(table: str, schema: str | None = None, catalog: str | None =
 
 
 def read_table(spark: SparkSession, table: str, schema: str | None = None, catalog: str | None = None) -> DataFrame:
-    """Every row of a catalog table, with the schema the catalog holds."""
-    return spark.table(qualified_name(table, schema, catalog))
+    """Every row of a catalog table, with the schema the catalog holds.
+
+    If an overwrite stopped while it exchanged the table's entry, the old entry is put back first.
+    """
+    name = qualified_name(table, schema, catalog)
+    restore_interrupted(spark, name)
+    return spark.table(name)
 
 
 def fresh_database(spark: SparkSession, prefix: str = "tallyspark") -> str:
@@ -310,12 +316,38 @@ def _create_table(
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+REPLACED_PROPERTY = "tallyspark.replaced"
+
+
+def restore_interrupted(spark: SparkSession, table: str) -> bool:
+    """Give a missing table the entry back that an overwrite set aside before it was stopped; tells whether it did.
+
+    Spark's catalog can't exchange an entry for one with other columns in a single step, so a
+    process killed between the two leaves the table, whole, under its other name.
+    """
+    name = qualified_name(table)
+    if spark.catalog.tableExists(name):
+        return False
+    *qualifiers, short = split_name(table)
+    database = ".".join(map(quote_ident, qualifiers)) or quote_ident(spark.catalog.currentDatabase())
+    if not spark.catalog.databaseExists(database):
+        return False
+    pattern = re.compile(re.escape(short.lower()) + r"__before_v\d{6,}_[0-9a-f]{8}")
+    for entry in sorted((t.name for t in spark.catalog.listTables(database) if pattern.fullmatch(t.name.lower())), reverse=True):
+        aside = f"{database}.{quote_ident(entry)}"
+        if REPLACED_PROPERTY not in {row["key"] for row in spark.sql(f"SHOW TBLPROPERTIES {aside}").collect()}:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {'.'.join(map(quote_ident, [*qualifiers, short][-2:]))}")
+            return True
+    return False
+
+
 def _replace_entry(spark: SparkSession, table: str, managed: bool, version: int, create: Callable[[], None]) -> None:
     """Replace the catalog entry of ``table`` by the one that ``create`` makes.
 
     The old entry is set aside under another name first and put back if ``create`` fails.
     Afterwards it is dropped, unless it is a managed table: dropping that would delete its
-    files, so it stays under its new name for its owner to remove.
+    files, so it stays under its new name for its owner to remove.  A process killed in between leaves the
+    table to :func:`restore_interrupted`, which every read and write of this module calls.
     """
     database, short = database_and_table(spark, table)
     name = qualified_name(table)
@@ -327,7 +359,9 @@ def _replace_entry(spark: SparkSession, table: str, managed: bool, version: int,
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
         raise
-    if not managed:
+    if managed:
+        spark.sql(f"ALTER TABLE {aside} SET TBLPROPERTIES ('{REPLACED_PROPERTY}' = 'true')")
+    else:
         spark.sql(f"DROP TABLE {aside}")
 
 
@@ -385,6 +419,7 @@ def publish_table(
     """
     spark = df.sparkSession
     name = qualified_name(table)
+    restore_interrupted(spark, table)
     exists = spark.catalog.tableExists(name)
     info = _table_info(spark, name) if exists else {}
     current_fmt = info.get("Provider", "").lower()
@@ -403,7 +438,10 @@ def publish_table(
     version = 0 if state is None else state[0] + 1
     database, short = database_and_table(spark, table)
     tag = uuid.uuid4().hex[:8]
-    location = f"{_database_location(spark, database)}/{short}/v{version:06d}-{tag}"
+    managed = info.get("Type", "").upper() == "MANAGED"
+    # A managed table's folder moves along when its entry is set aside, so the new version must not lie in it.
+    folder = f"{short}__versions" if managed else short
+    location = f"{_database_location(spark, database)}/{folder}/v{version:06d}-{tag}"
 
     observation = Observation(f"rows_written_{tag}")
     writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
@@ -432,7 +470,7 @@ def publish_table(
     if exists and same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     elif exists:
-        _replace_entry(spark, table, info.get("Type", "").upper() == "MANAGED", version, create)
+        _replace_entry(spark, table, managed, version, create)
     else:
         create()
     _set_published_state(spark, name, version, rows_written)
@@ -488,8 +526,8 @@ def append_table(
 ) -> WriteResult:
     """Add the rows of ``df`` to an existing table and record the load.
 
-    The new files are committed by Spark as one job: either all of them
-    become visible or none do.  ``before_commit(version)`` runs first, with
+    Spark moves the new files into the table one by one, so a crash at that moment can leave a part of them;
+    :func:`add_load` shows all rows or none.  ``before_commit(version)`` runs first, with
     the version number this append will take.
     """
     spark = df.sparkSession

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
-from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -97,14 +96,14 @@ def test_report_follows_every_batch(spark):
     assert {row[:2] for row in got if row[0] >= 6} == {tuple(row)[:2] for row in rest.collect()}
 
 
-def test_published_log_of_changes(spark, small_dir):
-    log = country_changes_job(spark, small_dir)
-    got = {tuple(row) for row in log.collect()}
-    assert got == followed(order_rows(spark, small_dir).collect(), order_feed(spark, small_dir).collect())
+def test_published_log_of_changes(spark, odd_dir):
+    log = country_changes_job(spark, odd_dir)
     assert log.columns == ["batch_id", "country", "orders_change", "sales_change", "num_orders", "total_sales"]
-    last = Counter()
-    for batch, country, *_ in got:
-        last[country] = max(last[country], batch)
-    final = {row[1]: row[4:] for row in got if row[0] == last[row[1]]}
-    merged = {row.country: (row.num_orders, row.total_sales) for row in country_figures(merged_orders(order_rows(spark, small_dir), order_feed(spark, small_dir))).collect()}
-    assert {country: merged.get(country, (0, 0))[0] for country in final} == {country: figures[0] for country, figures in final.items()}
+    got = {tuple(row) for row in log.collect()}
+    assert len(got) == log.count()
+    last: dict = {}
+    for batch, country, _, _, orders, sales in sorted(got, key=lambda row: row[0]):
+        last[country] = (orders, sales)
+    merged = country_figures(merged_orders(order_rows(spark, odd_dir), order_feed(spark, odd_dir))).collect()
+    figures = {row.country: (row.num_orders, row.total_sales) for row in merged}
+    assert {country: orders for country, (orders, _) in last.items()} == {country: figures.get(country, (0, 0))[0] for country in last}

@@ -169,7 +169,7 @@ def test_overwrites_of_other_formats_managed_and_partitioned_tables(spark):
 
     rows.write.saveAsTable(f"{database}.managed")
     T.write_table(rows.select("order_id"), f"{database}.managed")
-    assert spark.table(f"{database}.managed").columns == ["order_id"]
+    assert spark.table(f"{database}.managed").columns == ["order_id"] and spark.table(f"{database}.managed").count() == 10
     kept = [t.name for t in spark.catalog.listTables(database) if t.name.startswith("managed__before")]
     assert len(kept) == 1 and spark.table(f"{database}.{kept[0]}").count() == 10
 
@@ -180,6 +180,25 @@ def test_overwrites_of_other_formats_managed_and_partitioned_tables(spark):
     assert spark.table(f"{database}.parts").count() == 2
 
 
+def test_a_table_set_aside_by_a_killed_overwrite_comes_back(spark):
+    database = T.fresh_database(spark)
+    for managed in (False, True):
+        target = f"{database}.{'managed' if managed else 'published'}"
+        if managed:
+            sample(spark).write.saveAsTable(target)
+        else:
+            T.write_table(sample(spark), target)
+        # What a process leaves that is killed before it creates the new entry.
+        spark.sql(f"ALTER TABLE {target} RENAME TO {target}__before_v000001_0123abcd")
+        assert T.read_table(spark, target).count() == 10
+        spark.sql(f"ALTER TABLE {target} RENAME TO {target}__before_v000001_0123abcd")
+        T.write_table(sample(spark).select("order_id").limit(4), target)
+        assert T.read_table(spark, target).count() == 4 and T.read_table(spark, target).columns == ["order_id"]
+        # A table that was dropped stays away, though the managed one it replaced is still there.
+        spark.sql(f"DROP TABLE {target}")
+        assert not T.restore_interrupted(spark, target)
+
+
 def test_a_failed_change_of_schema_keeps_the_old_table(spark, monkeypatch):
     target = f"{T.fresh_database(spark)}.orders"
     T.write_table(sample(spark), target)
