@@ -15,11 +15,12 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyspark.schema import RAW_COLUMNS
+from tallyspark.session import checkpoint_root
 from tallyspark.sources.folder import order_rows
 
 # Fields the revenue reports cannot do without, in the order reasons are listed.
@@ -92,18 +93,65 @@ def text_variants(df: DataFrame, columns: Sequence[str] = ("category", "country"
     return spelled.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("column_name", "spelling")))
 
 
-def price_outliers(df: DataFrame, factor: int = 10) -> DataFrame:
-    """Rows whose unit price is more than ``factor`` times above or below the product's usual price.
+def similar_spellings(df: DataFrame, columns: Sequence[str] = ("product_name", "category", "country")) -> DataFrame:
+    """Pairs of shared spellings in a column that are one character apart: added, removed or replaced.
 
-    The usual price is the product's median: the smallest price that at least half of its
-    prices do not exceed.  It is found on the counts per product and price.
+    Two texts are that close if they become equal when one character is taken out of both at the
+    same place, or of the longer one.  So texts meet in a join on hashes of themselves and of their shortened
+    forms, never all with all.  ``rows_a`` and ``rows_b`` count the rows of each spelling.
+    """
+    checkpoint_root(df.sparkSession)
+    spelled = text_variants(df, columns).groupBy("column_name", "spelling").agg(F.sum("row_count").alias("rows"))
+    spelled = spelled.withColumn("id", F.xxhash64("spelling")).checkpoint()
+    text, length = F.col("spelling"), F.length("spelling")
+    places = F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
+    without = F.transform(places, lambda i: F.xxhash64(F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))))
+    # Only hashes are multiplied and joined; long texts stay behind.
+    shortened = spelled.select("column_name", "id", F.posexplode(without).alias("place", "key"))
+    other = shortened.withColumnRenamed("id", "other")
+    replaced = shortened.join(other, ["column_name", "place", "key"]).where("id < other").select("column_name", "id", "other")
+    longer = shortened.select("column_name", "id", F.col("key").alias("other")).distinct()
+    removed = longer.join(spelled.select("column_name", F.col("id").alias("other")), ["column_name", "other"], "left_semi")
+    pairs = replaced.unionByName(removed).distinct()
+    for key, side in (("id", "one"), ("other", "two")):
+        sides = spelled.select("column_name", F.col("id").alias(key), F.struct("spelling", "rows").alias(side))
+        pairs = pairs.join(sides, ["column_name", key])
+    near = pairs.where(F.levenshtein("one.spelling", "two.spelling", 1) == 1)
+    near = near.select("column_name", F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+    return near.select(
+        "column_name", F.col("a.spelling").alias("spelling_a"), F.col("b.spelling").alias("spelling_b"),
+        F.col("a.rows").alias("rows_a"), F.col("b.rows").alias("rows_b"),
+    )
+
+
+PRICE_FACTOR = 10
+
+
+def usual_prices(df: DataFrame) -> DataFrame:
+    """``product_name, usual_price``: each product's median, the smallest price that at least half of its prices do not exceed.
+
+    It is found on the counts per product and price.
     """
     prices = df.where("price is not null and product_name is not null").groupBy("product_name", "price").agg(F.count(F.lit(1)).alias("n"))
     product = Window.partitionBy("product_name")
     running = prices.withColumn("up_to", F.sum("n").over(product.orderBy("price"))).withColumn("all", F.sum("n").over(product))
-    usual = running.where("2 * up_to >= all").groupBy("product_name").agg(F.min("price").alias("usual_price"))
-    far = (F.col("price") > factor * F.col("usual_price")) | (F.col("price") * factor < F.col("usual_price"))
-    return df.join(usual, "product_name").where(far).select(*df.columns, "usual_price")
+    return running.where("2 * up_to >= all").groupBy("product_name").agg(F.min("price").alias("usual_price"))
+
+
+def far_from_usual(factor: int = PRICE_FACTOR) -> Column:
+    """Whether ``price`` is more than ``factor`` times above or below ``usual_price``."""
+    return (F.col("price") > factor * F.col("usual_price")) | (F.col("price") * factor < F.col("usual_price"))
+
+
+def price_outliers(df: DataFrame, factor: int = PRICE_FACTOR) -> DataFrame:
+    """Rows whose unit price is more than ``factor`` times above or below the product's usual price."""
+    return df.join(usual_prices(df), "product_name").where(far_from_usual(factor)).select(*df.columns, "usual_price")
+
+
+def without_price_outliers(df: DataFrame, factor: int = PRICE_FACTOR) -> DataFrame:
+    """The rows that :func:`price_outliers` doesn't list."""
+    kept = df.join(usual_prices(df), "product_name", "left").where(~F.coalesce(far_from_usual(factor), F.lit(False)))
+    return kept.select(*df.columns)
 
 
 # Jobs over a folder of Parquet tables ------------------------------------------------------
@@ -124,6 +172,11 @@ def price_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_outliers(order_rows(spark, folder))
 
 
+def similar_spellings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product, category and country spellings of the raw table that are one character apart."""
+    return similar_spellings(order_rows(spark, folder))
+
+
 # Expected results as DuckDB SQL over the raw table, for tests ---------------------------
 
 DISTINCT_ROWS_SQL = """

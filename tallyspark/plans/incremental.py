@@ -171,3 +171,18 @@ def merge_feed(
         return write_table(result, table, operation="MERGE", history_table=history_table, before_switch=log)
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)
+
+
+def reload_period(
+    spark: SparkSession, orders: DataFrame, table: str, first_day: _dt.date, last_day: _dt.date,
+    config: TierConfig = DEFAULT_TIERS, history_table: str | None = None,
+) -> WriteResult:
+    """Replace the rows of ``table`` dated in a period, both days included, by those of the raw ``orders`` dated in it.
+
+    All other rows stay as they are, undated ones included.  The result is published as a new version, so a
+    reload that fails leaves the table unchanged.
+    """
+    dated = F.coalesce(F.col("order_date").between(first_day, last_day), F.lit(False))
+    kept = spark.table(qualified_name(table)).where(~dated)
+    corrected = enrich(orders.where(dated).select(*RAW_COLUMNS), config, _dt.datetime.now(_dt.timezone.utc))
+    return write_table(kept.unionByName(corrected.select(*kept.columns)), table, operation="RELOAD", history_table=history_table)

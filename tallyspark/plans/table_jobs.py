@@ -8,15 +8,18 @@ targets with :func:`tallyspark.sources.tables.write_table`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import quality
+from tallyspark.operators.changes import merged_orders
 from tallyspark.operators.feed import order_history
 from tallyspark.operators.reports import sales_by_country
 from tallyspark.operators.enrich import enrich, order_lines
 from tallyspark.plans.etl_job import run_pipeline
-from tallyspark.plans.incremental import append_feed, merge_feed, with_load_column
+from tallyspark.plans.incremental import append_feed, merge_feed, reload_period, with_load_column
 from tallyspark.sources import csv_upload
 from tallyspark.sources.clustering import clustered
 from tallyspark.sources.folder import load_audit, order_feed, order_rows, table_path, upload_lines
@@ -168,6 +171,18 @@ def merged_sales_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_by_country(read_table(spark, _merged_target(spark, folder)))
 
 
+RELOADED_PERIOD = (dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+
+
+def period_reload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial load, then one quarter replaced by its orders as the feed has corrected them."""
+    target = f"{fresh_database(spark)}.sales_enriched"
+    orders = order_rows(spark, folder)
+    write_table(enrich(orders), target)
+    reload_period(spark, merged_orders(orders, order_feed(spark, folder)), target, *RELOADED_PERIOD)
+    return read_table(spark, target)
+
+
 def order_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every version of each order with the feed batches between which it held."""
     target = f"{fresh_database(spark)}.order_history"

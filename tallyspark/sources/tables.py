@@ -260,7 +260,8 @@ def add_load(
     info = _table_info(spark, name)
     state = _published_state(spark, table, name, True, history_table)
     version = 0 if state is None else state[0] + 1
-    location = f"{info['Location'].rstrip('/')}-loads/{load_id}"
+    # A folder of its own for every attempt: a stopped one may have left files.
+    location = f"{info['Location'].rstrip('/')}-loads/{load_id}-{uuid.uuid4().hex[:8]}"
     observation = Observation(f"rows_appended_{load_id[:8]}")
     rows = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     rows.write.format(info["Provider"]).mode("errorifexists").save(location)

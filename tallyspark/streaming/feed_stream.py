@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyspark.config import DEFAULT_TIERS, TierConfig
 from tallyspark.operators.enrich import enrich
@@ -31,8 +32,8 @@ from tallyspark.sources.folder import ANY_AGE
 from tallyspark.sources.tables import publish_table, read_table
 
 
-FINISHED_AFTER = 100_000  # a batch is finished once ids this much higher have arrived
-CLOCK_START = 4_000_000_000  # seconds; a watermark starts at 0 and rows at or before it would be dropped
+BATCHES_TOGETHER = 100_000  # batch ids whose rows lie in one partition of a folder without re-deliveries
+BATCH_RANGE = "batch_range"
 
 
 def _trigger(writer, trigger: dict | None):
@@ -74,18 +75,24 @@ def start_feed_enrichment(
     return _trigger(writer, trigger).start(target)
 
 
-def distinct_deliveries(stream: DataFrame, finished_after: int = FINISHED_AFTER) -> DataFrame:
-    """The rows of a feed stream without re-deliveries: of rows equal in all ten columns the first stays.
+def append_new_deliveries(rows: DataFrame, target: str, batches_together: int = BATCHES_TOGETHER) -> None:
+    """Append the distinct rows that ``target`` doesn't hold yet, compared in all ten columns.
 
-    Copies share a batch, so the stream remembers rows only until batches with ids
-    ``finished_after`` higher have arrived.  The watermark runs on the batch id, taken as seconds;
-    late arrival times and order dates don't matter.  Batches must come in order of
-    their ids up to that distance: Spark drops the rows of older ones and reports their
-    number as ``numRowsDroppedByWatermark`` in the stream's progress.
+    Copies share a batch, so only the part of the target with the same range of batch ids is read.
+    Running this twice adds nothing, and after a crash it adds what was missing.
     """
-    clock = stream.withColumn("batch_clock", F.timestamp_seconds(F.col("batch_id") + CLOCK_START))
-    clock = clock.withWatermark("batch_clock", f"{finished_after} seconds")
-    return clock.dropDuplicates([*FEED_COLUMNS, "batch_clock"]).select(*FEED_COLUMNS)
+    spark = rows.sparkSession
+    keyed = rows.withColumn(BATCH_RANGE, F.coalesce(F.floor(F.col("batch_id") / batches_together), F.lit(-1)))
+    ranges = [row[0] for row in keyed.select(BATCH_RANGE).distinct().collect()]
+    known = spark.read.schema(keyed.schema).parquet(target).where(F.col(BATCH_RANGE).isin(ranges))
+    both = keyed.withColumn("known", F.lit(0)).unionByName(known.withColumn("known", F.lit(1)))
+    new = both.groupBy(*keyed.columns).agg(F.max("known").alias("known")).where("known = 0").drop("known")
+    new.write.mode("append").partitionBy(BATCH_RANGE).parquet(target)
+
+
+def read_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    """The deliveries that :func:`start_feed_dedup` has appended to ``target``."""
+    return spark.read.parquet(target).select(*FEED_COLUMNS)
 
 
 def start_feed_dedup(
@@ -93,15 +100,21 @@ def start_feed_dedup(
     source: str,
     target: str,
     checkpoint: str,
-    finished_after: int = FINISHED_AFTER,
+    batches_together: int = BATCHES_TOGETHER,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
-    """Stream the feed and append each delivered row once to the Parquet folder ``target``."""
-    rows = distinct_deliveries(read_feed_stream(spark, source, max_files_per_trigger, max_file_age), finished_after)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, trigger).start(target)
+    """Stream the feed and append each delivered row once to the Parquet folder ``target``.
+
+    Batches may come in any order and in any number of portions.  The stream itself remembers no rows: it looks
+    them up in the target, which is partitioned by ranges of ``batches_together`` batch ids.
+    """
+    stream = read_feed_stream(spark, source, max_files_per_trigger, max_file_age)
+    ranged = StructType([*FEED_SCHEMA.fields, StructField(BATCH_RANGE, LongType())])
+    spark.createDataFrame([], ranged).write.mode("append").partitionBy(BATCH_RANGE).parquet(target)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(lambda rows, _: append_new_deliveries(rows, target, batches_together)), trigger).start()
 
 
 def country_totals(stream: DataFrame) -> DataFrame:
