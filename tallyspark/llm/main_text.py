@@ -30,10 +30,14 @@ LEARNING_RATE = 0.1
 SHRINKAGE = 1e-3
 
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rb rp rt ruby s samp small span strike strong"
+    " sub sup time tt u var".split()
+    # Formulas are read as they are written, from left to right.
+    + "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace"
+    " msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD_TAGS = frozenset("script style title template noscript textarea select button svg math iframe object audio video canvas".split())
+UNREAD_TAGS = frozenset("script style title template noscript textarea select button svg iframe object audio video canvas annotation annotation-xml".split())
 # A new one of these ends an open one of its group.
 CLOSING_GROUPS = [{"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}]
 
@@ -61,6 +65,8 @@ class _BlockReader(HTMLParser):
         self.known = known
         self.blocks: list[Block] = []
         self.path = [_Element("", frozenset())]
+        self.depths: dict[str, list[int]] = {}  # by tag: where its open elements are in the path
+        self.block_depths = [0]
         self.text: list[str] = []
         self.link_characters = 0
 
@@ -74,14 +80,21 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self.link_characters, self.path[-1].above))
         self.text, self.link_characters = [], 0
 
+    def open_element(self, element: _Element) -> None:
+        self.depths.setdefault(element.tag, []).append(len(self.path))
+        if element.tag not in INLINE_TAGS:
+            self.block_depths.append(len(self.path))
+        self.path.append(element)
+
     def close_element(self, tags: set[str], stop_at_block: bool) -> None:
-        for depth in range(len(self.path) - 1, 0, -1):
-            tag = self.path[depth].tag
-            if tag in tags:
-                del self.path[depth:]
-                return
-            if stop_at_block and tag not in INLINE_TAGS:
-                return
+        """Close the innermost open element with one of the tags and all inside it; with ``stop_at_block`` not from inside another block."""
+        depth = max((depths[-1] for tag in tags if (depths := self.depths.get(tag))), default=0)
+        if depth == 0 or stop_at_block and depth < self.block_depths[-1]:
+            return
+        while len(self.path) > depth:
+            self.depths[self.path.pop().tag].pop()
+        while self.block_depths[-1] >= depth:
+            self.block_depths.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         inline = tag in INLINE_TAGS
@@ -102,7 +115,7 @@ class _BlockReader(HTMLParser):
         if self.known is not None:
             names &= self.known
         above = outer.above if names <= outer.above else outer.above | names
-        self.path.append(_Element(tag, above, outer.unread or tag in UNREAD_TAGS, outer.linked or tag == "a"))
+        self.open_element(_Element(tag, above, outer.unread or tag in UNREAD_TAGS, outer.linked or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

@@ -44,6 +44,14 @@ COMMENTS = [
     '<section class="comments"><article class="comment">{}</article></section>',
 ]
 
+TEXT_PARTS = ["<p>{}</p>"] * 8 + ["<p><b>{}<br>", "<ul><li>{}</li></ul>", "<ol><li>{}</li></ol>", "<blockquote>{}</blockquote>", "<pre>{}</pre>", "<div>{}</div>"]
+SHORT_PARTS = [
+    "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>", "<h5>{}</h5>", "<h6>{}</h6>", "<ul><li>{}</li><li>{}</li></ul>", "<ol><li>{}</li><li>{}</li><li>{}</li></ol>",
+    "<table><caption>{}</caption><thead><tr><th>{}</th><th>{}</th></tr></thead><tbody><tr><td>{}</td><td>{}</td></tr></tbody></table>",
+    "<figure><img src='/'><figcaption>{}</figcaption></figure>", "<dl><dt>{}</dt><dd>{}</dd></dl>", "<p>{}</p>",
+    "<details><summary>{}</summary>{}</details>",
+]
+
 
 def _words(source: random.Random, least: int, most: int) -> str:
     words = ["".join(source.choices(SYLLABLES, k=source.randint(1, 3))) for _ in range(source.randint(least, most))]
@@ -68,11 +76,14 @@ def _main_text(source: random.Random) -> str:
     if source.random() < 0.8:
         blocks.append(f"<h1>{MAIN_MARK}{_words(source, 1, 12).capitalize()}</h1>")
     for _ in range(source.choice([1, 2, 3, 5, 8, 13])):
-        form = source.choice(["<p>{}</p>"] * 8 + ["<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>", "<div>{}</div>"])
-        text = _words(source, 1, 6) if "h2" in form else _sentences(source, source.choice([1, 1, 2, 6]))
+        if source.random() < 0.3:
+            before, *after = source.choice(SHORT_PARTS).split("{}")
+            blocks.append(before + "".join(MAIN_MARK + _words(source, 1, 8) + source.choice(["", "."]) + markup for markup in after))
+            continue
+        text = _sentences(source, source.choice([1, 1, 2, 6]))
         if source.random() < 0.15:
             text += f" <a href='/'>{_words(source, 1, 3)}</a>."
-        blocks.append(form.format(MAIN_MARK + text))
+        blocks.append(source.choice(TEXT_PARTS).format(MAIN_MARK + text))
         if source.random() < 0.08:
             blocks.append(source.choice(ADVERTS + ASIDES + NOTICES).format(_aside_text(source)))
     return "".join(blocks)

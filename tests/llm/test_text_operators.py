@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,30 @@ def test_main_text_by_hand(spark):
     assert main_text.extract(frame.limit(0)).count() == 0
 
 
+def test_every_part_of_an_article_is_kept():
+    article = (
+        "<article><h1>Plum cake</h1><p>This cake is baked on one tray and keeps for days.</p><h3>What you need</h3><ul><li>Flour</li><li>Six plums</li></ul>"
+        "<h4>Steps</h4><ol><li>Mix the flour with the butter.</li><li>Bake it</li></ol>"
+        "<table><caption>Times</caption><tr><th>Tray</th><td>40 minutes</td></tr></table><h5>Why it works</h5>"
+        "<p>Heat grows as <math><mi>q</mi><mo>=</mo><mi>m</mi><mi>c</mi><mi>t</mi></math> says.</p><math><mi>a</mi><mo>=</mo><mn>2</mn></math>"
+        "<figure><img src='x'><figcaption>The finished cake</figcaption></figure><h6>Storing</h6><dl><dt>Cold</dt><dd>Three days</dd></dl></article>"
+    )
+    page = "<html><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/c'>Cakes</a></li></ul></nav>{}<aside><h3>More</h3><ol><li><a href='/p'>Pear pie</a></li></ol></aside><footer>&copy; us</footer></body></html>"
+    expected = [
+        "Plum cake", "This cake is baked on one tray and keeps for days.", "What you need", "Flour", "Six plums", "Steps", "Mix the flour with the butter.",
+        "Bake it", "Times", "Tray", "40 minutes", "Why it works", "Heat grows as q=mct says.", "a=2", "The finished cake", "Storing", "Cold", "Three days",
+    ]
+    assert main_text.main_text(page.format(article), main_text.default_model()).split("\n\n") == expected
+
+
+def test_pages_of_unclosed_tags_take_time_in_proportion():
+    model = main_text.default_model()
+    for part in ("<div>x</p>", "<p><div><b>x<p>y</p>", "<li><section><i>x</b></td>", "</div></p>x<td>"):
+        began = time.monotonic()
+        main_text.main_text(part * (2_000_000 // len(part)), model)
+        assert time.monotonic() - began < 30
+
+
 def test_viterbi_equals_trying_all_labels():
     from itertools import product
 
