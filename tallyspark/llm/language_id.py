@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
 from tallyspark.llm.batches import map_columns
-from tallyspark.llm.tables import written
+from tallyspark.llm.tables import within_share, written
 from tallyspark.sources.folder import read_folder_table
 
 PROFILE_LENGTH = 300
 LONGEST_GRAM = 3
-TRAINING_ROWS_PER_LANGUAGE = 400
+TRAINING_ROWS_PER_LANGUAGE = 400  # about
 UNDETERMINED = "und"
 LETTER_BITS = 21  # enough for any code point
 CHUNK = 1 << 20
@@ -65,17 +65,14 @@ def top_grams(grams: np.ndarray, counts: np.ndarray, length: int = PROFILE_LENGT
 def learn_profiles(texts: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Rank-order profile per language from ``doc_id, text, lang``.
 
-    N-grams are counted on at most ``rows_per_language`` texts of each language,
-    taken by hash; the counts are added up in Spark and only the profiles reach
+    N-grams are counted on about ``rows_per_language`` texts of each language (all, if
+    fewer), taken by hash; the counts are added up in Spark and only the profiles reach
     the driver.
     """
     labelled = texts.where("text is not null and lang is not null")
-    # Only ids and languages are ranked; the rank limit is applied before the shuffle.
-    ranked = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")).withColumn(
-        "n", F.expr("row_number() over (partition by lang order by h, doc_id)")
-    )
-    chosen = written(ranked.where(F.col("n") <= rows_per_language).select("lang", "doc_id").distinct(), "language-sample")
-    sample = labelled.select("lang", "doc_id", "text").join(chosen, ["lang", "doc_id"]).select("lang", "text")
+    sizes = written(labelled.groupBy("lang").agg(F.count("*").alias("language_rows")), "language-sizes")
+    sample = labelled.select("lang", "doc_id", "text").join(sizes, "lang")
+    sample = sample.where(within_share(rows_per_language / F.col("language_rows"), "doc_id")).select("lang", "text")
 
     def start() -> Callable:
         def count(texts: list[str]) -> list[list]:

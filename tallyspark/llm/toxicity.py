@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from tallyspark.llm.batches import map_columns
+from tallyspark.llm.tables import within_share
 from tallyspark.sources.folder import read_folder_table
 
 TRAINING_TEXTS = 2_000  # of each class at most
@@ -169,7 +170,9 @@ def learn_from_tables(docs: DataFrame, labels: DataFrame, texts_per_class: int =
         return None
     chosen = None
     for label in (0, 1):
-        own = known.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class)
+        # Twice the share needed, so that only a bounded number of rows is ordered.
+        few = known.where((F.col("toxic") == label) & within_share(F.lit(2 * texts_per_class / shares[label]), "doc_id"))
+        own = few.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_per_class)
         chosen = own if chosen is None else chosen.unionByName(own)
     # At most 2 * texts_per_class ids and labels are broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= TRAINING_TEXT_CHARACTERS)

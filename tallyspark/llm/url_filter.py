@@ -89,12 +89,16 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", ur
     share of a key sample; rules may be as many as the URLs.
     """
     spark = urls.sparkSession
-    keyed = urls.select(F.col(id_column).alias("row_id"), url_host(url_column).alias("host"), url_path(url_column).alias("path"))
-    keyed = keyed.withColumn("key", reversed_host("host"))
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        parts = rows.select(F.col(id_column).alias("row_id"), url_host(url_column).alias("host"), url_path(url_column).alias("path"))
+        return parts.withColumn("key", reversed_host("host"))
+
+    keyed = with_keys(urls)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Cut points from a bounded sample of keys, as a range partitioner takes them.
-    sample = keyed.select("key", F.xxhash64("row_id", "path").alias("h")).orderBy("h", "key").limit(KEYS_PER_RANGE * ranges)
-    keys = sorted(row.key for row in sample.collect())
+    # Cut points from a sample of about KEYS_PER_RANGE keys a range, however many rows and tasks there are.
+    share = min(1.0, KEYS_PER_RANGE * ranges / max(1, urls.count()))
+    keys = sorted(row.key for row in with_keys(urls.sample(share, seed=0)).select("key").collect())
     cuts = keys[KEYS_PER_RANGE::KEYS_PER_RANGE]
 
     @F.pandas_udf("int")

@@ -158,6 +158,20 @@ def test_benchmark_items_are_found_where_brute_force_finds_them(spark):
     assert decontamination.find_items(frame.limit(0), benchmark).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = ["Capital of France?", "Yes!", "why not", "春天来了花园里开满了红色的小花", None, "?!", "one two three four five six seven eight nine ten"]
+    benchmark = spark.createDataFrame([(i, text) for i, text in enumerate(items)], "item_id long, text string")
+    docs = [
+        "Name the capital, of France", "the capital of the France", "yes", "Yes, and why not today", "Why not?", "他说春天来了花园里开满了红色的小花很好看",
+        "他说春天来了花园里开满了白色的小花很好看", "春天的花园", None, "", "one two three four five six seven eight nine ten",
+    ]
+    frame = spark.createDataFrame([(i, text) for i, text in enumerate(docs)], "doc_id long, text string")
+    rows = decontamination.find_items(frame, benchmark).collect()
+    assert {(row.doc_id, row.item_id, row.edits) for row in rows} == {(0, 0, 0), (2, 1, 0), (4, 2, 0), (5, 3, 0), (6, 3, 1), (10, 6, 0)}
+    assert min(row.recall for row in rows) >= decontamination.TARGET_RECALL
+    assert [row.doc_id for row in decontamination.without_items(frame, benchmark).collect()] == [1, 3, 7, 8, 9]
+
+
 def test_benchmark_items_are_found_without_their_opening_or_ending(spark):
     source = random.Random(11)
     vocabulary = ["".join(source.choices("abcdefgh", k=3)) for _ in range(400)]
