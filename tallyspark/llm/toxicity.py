@@ -5,6 +5,8 @@ trained on the wording typical of toxic text.  Ordinary words come out equally l
 wording that toxic texts repeat is shorter under the second.  A text is cut into
 windows of a few words, each is compressed under both, and the bytes saved per word are
 turned into a probability by a calibration on labelled texts kept out of the dictionaries.
+This is done for the whole text and for the stretch where most is saved, so that a toxic passage
+counts however long the text around it is.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ TOXIC_BYTES = 4_000
 LEAST_TRAINED_BYTES = 3_000  # a smaller trained dictionary is mostly tables, not text
 CALIBRATION_SHARE = 4  # every fourth training text
 COARSE_WINDOW, FINE_WINDOW = 16, 4  # words; neighbouring windows share one
+STRETCH = 6  # neighbouring coarse windows
 LEVEL = 12
 SIGNIFICANT = 15.1  # of a log-likelihood ratio: one in 10,000 by chance
 SMOOTHING_WORDS = 20
@@ -61,30 +64,35 @@ def _compressed_length(dictionary: bytes) -> Callable[[bytes], int]:
 
 @dataclass
 class ToxicityModel:
-    """Two dictionaries and the calibration of their difference."""
+    """Two dictionaries and the calibration of their difference, for whole texts and for stretches."""
 
     ordinary: bytes
     toxic: bytes
-    intercept: float = 0.0
-    slope: float = 1.0
+    whole: tuple[float, float] = (0.0, 1.0)  # intercept and slope
+    stretch: tuple[float, float] = (0.0, 1.0)
 
-    def saving(self, text: str | None) -> float:
-        """Bytes that toxic wording saves per hundred words, on a log scale.
+    def savings(self, text: str | None) -> tuple[float, float]:
+        """Bytes that toxic wording saves per hundred words, on a log scale: in the whole text and in the stretch that saves most.
 
         Wide windows in which nothing is saved are not looked at more closely.
         """
         words = _words(text or "")
         ordinary, toxic = _compressed_length(self.ordinary), _compressed_length(self.toxic + self.ordinary)
-        saved = 0
+        saved = []
         for i in range(0, len(words), COARSE_WINDOW - 1):
             part = words[i : i + COARSE_WINDOW]
             window = b" " + b" ".join(part) + b" "
-            if ordinary(window) > toxic(window):
-                saved += sum(max(0, ordinary(w) - toxic(w)) for w in _windows(part, FINE_WINDOW))
-        return math.log1p(100 * saved / (SMOOTHING_WORDS + len(words)))
+            closer = ordinary(window) > toxic(window)
+            saved.append(sum(max(0, ordinary(w) - toxic(w)) for w in _windows(part, FINE_WINDOW)) if closer else 0)
+        before = [0, *accumulate(saved)]
+        most = max(after - at for at, after in zip(before, before[STRETCH:] or before[-1:]))
+        stretch_words = min(len(words), STRETCH * (COARSE_WINDOW - 1))
+        return tuple(math.log1p(100 * n / (SMOOTHING_WORDS + size)) for n, size in ((before[-1], len(words)), (most, stretch_words)))
 
     def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.intercept + self.slope * self.saving(text)))))
+        """The higher of the two chances that the text is toxic."""
+        logits = [intercept + slope * saving for (intercept, slope), saving in zip((self.whole, self.stretch), self.savings(text))]
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, max(logits)))))
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
@@ -136,11 +144,11 @@ def learn(texts: list[tuple[str, int]], toxic_share: float) -> ToxicityModel | N
     model = ToxicityModel(_trained(samples, ORDINARY_BYTES), _trained(wording, TOXIC_BYTES))
     labels = np.array([label for _, label in kept_out], dtype=float)
     if 0 < labels.sum() < len(labels):
-        savings = np.array([model.saving(text) for text, _ in kept_out])
+        savings = np.array([model.savings(text) for text, _ in kept_out])
         weights = np.where(labels == 1, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
-        model.intercept, model.slope = _logistic(savings, labels, weights)
+        model.whole, model.stretch = (_logistic(column, labels, weights) for column in savings.T)
     else:
-        model.intercept = math.log(toxic_share / (1 - toxic_share))
+        model.whole = model.stretch = (math.log(toxic_share / (1 - toxic_share)), 1.0)
     return model
 
 

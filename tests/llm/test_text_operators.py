@@ -111,6 +111,16 @@ def test_toxicity_edge_cases(spark):
     assert toxicity.without_toxic(odd.limit(0), model).count() == 0
 
 
+def test_a_toxic_passage_in_a_long_text_is_found():
+    source = random.Random(5)
+    insults = ["vile", "dolt", "rotten", "oaf", "stinking", "lout"]
+    plain = [[("".join(source.choices(["ba", "lo", "mi", "ter", "un", "gra"], k=3))) for _ in range(60)] for _ in range(400)]
+    toxic = lambda words: " ".join(w if i % 3 else source.choice(insults) for i, w in enumerate(words))
+    model = toxicity.learn([(toxic(w), 1) if i % 3 == 0 else (" ".join(w), 0) for i, w in enumerate(plain[:350])], 0.3)
+    long = " ".join(" ".join(words) for words in plain[350:] * 3)
+    assert model.score(long) < 0.5 <= model.score(f"{long} {toxic(plain[350])} {long}")
+
+
 @pytest.mark.xfail(strict=True, reason="a text that only repeats one short phrase compresses well without the toxic dictionary too")
 def test_a_repeated_short_insult_is_toxic():
     source = random.Random(5)
