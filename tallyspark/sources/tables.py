@@ -277,6 +277,32 @@ def add_load(
     return result
 
 
+def take_back_load(spark: SparkSession, table: str, load_id: str) -> None:
+    """Stop showing the load ``load_id`` of a table partitioned by load, if it shows it.  Its files stay."""
+    name = qualified_name(table)
+    if load_id not in published_loads(spark, table):
+        return
+    state = _published_state(spark, table, name, True, None)
+    rows = spark.table(name).where(F.col(LOAD_COLUMN) == load_id).count()
+    spark.sql(f"ALTER TABLE {name} DROP PARTITION ({LOAD_COLUMN} = {sql_literal(load_id)})")
+    if state is not None:
+        _set_published_state(spark, name, state[0], None if state[1] is None else state[1] - rows)
+    spark.catalog.refreshTable(name)
+
+
+def put_load(df: DataFrame, table: str, load_id: str) -> WriteResult:
+    """Make ``df`` the load ``load_id`` of ``table``, in place of what an earlier attempt at that load added.
+
+    The first load creates the table, partitioned by load.
+    """
+    spark = df.sparkSession
+    restore_interrupted(spark, table)
+    if not spark.catalog.tableExists(qualified_name(table)):
+        return write_table(df.withColumn(LOAD_COLUMN, F.lit(load_id)), table, partition_by=[LOAD_COLUMN])
+    take_back_load(spark, table, load_id)
+    return add_load(df, table, load_id)
+
+
 def _set_published_state(spark: SparkSession, name: str, version: int, rows: int | None) -> None:
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES "
