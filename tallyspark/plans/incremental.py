@@ -29,6 +29,7 @@ from tallyspark.operators.enrich import enrich
 from tallyspark.operators.feed import upsert_orders, without_outdated
 from tallyspark.schema import ENRICHED_COLUMNS, RAW_COLUMNS
 from tallyspark.session import checkpoint_root
+from tallyspark.sources.ranges import RANGE_COLUMN, range_width, touched_ranges, write_ranges
 from tallyspark.sources.tables import (
     LOAD_COLUMN,
     WriteResult,
@@ -38,6 +39,7 @@ from tallyspark.sources.tables import (
     published_loads,
     qualified_name,
     quote_ident,
+    read_table,
     write_table,
 )
 
@@ -148,8 +150,9 @@ def merge_feed(
 ) -> list[WriteResult]:
     """Upsert every pending feed batch into ``table`` by order id; one result per merge.
 
-    Each merge writes the merged rows as a new version of the table, so the
-    previous version stays readable until the new one is complete.
+    Each merge publishes a new version of the table, and the previous one stays readable until
+    the new one is complete.  A table made by :func:`tallyspark.sources.ranges.write_ranges` has only the ranges
+    of order ids rewritten that the feed touches; any other table is rewritten as a whole.
     """
     ledger, orders = ledger or ledger_table_for(spark, table), merged_orders_for(spark, table)
 
@@ -159,7 +162,11 @@ def merge_feed(
             # Versions recorded by a merge that never became visible belong to batches not applied.
             merged = spark.table(orders).where(F.col("table_name") == history_name(spark, table))
             rows = without_outdated(rows, merged.join(applied, "batch_id", "left_semi"))
-        current = spark.table(qualified_name(table))
+        current = read_table(spark, table)
+        width = range_width(spark, table)
+        if width is not None:
+            touched = touched_ranges(rows, "order_id", width)
+            current = current.where(F.col(RANGE_COLUMN).isin(touched))
         result = upsert_orders(current, rows, config, _dt.datetime.now(_dt.timezone.utc))
 
         def log(_: int, location: str) -> None:
@@ -168,6 +175,8 @@ def merge_feed(
             record_load(latest.select("order_id", "v.*"), table, load_id, orders)
             record_load(applied.unionByName(batches).distinct(), table, load_id, ledger)
 
+        if width is not None:
+            return write_ranges(result, table, "order_id", width, touched, "MERGE", history_table, log)
         return write_table(result, table, operation="MERGE", history_table=history_table, before_switch=log)
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)

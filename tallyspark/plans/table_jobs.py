@@ -20,9 +20,11 @@ from tallyspark.operators.reports import sales_by_country
 from tallyspark.operators.enrich import enrich, order_lines
 from tallyspark.plans.etl_job import run_pipeline
 from tallyspark.plans.incremental import append_feed, merge_feed, reload_period, with_load_column
+from tallyspark.schema import ENRICHED_COLUMNS
 from tallyspark.sources import csv_upload
 from tallyspark.sources.clustering import clustered
 from tallyspark.sources.folder import load_audit, order_feed, order_rows, table_path, upload_lines
+from tallyspark.sources.ranges import write_ranges
 from tallyspark.sources.tables import (
     LOAD_COLUMN,
     describe_table,
@@ -156,14 +158,14 @@ def feed_append_job(spark: SparkSession, folder: str) -> DataFrame:
 def _merged_target(spark: SparkSession, folder: str) -> str:
     database = register_raw_table(spark, folder)
     target = f"{database}.sales_enriched"
-    write_table(enrich(read_table(spark, f"{database}.order_rows")), target)
-    merge_feed(spark, order_feed(spark, folder), target, load_period="quarter")
+    write_ranges(enrich(read_table(spark, f"{database}.order_rows")), target, "order_id")
+    merge_feed(spark, order_feed(spark, folder), target)
     return target
 
 
 def feed_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial load, then the feed's batches merged by order id, a merge per quarter."""
-    return read_table(spark, _merged_target(spark, folder))
+    """Initial load by ranges of order ids, then all waiting feed batches merged into the ranges they touch."""
+    return read_table(spark, _merged_target(spark, folder)).select(*ENRICHED_COLUMNS)
 
 
 def merged_sales_by_country_job(spark: SparkSession, folder: str) -> DataFrame:

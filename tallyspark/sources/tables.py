@@ -106,12 +106,12 @@ def database_and_table(spark: SparkSession, table: str) -> tuple[str, str]:
     return parts[-2], parts[-1]
 
 
-def _table_info(spark: SparkSession, name: str) -> dict[str, str]:
+def table_info(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     return {r["col_name"]: r["data_type"] for r in rows if r["col_name"]}
 
 
-def _database_location(spark: SparkSession, database: str) -> str:
+def database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
@@ -200,7 +200,7 @@ def _insert_history(spark: SparkSession, history: str, columns: str, group: Sequ
     spark.sql(f"INSERT INTO {history} VALUES {values}")
 
 
-def _now() -> _dt.datetime:
+def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
@@ -238,12 +238,17 @@ def published_version(spark: SparkSession, table: str, history_table: str | None
 LOAD_COLUMN = "load_id"
 
 
+# Table property naming the load that published a table whose folder stays the same from load to load.
+LOAD_PROPERTY = "tallyspark.load"
+
+
 def published_loads(spark: SparkSession, table: str) -> list[str]:
-    """Ids of the loads that ``table`` shows: its version folder's name and its load partitions."""
+    """Ids of the loads that ``table`` shows: its version folder's name, its latest merge and its load partitions."""
     name = qualified_name(table)
-    loads = [_table_info(spark, name)["Location"].rstrip("/").rsplit("/", 1)[-1]]
+    loads = [table_info(spark, name)["Location"].rstrip("/").rsplit("/", 1)[-1]]
+    loads += [row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if row["key"] == LOAD_PROPERTY]
     if LOAD_COLUMN in spark.table(name).columns:
-        loads += [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        loads += {row[0].rsplit(f"{LOAD_COLUMN}=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     return loads
 
 
@@ -257,7 +262,7 @@ def add_load(
     """
     spark = df.sparkSession
     name = qualified_name(table)
-    info = _table_info(spark, name)
+    info = table_info(spark, name)
     state = _published_state(spark, table, name, True, history_table)
     version = 0 if state is None else state[0] + 1
     # A folder of its own for every attempt: a stopped one may have left files.
@@ -269,10 +274,10 @@ def add_load(
     if before_switch is not None:
         before_switch()
     total = None if state is None or state[1] is None else state[1] + appended
-    result = WriteResult(table, version, location, appended, total, len(df.columns), _now(), "APPEND")
+    result = WriteResult(table, version, location, appended, total, len(df.columns), utc_now(), "APPEND")
     record_loads(spark, [result], history_table)
     spark.sql(f"ALTER TABLE {name} ADD PARTITION ({LOAD_COLUMN} = '{load_id}') LOCATION '{location}'")
-    _set_published_state(spark, name, version, total)
+    set_published_state(spark, name, version, total)
     spark.catalog.refreshTable(name)
     return result
 
@@ -286,7 +291,7 @@ def take_back_load(spark: SparkSession, table: str, load_id: str) -> None:
     rows = spark.table(name).where(F.col(LOAD_COLUMN) == load_id).count()
     spark.sql(f"ALTER TABLE {name} DROP PARTITION ({LOAD_COLUMN} = {sql_literal(load_id)})")
     if state is not None:
-        _set_published_state(spark, name, state[0], None if state[1] is None else state[1] - rows)
+        set_published_state(spark, name, state[0], None if state[1] is None else state[1] - rows)
     spark.catalog.refreshTable(name)
 
 
@@ -303,7 +308,7 @@ def put_load(df: DataFrame, table: str, load_id: str) -> WriteResult:
     return add_load(df, table, load_id)
 
 
-def _set_published_state(spark: SparkSession, name: str, version: int, rows: int | None) -> None:
+def set_published_state(spark: SparkSession, name: str, version: int, rows: int | None) -> None:
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES "
         f"('{VERSION_PROPERTY}' = '{version}', '{ROWS_PROPERTY}' = '{'' if rows is None else rows}')"
@@ -368,23 +373,23 @@ def restore_interrupted(spark: SparkSession, table: str) -> bool:
     return False
 
 
-def _replace_entry(spark: SparkSession, table: str, managed: bool, version: int, create: Callable[[], None]) -> None:
-    """Replace the catalog entry of ``table`` by the one that ``create`` makes.
+def replace_entry(spark: SparkSession, table: str, managed: bool, version: int, create: Callable[[str], None]) -> None:
+    """Replace the catalog entry of ``table`` by the one that ``create(name)`` makes.
 
-    The old entry is set aside under another name first and put back if ``create`` fails.
-    Afterwards it is dropped, unless it is a managed table: dropping that would delete its
-    files, so it stays under its new name for its owner to remove.  A process killed in between leaves the
+    The new entry is completed under a name of its own.  Then the old one is set aside and the
+    new one takes its name.  The old one is dropped, unless it is a managed table: dropping that would delete its
+    files, so it stays under its new name for its owner to remove.  A process killed between the two renames leaves the
     table to :func:`restore_interrupted`, which every read and write of this module calls.
     """
     database, short = database_and_table(spark, table)
-    name = qualified_name(table)
-    aside = f"{quote_ident(database)}.{quote_ident(f'{short}__before_v{version:06d}_{uuid.uuid4().hex[:8]}')}"
+    name, tag = qualified_name(table), f"v{version:06d}_{uuid.uuid4().hex[:8]}"
+    following, aside = (f"{quote_ident(database)}.{quote_ident(f'{short}__{place}_{tag}')}" for place in ("next", "before"))
+    create(following)
     spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
     try:
-        create()
+        spark.sql(f"ALTER TABLE {following} RENAME TO {quote_ident(database)}.{quote_ident(short)}")
     except BaseException:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+        spark.sql(f"ALTER TABLE {aside} RENAME TO {quote_ident(database)}.{quote_ident(short)}")
         raise
     if managed:
         spark.sql(f"ALTER TABLE {aside} SET TBLPROPERTIES ('{REPLACED_PROPERTY}' = 'true')")
@@ -414,12 +419,12 @@ def _publish_delta(
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     rows_written = int(observation.get["rows"])
-    info = _table_info(spark, name)
+    info = table_info(spark, name)
     result = WriteResult(
-        table, version, info.get("Location", ""), rows_written, rows_written, len(df.columns), _now(), operation
+        table, version, info.get("Location", ""), rows_written, rows_written, len(df.columns), utc_now(), operation
     )
     record_loads(spark, [result], history_table)
-    _set_published_state(spark, name, version, rows_written)
+    set_published_state(spark, name, version, rows_written)
     return result
 
 
@@ -448,7 +453,7 @@ def publish_table(
     name = qualified_name(table)
     restore_interrupted(spark, table)
     exists = spark.catalog.tableExists(name)
-    info = _table_info(spark, name) if exists else {}
+    info = table_info(spark, name) if exists else {}
     current_fmt = info.get("Provider", "").lower()
     fmt = (fmt or current_fmt or "parquet").lower()
     if fmt == "delta":
@@ -468,7 +473,7 @@ def publish_table(
     managed = info.get("Type", "").upper() == "MANAGED"
     # A managed table's folder moves along when its entry is set aside, so the new version must not lie in it.
     folder = f"{short}__versions" if managed else short
-    location = f"{_database_location(spark, database)}/{folder}/v{version:06d}-{tag}"
+    location = f"{database_location(spark, database)}/{folder}/v{version:06d}-{tag}"
 
     observation = Observation(f"rows_written_{tag}")
     writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
@@ -485,22 +490,22 @@ def publish_table(
     rows_written = int(observation.get["rows"])
     if before_switch is not None:
         before_switch(version, location)
-    result = WriteResult(table, version, location, rows_written, rows_written, len(df.columns), _now(), operation)
+    result = WriteResult(table, version, location, rows_written, rows_written, len(df.columns), utc_now(), operation)
     record_loads(spark, [result], history_table)
 
     partitioned = "# Partition Information" in info or bool(partition_by)
     same_layout = same_columns and current_buckets == buckets and current_fmt == fmt and not partitioned
 
-    def create() -> None:
-        _create_table(spark, name, df.schema, fmt, location, partition_by, buckets)
+    def create(entry: str) -> None:
+        _create_table(spark, entry, df.schema, fmt, location, partition_by, buckets)
 
     if exists and same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     elif exists:
-        _replace_entry(spark, table, managed, version, create)
+        replace_entry(spark, table, managed, version, create)
     else:
-        create()
-    _set_published_state(spark, name, version, rows_written)
+        create(name)
+    set_published_state(spark, name, version, rows_written)
     spark.catalog.refreshTable(name)
     return result
 
@@ -560,7 +565,7 @@ def append_table(
     spark = df.sparkSession
     name = qualified_name(table)
     target = spark.table(name)
-    info = _table_info(spark, name)
+    info = table_info(spark, name)
     state = _published_state(spark, table, name, True, history_table)
     version = 0 if state is None else state[0] + 1
     if before_commit is not None:
@@ -571,9 +576,9 @@ def append_table(
     appended = int(observation.get["rows"])
     # Rows after the write: the last known total plus this append, when known.
     total = None if state is None or state[1] is None else int(state[1]) + appended
-    result = WriteResult(table, version, info["Location"], appended, total, len(target.columns), _now(), operation)
+    result = WriteResult(table, version, info["Location"], appended, total, len(target.columns), utc_now(), operation)
     record_loads(spark, [result], history_table)
-    _set_published_state(spark, name, version, total)
+    set_published_state(spark, name, version, total)
     spark.catalog.refreshTable(name)
     return result
 

@@ -118,7 +118,7 @@ def test_bucketed_table_keeps_its_buckets(spark, database):
     target = f"{database}.sales"
     T.write_table(enrich(sample(spark)), target, bucket_by=(4, ["order_id"]))
     T.write_table(enrich(edge(spark)), target)
-    info = T._table_info(spark, T.qualified_name(target))
+    info = T.table_info(spark, T.qualified_name(target))
     assert T._bucket_spec(info) == (4, ("order_id",))
     T.append_table(enrich(sample(spark)), target)
     assert spark.table(target).count() == 17
