@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.sales import total_amount
-from tallyspark.session import checkpoint_root
+from tallyspark.session import work_folder
 from tallyspark.sources.folder import order_rows
 from tallyspark.sources.tables import fresh_database, read_table, write_table
 
 WALK_IN_ACCOUNT = 1000  # stands for all buyers without an account
 SKETCH_SIZE = 14  # binary logarithm of a sketch's registers; standard error about 0.8 percent
 LEAST_SHARE = Fraction(1, 5000)
-SEARCH_PARTS = 4  # parts per core into which the search for product sets is divided
 
 
 def buying_streaks(orders: DataFrame) -> DataFrame:
@@ -61,27 +60,54 @@ def frequent_product_sets(orders: DataFrame, least_share: Fraction = LEAST_SHARE
     named = orders.where("product_name is not null")
     alone = F.coalesce(F.col("customer_id") == WALK_IN_ACCOUNT, F.lit(True)) | F.col("order_date").isNull()
     month = F.trunc("order_date", "month")
-    shared = named.where(~alone).select("customer_id", month.alias("month"), "product_name").distinct()
-    products = named.where(alone).select("product_name").unionByName(shared.select("product_name"))
+    basket = ["customer_id", month.alias("month")]
+    shared = _stored(named.where(~alone).groupBy(*basket).agg(F.collect_set("product_name").alias("items")))
+    products = named.where(alone).select("product_name").unionByName(shared.select(F.explode("items").alias("product_name")))
     singles = products.groupBy("product_name").agg(F.count(F.lit(1)).alias("baskets"))
-    total = named.where(alone).count() + shared.select("customer_id", "month").distinct().count()
+    total = named.where(alone).count() + shared.count()
     least = max(1, -(-total * least_share.numerator // least_share.denominator))
-    frequent = singles.where(F.col("baskets") >= least)
+    frequent = _stored(singles.where(F.col("baskets") >= least))
     found = frequent.select(F.array("product_name").alias("products"), "baskets")
     # A set is at most as frequent as each of its products, so the others can be left out of the search.
-    spark = orders.sparkSession
-    checkpoint_root(spark)
-    searched = shared.join(frequent.select("product_name"), "product_name", "left_semi").groupBy("customer_id", "month")
-    baskets = searched.agg(F.collect_set("product_name").alias("items")).where(F.size("items") > 1).select("items").checkpoint()
-    several = baskets.count()
-    if several >= least:
-        # The share lies half a basket below the limit, so that rounding can't lose a set exactly at it.
-        search = FPGrowth(minSupport=(least - 0.5) / several, numPartitions=SEARCH_PARTS * spark.sparkContext.defaultParallelism)
-        sets = search.fit(baskets).freqItemsets.where(F.size("items") > 1)
-        found = found.unionByName(sets.select(F.array_sort("items").alias("products"), F.col("freq").alias("baskets")))
+    several = shared.where(F.size("items") > 1).select("customer_id", "month", F.explode("items").alias("product_name"))
+    searched = several.join(frequent.select("product_name"), "product_name", "left_semi").groupBy("customer_id", "month")
+    baskets = searched.agg(F.array_sort(F.collect_list("product_name")).alias("items")).where(F.size("items") > 1).select("items")
+    for sets in larger_sets(baskets, least):
+        found = found.unionByName(sets.select(F.array_append("others", F.col("last")).alias("products"), "baskets"))
     return found.withColumn("share", F.col("baskets") / F.lit(total))
 
 
+def larger_sets(baskets: DataFrame, least: int) -> Iterator[DataFrame]:
+    """The sets of two, three and more products that at least ``least`` baskets hold: ``others, last, baskets``, size by size.
+
+    ``baskets`` has the sorted, distinct ``items`` of each.  A basket is followed as one row for each frequent set in it, with the products
+    that may follow that set.  So the sets of each size are counted in an aggregation that combines before the shuffle and can spill, and no
+    task builds a structure over many baskets.
+    """
+    rows = _stored(baskets.select(F.array().cast("array<string>").alias("others"), F.col("items").alias("next")))
+    while True:
+        places = rows.select("others", "next", F.posexplode("next").alias("place", "last")).where(F.col("place") + 1 < F.size("next"))
+        places = places.select(
+            F.array_append("others", F.col("last")).alias("others"), F.slice("next", F.col("place") + 2, F.size("next")).alias("next")
+        )
+        counted = places.select("others", F.explode("next").alias("last")).groupBy("others", "last").agg(F.count(F.lit(1)).alias("baskets"))
+        sets = _stored(counted.where(F.col("baskets") >= least))
+        if sets.isEmpty():
+            return
+        yield sets
+        # A set can only grow by products that are frequent together with all but its last one.
+        follow = sets.groupBy("others").agg(F.collect_list("last").alias("frequent"))
+        kept = places.join(follow, "others").select("others", F.array_intersect("next", "frequent").alias("next"))
+        rows = _stored(kept.where(F.size("next") > 1))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read from the shared work folder."""
+    path = work_folder(rows.sparkSession, "product-sets")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # Jobs over a folder of Parquet tables ------------------------------------------------------
 
 

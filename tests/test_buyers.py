@@ -70,6 +70,13 @@ def test_product_sets(spark, share):
     assert len(got) == len(expected) and {(tuple(row.products), row.baskets, row.share) for row in got} == expected
 
 
+def test_larger_sets_come_size_by_size(spark):
+    baskets = [(["a", "b", "c"],), (["a", "b", "c", "d"],), (["a", "d"],)]
+    rows = spark.createDataFrame(baskets, "items array<string>")
+    sizes = [{("".join([*row.others, row.last]), row.baskets) for row in sets.collect()} for sets in buyers.larger_sets(rows, 2)]
+    assert sizes == [{("ab", 2), ("ac", 2), ("bc", 2), ("ad", 2)}, {("abc", 2)}]
+
+
 def test_no_baskets(spark):
     assert buyers.frequent_product_sets(spark.createDataFrame([], RAW_SALES_SCHEMA)).count() == 0
 
