@@ -29,7 +29,7 @@ from tallyspark.operators.enrich import enrich
 from tallyspark.operators.feed import upsert_orders, without_outdated
 from tallyspark.schema import ENRICHED_COLUMNS, RAW_COLUMNS
 from tallyspark.session import checkpoint_root
-from tallyspark.sources.ranges import RANGE_COLUMN, range_width, touched_ranges, write_ranges
+from tallyspark.sources.ranges import RANGE_COLUMN, by_range, range_width, touched_ranges, write_ranges
 from tallyspark.sources.tables import (
     LOAD_COLUMN,
     WriteResult,
@@ -163,11 +163,13 @@ def merge_feed(
             merged = spark.table(orders).where(F.col("table_name") == history_name(spark, table))
             rows = without_outdated(rows, merged.join(applied, "batch_id", "left_semi"))
         current = read_table(spark, table)
-        width = range_width(spark, table)
-        if width is not None:
+        width, at = range_width(spark, table), _dt.datetime.now(_dt.timezone.utc)
+        if width is None:
+            result = upsert_orders(current, rows, config, at)
+        else:
             touched = touched_ranges(rows, "order_id", width)
             current = current.where(F.col(RANGE_COLUMN).isin(touched))
-        result = upsert_orders(current, rows, config, _dt.datetime.now(_dt.timezone.utc))
+            result = upsert_orders(current, rows, config, at, lambda moved: by_range(moved, "order_id", width))
 
         def log(_: int, location: str) -> None:
             load_id = location.rsplit("/", 1)[-1]
@@ -176,7 +178,7 @@ def merge_feed(
             record_load(applied.unionByName(batches).distinct(), table, load_id, ledger)
 
         if width is not None:
-            return write_ranges(result, table, "order_id", width, touched, "MERGE", history_table, log)
+            return write_ranges(result, table, "order_id", width, touched, "MERGE", history_table, log, placed=True)
         return write_table(result, table, operation="MERGE", history_table=history_table, before_switch=log)
 
     return _run_loads(spark, feed, table, load_period, ledger, apply)

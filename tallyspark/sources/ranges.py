@@ -24,6 +24,7 @@ from tallyspark.sources.tables import (
     WriteResult,
     database_and_table,
     database_location,
+    open_files,
     published_state,
     qualified_name,
     quote_ident,
@@ -41,6 +42,7 @@ NO_KEY = "none"
 IDS_PER_RANGE = 1_000_000  # at least
 MOST_RANGES = 1_000  # of a table's first write
 PARTITIONS_A_STATEMENT = 500
+FILES_A_RANGE = 4
 
 
 def range_of(key: str, width: int) -> Column:
@@ -68,16 +70,29 @@ def range_width(spark: SparkSession, table: str) -> int | None:
     return int(properties[WIDTH_PROPERTY]) if WIDTH_PROPERTY in properties else None
 
 
+def by_range(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """``rows`` with those of a range in few tasks; Spark splits a range that is much larger than the others."""
+    return rows.withColumn(RANGE_COLUMN, range_of(key, width)).hint("rebalance", RANGE_COLUMN).drop(RANGE_COLUMN)
+
+
+def lies_by_range(rows: DataFrame, key: str, width: int) -> bool:
+    """Whether most tasks that read ``rows`` meet few ranges, as where a table was filled in the order of its keys."""
+    met = rows.select(range_of(key, width).alias("r"), F.spark_partition_id().alias("task")).where(F.col("r") != NO_KEY).distinct()
+    found = met.agg(F.count(F.lit(1)).alias("files"), F.count_distinct("r").alias("ranges"), F.count_distinct("task").alias("tasks")).first()
+    return found.files <= FILES_A_RANGE * (found.ranges + found.tasks)
+
+
 def write_ranges(
     df: DataFrame, table: str, key: str, width: int | None = None, replaced: Collection[str] | None = None,
     operation: str = "WRITE", history_table: str | None = None, before_switch: Callable[[int, str], None] | None = None,
+    placed: bool = False,
 ) -> WriteResult:
     """Write ``df`` as the new content of the ranges ``replaced`` of ``table``; None replaces or creates the whole table.
 
     A new table's ``width`` is chosen by :func:`fitting_width` unless given; a merge passes the table's own.
     All other ranges, and rows without a key, stay in the files they are in.  ``df`` may add rows without a key.
     ``before_switch(version, location)`` runs after the rows are written and before the table shows them; the
-    location ends with the load's id.
+    location ends with the load's id.  Rows are shuffled by range unless they lie so already, which ``placed`` asserts.
     """
     spark, name, width = df.sparkSession, qualified_name(table), width or fitting_width(df, key)
     restore_interrupted(spark, table)
@@ -100,10 +115,13 @@ def write_ranges(
         kept_rows = None if state is None or state[1] is None else state[1] - old_rows
 
     observation = Observation(f"rows_written_{load_id}")
-    placed = df.drop(RANGE_COLUMN, LOAD_COLUMN).withColumn(RANGE_COLUMN, range_of(key, width)).withColumn(LOAD_COLUMN, F.lit(load_id))
-    # Few files per range; Spark splits a range that is much larger than the others.
-    spread = placed.hint("rebalance", RANGE_COLUMN).observe(observation, F.count(F.lit(1)).alias("rows"))
-    spread.write.partitionBy(RANGE_COLUMN, LOAD_COLUMN).mode("append").parquet(root)
+    rows = df.drop(RANGE_COLUMN, LOAD_COLUMN)
+    if not placed and not lies_by_range(rows, key, width):
+        rows = by_range(rows, key, width)
+    ranged = rows.withColumn(RANGE_COLUMN, range_of(key, width)).withColumn(LOAD_COLUMN, F.lit(load_id))
+    spread = ranged.observe(observation, F.count(F.lit(1)).alias("rows"))
+    with open_files(spark):
+        spread.write.partitionBy(RANGE_COLUMN, LOAD_COLUMN).mode("append").parquet(root)
     written = int(observation.get["rows"])
     if before_switch is not None:
         before_switch(version, f"{root}/{load_id}")
@@ -121,7 +139,7 @@ def write_ranges(
     }
 
     def create(entry: str) -> None:
-        columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in placed.schema.fields)
+        columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in ranged.schema.fields)
         listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
         spark.sql(
             f"CREATE TABLE {entry} ({columns}) USING parquet PARTITIONED BY ({RANGE_COLUMN}, {LOAD_COLUMN}) "

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.enrich import enrich
-from tallyspark.operators.feed import batch_profile, latest_versions, upsert_orders
+from tallyspark.operators.feed import batch_profile, latest_versions, split_by_ids, upsert_orders
 from tallyspark.plans.incremental import append_feed, merge_feed
 from tallyspark.schema import FEED_SCHEMA, RAW_COLUMNS
 from tallyspark.sources import tables as T
@@ -183,3 +183,13 @@ def test_batch_profile_counts_orders_once(spark):
     profile = [tuple(r)[2:7] for r in batch_profile(spark.createDataFrame(rows, FEED_SCHEMA), known).collect()]
     # rows, new orders, corrections, missing ids, re-deliveries
     assert profile == [(3, 1, 1, 0, 1), (3, 1, 1, 0, 0), (3, 0, 1, 2, 0)]
+
+
+def test_rows_without_a_known_id_are_set_apart_without_a_shuffle(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 100 = 0, null, id) as order_id", "id as place")
+    ids = spark.range(7, 50_000, 500).withColumnRenamed("id", "known_id")
+    others, touched = split_by_ids(rows, ids)
+    found = {row.order_id for row in touched.collect()}
+    assert found >= set(range(7, 50_000, 500)) and len(found) < 150 and None not in found
+    assert others.count() + touched.count() == 50_000
+    assert "hashpartitioning(piece" not in others._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
