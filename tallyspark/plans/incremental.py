@@ -98,9 +98,11 @@ def _run_loads(spark: SparkSession, feed: DataFrame, table: str, load_period: st
     pending = pending_batches(spark, feed, table, ledger).withColumn("period", period)
     pending = pending.withColumn("period", F.expr("max(period) over (order by batch_id)")).select("batch_id", "period").checkpoint()
     results = []
-    for row in pending.select("period").distinct().orderBy("period").collect():
+    loads = pending.groupBy("period").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).orderBy("period")
+    for row in loads.collect():
         group = pending.where(F.col("period").eqNullSafe(F.lit(row["period"]))).select("batch_id")
-        results.append(apply(feed.join(group, "batch_id", "left_semi"), group))
+        # A load reads and shuffles only the batches from its first to its last.
+        results.append(apply(feed.where(F.col("batch_id").between(row["first"], row["last"])).join(group, "batch_id", "left_semi"), group))
     return results
 
 
