@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyspark.operators.feed import split_by_ids
 from tallyspark.schema import RAW_COLUMNS
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.folder import order_rows
@@ -32,12 +33,20 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFr
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _repeated(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` on two or more rows, as ``known_id``."""
+    return df.groupBy(F.col(key).alias("known_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("known_id")
+
+
 def conflicting_order_ids(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Order ids carried by two or more differing rows.
 
-    ``row_count`` counts the id's rows with repeats; ``versions`` its distinct rows.
+    ``row_count`` counts the id's rows with repeats; ``versions`` its distinct rows.  Only rows of
+    ids that come more than once are compared.
     """
-    versions = distinct_rows(df.where(F.col("order_id").isNotNull()), columns)
+    named = df.where(F.col("order_id").isNotNull())
+    _, several = split_by_ids(named, _repeated(named, "order_id"))
+    versions = several.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("order_id")
         .agg(F.sum("copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("versions"))
