@@ -29,8 +29,14 @@ REQUIRED_FIELDS: tuple[str, ...] = ("order_id", "order_date", "quantity", "price
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """One row per distinct combination of ``columns`` (null equals null), with its ``copies``."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct combination of ``columns`` (null equals null), with its ``copies``.
+
+    Only rows whose hash comes more than once are shuffled whole; the others can't have a copy.
+    """
+    marked = df.select(*columns, F.xxhash64(*columns).alias("_mark"))
+    single, several = split_by_ids(marked, _repeated(marked, "_mark"), "_mark")
+    counted = several.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return single.select(*columns, F.lit(1).cast("long").alias("copies")).unionByName(counted)
 
 
 def _repeated(df: DataFrame, key: str) -> DataFrame:
