@@ -13,6 +13,7 @@ from tallyspark.operators.changes import (
     VERSION_DIFFERENCE_SQL, changed_report, country_changes, country_changes_job, country_figures, merged_orders, running_figures,
     table_difference, version_difference_job,
 )
+from tallyspark.operators.quality import conflicting_order_ids, distinct_rows
 from tallyspark.schema import FEED_SCHEMA, RAW_SALES_SCHEMA
 from tallyspark.sources.folder import order_feed, order_rows
 from tests.compare import assert_same_rows
@@ -107,3 +108,9 @@ def test_published_log_of_changes(spark, odd_dir):
     merged = country_figures(merged_orders(order_rows(spark, odd_dir), order_feed(spark, odd_dir))).collect()
     figures = {row.country: (row.num_orders, row.total_sales) for row in merged}
     assert {country: orders for country, (orders, _) in last.items()} == {country: figures.get(country, (0, 0))[0] for country in last}
+
+
+@pytest.mark.parametrize("count", [lambda rows: table_difference(rows, rows), distinct_rows, conflicting_order_ids])
+def test_whole_rows_are_shuffled_only_if_they_may_count(spark, small_dir, count):
+    plan = count(order_rows(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "words" in plan
