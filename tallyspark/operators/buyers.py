@@ -16,16 +16,19 @@ from tallyspark.sources.tables import fresh_database, read_table, write_table
 WALK_IN_ACCOUNT = 1000  # stands for all buyers without an account
 SKETCH_SIZE = 14  # binary logarithm of a sketch's registers; standard error about 0.8 percent
 LEAST_SHARE = Fraction(1, 5000)
+ROWS_A_TASK = 500_000  # of the raw table, when it is reduced to buying days
 
 
 def buying_streaks(orders: DataFrame) -> DataFrame:
     """Longest runs of consecutive days on which an account bought, with their length and sales.
 
     Returns and rows without a quantity are no purchases.  An account is first reduced to one row per day, so
-    even the busiest has only as many rows as the calendar has days.
+    even the busiest has only as many rows as the calendar has days.  The number of tasks follows the number of rows, so
+    a task needs the same memory however long the table is.
     """
-    bought = orders.where("customer_id is not null and order_date is not null and quantity > 0")
-    days = bought.groupBy("customer_id", "order_date").agg(F.sum(total_amount()).alias("sales"))
+    tasks = 1 + orders.count() // ROWS_A_TASK  # Parquet answers this count from file footers
+    bought = orders.where("customer_id is not null and order_date is not null and quantity > 0").repartition(tasks, "customer_id", "order_date")
+    days = bought.groupBy("customer_id", "order_date").agg(F.sum(total_amount()).alias("sales")).repartition(tasks, "customer_id")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
     # Within a run, date and place grow together.
     runs = days.withColumn("run", F.date_sub("order_date", place)).groupBy("customer_id", "run").agg(

@@ -152,3 +152,12 @@ def test_only_the_period_is_reloaded(spark, small_dir):
     with pytest.raises(Exception, match="stopped"):
         reload_period(spark, failing, target, first, last)
     assert read_table(spark, target).count() == orders.count() and load_history(spark, target).count() == 1
+
+
+def test_streaks_need_more_tasks_for_more_rows(spark, monkeypatch):
+    rows = sales([{"customer_id": i % 9, "order_date": dt.date(2024, 1, 1 + i % 5), "quantity": 1, "price": Decimal(2)} for i in range(90)])
+    orders = spark.createDataFrame(rows, RAW_SALES_SCHEMA)
+    monkeypatch.setattr(buyers, "ROWS_A_TASK", 10)
+    streaks = buyers.buying_streaks(orders)
+    assert sorted((r.customer_id, r.days, r.total_sales) for r in streaks.collect()) == [(i, 5, Decimal(20)) for i in range(9)]
+    assert streaks.rdd.getNumPartitions() == 10
