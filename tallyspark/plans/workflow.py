@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.sales import total_amount
 from tallyspark.operators.enrich import enrich
-from tallyspark.operators.feed import upsert_orders
+from tallyspark.operators.feed import replace_orders
 from tallyspark.operators.quality import passing_rows, quarantined_rows
 from tallyspark.operators.reports import sales_by_category, sales_by_country
 from tallyspark.schema import DELIVERY_COLUMNS, ENRICHED_COLUMNS, RAW_COLUMNS
-from tallyspark.session import work_folder
+from tallyspark.session import stored
 from tallyspark.sources.csv_upload import parse_lines
 from tallyspark.sources.folder import order_feed, order_rows, upload_lines
 from tallyspark.sources.tables import LOAD_COLUMN, fresh_database, put_load, read_table, write_table, write_tables
@@ -84,15 +84,13 @@ def run_workflow(
         return orders.count(), set_aside(orders, "source")
 
     def load_uploads() -> tuple[int, int]:
-        path = work_folder(spark, "parsed-uploads")
-        parse_lines(lines).write.parquet(path)
-        rows = spark.read.parquet(path)
+        rows = stored(parse_lines(lines), "parsed-uploads")
         put_load(enriched(rows), target, f"{run_id}-uploads")
         return rows.count(), set_aside(rows, "uploads")
 
     def merge_feed() -> tuple[int, int]:
-        latest = latest_by_amount(passing_rows(feed))
-        write_table(upsert_orders(read_table(spark, target), latest), target, operation="MERGE")
+        latest = stored(latest_by_amount(passing_rows(feed)).select(*RAW_COLUMNS), "latest-orders")
+        write_table(replace_orders(read_table(spark, target), latest), target, operation="MERGE")
         return feed.count(), set_aside(feed, "feed")
 
     def refresh_reports() -> tuple[int, int]:

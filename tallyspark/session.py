@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -60,3 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tallyspark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, computed once and read from a new folder under the shared checkpoint folder."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.enrich import enrich
-from tallyspark.operators.feed import batch_profile, latest_versions, split_by_ids, upsert_orders
+from tallyspark.operators.feed import batch_profile, latest_versions, replace_orders, split_by_ids, upsert_orders
 from tallyspark.plans.incremental import append_feed, merge_feed
 from tallyspark.schema import FEED_SCHEMA, RAW_COLUMNS
+from tallyspark.session import stored
 from tallyspark.sources import tables as T
+from tallyspark.sources.folder import order_feed, order_rows
 from tests.fixtures import sample
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -193,3 +195,16 @@ def test_rows_without_a_known_id_are_set_apart_without_a_shuffle(spark):
     assert found >= set(range(7, 50_000, 500)) and len(found) < 150 and None not in found
     assert others.count() + touched.count() == 50_000
     assert "hashpartitioning(piece" not in others._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_latest_orders_are_merged_without_another_aggregation(spark, small_dir):
+    target, feed = enrich(order_rows(spark, small_dir)).drop("processed_at"), order_feed(spark, small_dir)
+    target = target.withColumn("processed_at", F.lit(None).cast("timestamp"))
+    latest = stored(latest_versions(feed).unionByName(feed.where("order_id is null")), "latest-orders")
+    got, expected = (rows.drop("processed_at") for rows in (replace_orders(target, latest), upsert_orders(target, feed)))
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert "max(struct" not in _plan(got)
