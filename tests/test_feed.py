@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.enrich import enrich
-from tallyspark.operators.feed import batch_profile, latest_versions, replace_orders, split_by_ids, upsert_orders
+from tallyspark.operators.feed import batch_profile, latest_versions, order_history, replace_orders, split_by_ids, upsert_orders
 from tallyspark.plans.incremental import append_feed, merge_feed
 from tallyspark.schema import FEED_SCHEMA, RAW_COLUMNS
 from tallyspark.session import stored
@@ -201,6 +202,10 @@ def _plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_history_shuffles_deliveries_by_order_id_only(spark, small_dir):
+    assert "product_name" not in "".join(re.findall(r"hashpartitioning\(.*", _plan(order_history(order_rows(spark, small_dir), order_feed(spark, small_dir)))))
+
+
 def test_stored_latest_orders_are_merged_without_another_aggregation(spark, small_dir):
     target, feed = enrich(order_rows(spark, small_dir)).drop("processed_at"), order_feed(spark, small_dir)
     target = target.withColumn("processed_at", F.lit(None).cast("timestamp"))
