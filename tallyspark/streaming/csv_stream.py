@@ -18,6 +18,9 @@ from tallyspark.sources.csv_upload import CSV_OPTIONS, TEXT_SCHEMA, typed_sales
 from tallyspark.sources.folder import ANY_AGE
 
 
+BYTES_PER_TRIGGER = 2**30
+
+
 def read_upload_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
@@ -26,11 +29,16 @@ def read_upload_stream(
     Files in subfolders of any name are read too, and files with old timestamps
     (copies that keep their dates) like any other.  A smaller ``max_file_age`` makes Spark
     skip files that much older than the newest it has seen.
+
+    A micro-batch takes files up to 1 GiB in all, so that many small uploads don't need as many micro-batches;
+    ``max_files_per_trigger`` limits their number instead.
     """
     reader = spark.readStream.schema(TEXT_SCHEMA).options(**CSV_OPTIONS)
     reader = reader.options(recursiveFileLookup="true", maxFileAge=max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return typed_sales(reader.csv(folder))
 
 

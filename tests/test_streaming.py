@@ -14,6 +14,7 @@ from tallyspark.schema import FEED_SCHEMA
 from tallyspark.sources.csv_upload import parse_lines
 from tallyspark.sources.folder import order_feed, order_rows, upload_lines
 from tallyspark.sources.tables import fresh_database, published_loads, read_table, write_table
+from tallyspark.streaming import csv_stream
 from tallyspark.streaming.csv_stream import start_csv_ingest
 from tallyspark.streaming.feed_stream import (
     append_new_deliveries,
@@ -180,3 +181,17 @@ def test_csv_stream_reads_old_files_and_plain_subfolders(spark):
         os.utime(path, (os.stat(path).st_mtime - age,) * 2)
         start_csv_ingest(spark, uploads, out, progress).awaitTermination()
     assert spark.read.parquet(out).count() == 2
+
+
+def test_csv_micro_batches_are_limited_by_bytes(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-")
+    uploads, out, progress = (os.path.join(root, p) for p in ("uploads", "out", "progress"))
+    os.makedirs(uploads)
+    header = "order_id,order_date,customer_id,product_name,category,quantity,price,country"
+    for i in range(6):
+        with open(os.path.join(uploads, f"{i}.csv"), "w", encoding="utf-8") as f:
+            f.write(f"{header}\n{i},2026-01-01,7,P,C,1,2.00,Peru\n")
+    monkeypatch.setattr(csv_stream, "BYTES_PER_TRIGGER", 250)  # two files
+    start_csv_ingest(spark, uploads, out, progress).awaitTermination()
+    assert sorted(row.order_id for row in spark.read.parquet(out).collect()) == list(range(6))
+    assert len([name for name in os.listdir(f"{progress}/offsets") if name.isdigit()]) == 3
