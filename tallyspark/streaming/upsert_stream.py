@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.config import DEFAULT_TIERS, TierConfig
-from tallyspark.operators.feed import FEED_COLUMNS, upsert_orders
+from tallyspark.operators.feed import FEED_COLUMNS, replace_orders
 from tallyspark.plans.incremental import record_load, shown_rows, with_load_column
-from tallyspark.schema import FEED_SCHEMA
+from tallyspark.schema import FEED_SCHEMA, RAW_COLUMNS
+from tallyspark.session import stored
 from tallyspark.sources.folder import ANY_AGE
 from tallyspark.sources.tables import (
     LOAD_COLUMN, WriteResult, add_load, database_and_table, published_loads, read_table, restore_interrupted, write_table,
@@ -59,16 +60,17 @@ def merge_changes(spark: SparkSession, table: str, config: TierConfig = DEFAULT_
     if not spark.catalog.tableExists(changes):
         return None
     ledger = _beside(spark, table, LEDGER_TABLE_NAME)
-    stored = read_table(spark, changes)
+    delivered = read_table(spark, changes)
     merged = shown_rows(spark, ledger, table, "change_load string").withColumnRenamed("change_load", LOAD_COLUMN)
-    new = stored.join(merged, LOAD_COLUMN, "left_anti")
-    if new.isEmpty():
+    marked = delivered.join(merged.distinct().withColumn("merged", F.lit(True)), LOAD_COLUMN, "left").withColumn("new", F.col("merged").isNull())
+    if marked.where("new").isEmpty():
         return None
     # Only orders that came again are replaced, each by the latest of all its versions.
-    again = stored.join(new.where("order_id is not null").select("order_id").distinct(), "order_id", "left_semi")
-    rows = again.select(*FEED_COLUMNS).unionByName(new.where("order_id is null").select(*FEED_COLUMNS))
-    result = upsert_orders(read_table(spark, table), rows, config, _dt.datetime.now(_dt.timezone.utc))
-    loads = stored.select(F.col(LOAD_COLUMN).alias("change_load")).distinct()
+    versions = marked.where("order_id is not null").groupBy("order_id").agg(F.max(F.struct(*FEED_COLUMNS)).alias("latest"), F.bool_or("new").alias("again"))
+    nameless = marked.where("order_id is null and new").select(*RAW_COLUMNS)
+    rows = stored(versions.where("again").select(*[f"latest.{c}" for c in RAW_COLUMNS]).unionByName(nameless), "latest-orders")
+    result = replace_orders(read_table(spark, table), rows, config, _dt.datetime.now(_dt.timezone.utc))
+    loads = delivered.select(F.col(LOAD_COLUMN).alias("change_load")).distinct()
     return write_table(
         result, table, operation="STREAM MERGE",
         before_switch=lambda _, location: record_load(loads, table, location.rsplit("/", 1)[-1], ledger),
