@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +213,12 @@ def test_a_failed_change_of_schema_keeps_the_old_table(spark, monkeypatch):
         with pytest.raises(RuntimeError):
             T.write_table(sample(spark).select("order_id"), target)
     assert spark.table(target).count() == 10 and len(spark.table(target).columns) == 8
+
+
+def test_instants_are_stored_as_64_bits(spark):
+    table = f"{T.fresh_database(spark)}.loads"
+    rows = spark.sql("SELECT TIMESTAMP'2026-01-02T03:04:05.123456Z' AS at")
+    location = T.write_table(rows, table).location.removeprefix("file:")
+    (name,) = [name for name in os.listdir(location) if name.endswith(".parquet")]
+    assert pq.ParquetFile(os.path.join(location, name)).schema.column(0).physical_type == "INT64"
+    assert spark.table(table).exceptAll(rows).isEmpty()
